@@ -82,3 +82,13 @@ def panel_sql(body: str, extra_ctes: str = "") -> str:
 
 
 FUND_YEAR_PANEL_SQL = panel_sql("SELECT * FROM panel")
+
+
+def enrich_sql() -> str:
+    """Reference SQL of the panel enriched with country indicators."""
+    from fundscope.sources.indicators import INDICATORS_CTE
+
+    return panel_sql("""
+SELECT p.fund_id, p.year, f.country_code, p.total_expense, i.gdp_usd, i.gdp_growth, i.inflation
+FROM panel p LEFT JOIN funds f ON p.fund_id = f.fund_id
+LEFT JOIN indicators i ON i.country_code = f.country_code AND i.year = p.year""", INDICATORS_CTE)

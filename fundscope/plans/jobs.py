@@ -7,11 +7,15 @@ Nothing is collected: the caller decides whether to write, show or count.
 
 from __future__ import annotations
 
+import os
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 
 from fundscope.operators import drivers, growth, profile, quality
 from fundscope.plans import tables as T
-from fundscope.sources import coverage, ledger
+from fundscope.session import checkpoint_dir, read_table
+from fundscope.sources import coverage, csv_io, indicators, ledger, workbook
 
 
 # --- ledger and coverage -------------------------------------------------------
@@ -148,3 +152,74 @@ def elasticity_table(spark: SparkSession, base: str) -> DataFrame:
 
 def sensitivity_ranking(spark: SparkSession, base: str) -> DataFrame:
     return drivers.sensitivity_ranking(T.panel(spark, base))
+
+
+# --- workbooks -----------------------------------------------------------------
+
+def _cells(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "workbook_cells")
+
+
+def load_coverage_sheets(spark: SparkSession, base: str) -> DataFrame:
+    return workbook.load_coverage_sheets(_cells(spark, base))
+
+
+def load_expense_sheets(spark: SparkSession, base: str) -> DataFrame:
+    return workbook.load_expense_sheets(_cells(spark, base))
+
+
+def build_annual_dataset(spark: SparkSession, base: str) -> DataFrame:
+    cells = _cells(spark, base)
+    return workbook.build_annual_dataset(workbook.load_coverage_sheets(cells),
+                                         workbook.load_expense_sheets(cells))
+
+
+def consolidate_wide_panel(spark: SparkSession, base: str) -> DataFrame:
+    cells = _cells(spark, base)
+    return workbook.consolidate_wide_panel(workbook.load_coverage_sheets(cells),
+                                           workbook.load_expense_sheets(cells))
+
+
+def write_annual_dataset(spark: SparkSession, base: str, out_path: str) -> None:
+    """The whole workbook job: decode each book's cells once, total, join, write CSV.
+
+    The decoded cells are persisted so the coverage and expense branches read
+    the workbook table once; the CSV is sorted by book and year.
+    """
+    cells = _cells(spark, base).persist()
+    try:
+        ds = workbook.build_annual_dataset(workbook.load_coverage_sheets(cells),
+                                           workbook.load_expense_sheets(cells))
+        csv_io.write_csv(ds, out_path, ["book_path", "year"])
+    finally:
+        cells.unpersist()
+
+
+def load_panel_csv(spark: SparkSession, base: str) -> DataFrame:
+    """Round trip of the annual dataset through CSV with padded headers and 'Year'.
+
+    The CSV is written under the session's shared checkpoint folder.
+    """
+    folder = os.path.join(checkpoint_dir(spark), f"annual_csv_{uuid.uuid4().hex}")
+    ds = build_annual_dataset(spark, base)
+    csv_io.write_csv(csv_io.padded_headers(ds, {"year": "Year"}), folder)
+    return csv_io.load_panel_csv(spark, folder)
+
+
+# --- indicators ----------------------------------------------------------------
+
+def _responses(spark: SparkSession, base: str) -> DataFrame:
+    return read_table(spark, base, "indicator_responses")
+
+
+def decode_indicator_responses(spark: SparkSession, base: str) -> DataFrame:
+    return indicators.decode_indicator_responses(_responses(spark, base))
+
+
+def extract_gdp_indicator(spark: SparkSession, base: str) -> DataFrame:
+    return indicators.extract_gdp_indicator(decode_indicator_responses(spark, base))
+
+
+def enrich_panel_with_indicators(spark: SparkSession, base: str) -> DataFrame:
+    table = indicators.indicator_table(decode_indicator_responses(spark, base))
+    return indicators.enrich_panel(T.panel(spark, base), T.funds(spark, base), table)
