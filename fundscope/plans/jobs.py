@@ -11,10 +11,12 @@ import os
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from fundscope.operators import drivers, growth, profile, quality
+from fundscope.operators import (diagnostics, drivers, forecast, growth, models, profile, quality,
+                                 regression)
 from fundscope.plans import tables as T
-from fundscope.session import checkpoint_dir, read_table
+from fundscope.session import checkpoint_dir, cut_lineage, read_table
 from fundscope.sources import coverage, csv_io, indicators, ledger, workbook
 
 
@@ -223,3 +225,180 @@ def extract_gdp_indicator(spark: SparkSession, base: str) -> DataFrame:
 def enrich_panel_with_indicators(spark: SparkSession, base: str) -> DataFrame:
     table = indicators.indicator_table(decode_indicator_responses(spark, base))
     return indicators.enrich_panel(T.panel(spark, base), T.funds(spark, base), table)
+
+
+# --- regression ------------------------------------------------------------------
+
+def mixed_order_design(spark: SparkSession, base: str) -> DataFrame:
+    return regression.differenced_design(T.panel(spark, base))
+
+
+def ols_inference(spark: SparkSession, base: str) -> DataFrame:
+    return regression.ols_inference(mixed_order_design(spark, base))
+
+
+def ols_standardized(spark: SparkSession, base: str) -> DataFrame:
+    return regression.ols_inference(mixed_order_design(spark, base), standardized=True)
+
+
+def ols_fit_stats(spark: SparkSession, base: str) -> DataFrame:
+    return regression.ols_fit_stats(mixed_order_design(spark, base))
+
+
+def ols_residual_diagnostics(spark: SparkSession, base: str) -> DataFrame:
+    return regression.ols_residual_diagnostics(mixed_order_design(spark, base))
+
+
+def standardized_coef_ranking(spark: SparkSession, base: str) -> DataFrame:
+    return regression.standardized_coef_ranking(mixed_order_design(spark, base))
+
+
+def ols_all_covariates(spark: SparkSession, base: str) -> DataFrame:
+    return regression.ols_all_covariates(T.panel(spark, base))
+
+
+def vif_table(spark: SparkSession, base: str) -> DataFrame:
+    return regression.vif_table(T.panel(spark, base))
+
+
+def standardize_features(spark: SparkSession, base: str) -> DataFrame:
+    return regression.standardize_features(T.panel(spark, base))
+
+
+# --- models ------------------------------------------------------------------------
+
+def holdout_split_last_years(spark: SparkSession, base: str) -> DataFrame:
+    return models.holdout_split_last_years(regression.model_rows(T.panel(spark, base)))
+
+
+def guarded_time_split(spark: SparkSession, base: str) -> DataFrame:
+    return models.guarded_time_split(T.panel(spark, base))
+
+
+def expanding_window_folds(spark: SparkSession, base: str) -> DataFrame:
+    return models.expanding_window_folds(regression.model_rows(T.panel(spark, base)))
+
+
+def error_metrics(spark: SparkSession, base: str) -> DataFrame:
+    return models.naive_forecast_metrics(T.panel(spark, base))
+
+
+def linear_regression_fit(spark: SparkSession, base: str) -> DataFrame:
+    return models.fit_coefficients(T.panel(spark, base), "linear")
+
+
+def ridge_fit(spark: SparkSession, base: str) -> DataFrame:
+    return models.fit_coefficients(T.panel(spark, base), "ridge")
+
+
+def lasso_fit(spark: SparkSession, base: str) -> DataFrame:
+    return models.fit_coefficients(T.panel(spark, base), "lasso")
+
+
+def random_forest_fit(spark: SparkSession, base: str) -> DataFrame:
+    return models.random_forest_fit(T.panel(spark, base))
+
+
+def compare_models_holdout(spark: SparkSession, base: str) -> DataFrame:
+    return models.leaderboard(models.holdout_predictions(T.panel(spark, base)))
+
+
+def cross_validate_models(spark: SparkSession, base: str) -> DataFrame:
+    return models.cross_validate(T.panel(spark, base))
+
+
+def pooled_ridge_regression(spark: SparkSession, base: str) -> DataFrame:
+    return models.fit_pooled_ridge(T.panel(spark, base)).select("term", "coef", "n")
+
+
+def model_comparison_audit(spark: SparkSession, base: str) -> DataFrame:
+    panel = T.panel(spark, base)
+    dup = coverage.duplicate_periods(T.coverage_returns(spark, base))
+    audit = quality.audit_series(panel, dup)
+    best = models.best_models(models.leaderboard(models.holdout_predictions(panel)))
+    cv = models.cross_validate(panel).filter(F.col("rank") == 1).select(
+        "fund_id", F.col("model").alias("cv_best_model"))
+    return audit.join(best, "fund_id", "left").join(cv, "fund_id", "left")
+
+
+def write_model_comparison(spark: SparkSession, base: str, out_dir: str, run_id: str) -> None:
+    """Dashboard job: predictions, leaderboard, cross-validation, audit and reports.
+
+    The panel is checkpointed once in the shared folder, since every output
+    starts from it; the predictions table is written and reused for the
+    leaderboard and the recommendation.
+    """
+    panel = cut_lineage(T.panel(spark, base))
+    pred_path = os.path.join(out_dir, "predictions")
+    models.holdout_predictions(panel).write.mode("overwrite").parquet(pred_path)
+    board = models.leaderboard(spark.read.parquet(pred_path))
+    board.write.mode("overwrite").parquet(os.path.join(out_dir, "leaderboard"))
+    board = spark.read.parquet(os.path.join(out_dir, "leaderboard"))
+    models.cross_validate(panel).write.mode("overwrite").parquet(os.path.join(out_dir, "cv"))
+    cv = spark.read.parquet(os.path.join(out_dir, "cv")).filter(F.col("rank") == 1).select(
+        "fund_id", F.col("model").alias("cv_best_model"))
+    dup = coverage.duplicate_periods(T.coverage_returns(spark, base))
+    audit = (quality.audit_series(panel, dup).join(models.best_models(board), "fund_id", "left")
+             .join(cv, "fund_id", "left"))
+    audit.write.mode("overwrite").parquet(os.path.join(out_dir, "audit"))
+    quality.write_reports(quality.audit_report(spark.read.parquet(os.path.join(out_dir, "audit"))),
+                          os.path.join(out_dir, "reports"), run_id)
+
+
+# --- diagnostics -----------------------------------------------------------------
+
+def shapiro_normality(spark: SparkSession, base: str) -> DataFrame:
+    return diagnostics.shapiro_normality(T.panel(spark, base))
+
+
+def normality_log_transform(spark: SparkSession, base: str) -> DataFrame:
+    return diagnostics.log_transform(T.panel(spark, base))
+
+
+def adf_test(spark: SparkSession, base: str) -> DataFrame:
+    return diagnostics.adf_test(normality_log_transform(spark, base))
+
+
+def kpss_test(spark: SparkSession, base: str) -> DataFrame:
+    return diagnostics.kpss_test(normality_log_transform(spark, base))
+
+
+def stationarity_screen(spark: SparkSession, base: str) -> DataFrame:
+    return diagnostics.stationarity_screen(normality_log_transform(spark, base))
+
+
+# --- forecasting -------------------------------------------------------------------
+
+def arima_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.arima_forecast(T.panel(spark, base))
+
+
+def ets_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.ets_forecast(T.panel(spark, base))
+
+
+def sarimax_fit(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.sarimax_fit(T.panel(spark, base))
+
+
+def sarimax_diagnostics(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.sarimax_diagnostics(T.panel(spark, base))
+
+
+def _answers(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    panel = T.panel(spark, base)
+    gdp = indicators.extract_gdp_indicator(decode_indicator_responses(spark, base))
+    rpanel = forecast.request_panel(panel, gdp, T.funds(spark, base))
+    return forecast.answer_requests(read_table(spark, base, "forecast_requests"), rpanel)
+
+
+def forecast_expense_sarimax(spark: SparkSession, base: str) -> DataFrame:
+    return _answers(spark, base)[0]
+
+
+def forecast_timeline(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.forecast_timeline(_answers(spark, base)[0], T.panel(spark, base))
+
+
+def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
+    return forecast.forecast_backtest(T.panel(spark, base))
