@@ -6,6 +6,7 @@ bounded by its number of periods, so each solve is tiny.
 
 from __future__ import annotations
 
+import itertools
 import math
 
 import numpy as np
@@ -111,15 +112,12 @@ def ridge_fit(z: np.ndarray, y: np.ndarray, alpha: float = 1.0) -> tuple[float,
     return float(y.mean() - zm @ w), w
 
 
-def lasso_fit(z: np.ndarray, y: np.ndarray, alpha: float = 0.05, max_sweeps: int = 200000,
-              tol: float = 1e-13) -> tuple[float, np.ndarray]:
-    """Lasso minimising (1/2n)|y - b - Zw|^2 + alpha*|w|_1 by cyclic coordinate descent."""
-    n, p = z.shape
-    zm, ym = z.mean(axis=0), y.mean()
-    zc, yc = z - zm, y - ym
+def _lasso_cd(zc: np.ndarray, yc: np.ndarray, alpha: float, w: np.ndarray, max_sweeps: int,
+              tol: float) -> np.ndarray:
+    n, p = zc.shape
     norms = (zc ** 2).sum(axis=0) / n
-    w = np.zeros(p)
-    resid = yc.copy()
+    w = w.copy()
+    resid = yc - zc @ w
     scale = max(1.0, float(np.abs(yc).max()))
     for _ in range(max_sweeps):
         biggest = 0.0
@@ -135,6 +133,40 @@ def lasso_fit(z: np.ndarray, y: np.ndarray, alpha: float = 0.05, max_sweeps: int
                 biggest = max(biggest, abs(new - old) * math.sqrt(norms[j]))
         if biggest <= tol * scale:
             break
+    return w
+
+
+def lasso_fit(z: np.ndarray, y: np.ndarray, alpha: float = 0.05, max_sweeps: int = 500,
+              tol: float = 1e-13) -> tuple[float, np.ndarray]:
+    """Lasso minimising (1/2n)|y - b - Zw|^2 + alpha*|w|_1 (intercept not penalised).
+
+    For a few features the minimum is found exactly: every sign pattern of the
+    slopes gives a candidate from its stationarity equations, and the best
+    sign-consistent candidate is then polished by cyclic coordinate descent.
+    """
+    n, p = z.shape
+    zm, ym = z.mean(axis=0), y.mean()
+    zc, yc = z - zm, y - ym
+
+    def obj(w):
+        r = yc - zc @ w
+        return float(r @ r) / (2 * n) + alpha * float(np.abs(w).sum())
+
+    best = np.zeros(p)
+    if p <= 8:
+        g, c = zc.T @ zc, zc.T @ yc
+        for signs in itertools.product((-1, 0, 1), repeat=p):
+            s_arr = np.array(signs, float)
+            act = s_arr != 0
+            if not act.any():
+                continue
+            w = np.zeros(p)
+            w[act] = pinv(g[np.ix_(act, act)]) @ (c[act] - n * alpha * s_arr[act])
+            if np.all(np.sign(w[act]) == s_arr[act]) and obj(w) < obj(best):
+                best = w
+    w = _lasso_cd(zc, yc, alpha, best, max_sweeps, tol)
+    if obj(w) > obj(best):
+        w = best
     return float(ym - zm @ w), w
 
 

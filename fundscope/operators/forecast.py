@@ -32,6 +32,13 @@ ETS_MIN = 4
 REQUEST_DRIVERS = [*COVARIATES, "gdp_nominal"]
 
 
+def _frame(rows: list[dict], schema: str) -> pd.DataFrame:
+    """Rows as a frame with every column of the schema, missing values as null."""
+    names = [part.strip().split(" ")[0] for part in schema.split(",")]
+    df = pd.DataFrame(rows).reindex(columns=names).astype(object)
+    return df.where(df.notna(), None)
+
+
 def _fund(pdf: pd.DataFrame) -> int:
     return int(pdf["fund_id"].iloc[0])
 
@@ -157,13 +164,14 @@ def _sarimax_fit_fn(drivers: Sequence[str]):
         row = {"fund_id": _fund(pdf), "drivers": list(drivers), "n": len(d),
                "last_year": int(d["year"].iloc[-1]) if len(d) else None}
         if len(d) < ARIMA_MIN:
-            return pd.DataFrame([{**row, "status": "too_short"}])
+            return _frame([{**row, "status": "too_short"}], SARIMAX_SCHEMA)
         fit = fit_arima111(d[TOTAL].to_numpy(float), d[list(drivers)].to_numpy(float))
-        return pd.DataFrame([{**row, "phi": fit["phi"], "theta": fit["theta"],
+        return _frame([{**row, "phi": fit["phi"], "theta": fit["theta"],
                               "sigma2": fit["sigma2"], "beta": fit["beta"].tolist(),
                               "llf": fit["llf"], "aic": fit["aic"], "bic": fit["bic"],
                               "state": fit["state"].tolist(),
-                              "state_cov": fit["state_cov"].ravel().tolist(), "status": None}])
+                              "state_cov": fit["state_cov"].ravel().tolist(), "status": None}],
+                      SARIMAX_SCHEMA)
     return fn
 
 
@@ -190,7 +198,7 @@ def _sarimax_diag_fn(drivers: Sequence[str]):
         terms = [*drivers, "ar.L1", "ma.L1", "sigma2"]
         base = {"fund_id": _fund(pdf), "n": len(d)}
         if len(d) < ARIMA_MIN:
-            return pd.DataFrame([{**base, "term": t, "status": "too_short"} for t in terms])
+            return _frame([{**base, "term": t, "status": "too_short"} for t in terms], DIAG_SCHEMA)
         y, x = d[TOTAL].to_numpy(float), d[list(drivers)].to_numpy(float)
         fit = fit_arima111(y, x)
         e = fit["std_resid"]
@@ -214,7 +222,7 @@ def _sarimax_diag_fn(drivers: Sequence[str]):
                          "het_p": het_p, "jb": jb,
                          "jb_p": None if jb is None else math.exp(-jb / 2),
                          "aic": fit["aic"], "bic": fit["bic"], "status": None})
-        return pd.DataFrame(rows)
+        return _frame(rows, DIAG_SCHEMA)
     return fn
 
 
@@ -262,7 +270,7 @@ def _request_fit_fn(pdf: pd.DataFrame) -> pd.DataFrame:
     d = _complete(pdf, drivers)
     base = {"fund_id": _fund(pdf), "driver_key": pdf["driver_key"].iloc[0]}
     if len(d) < ARIMA_MIN:
-        return pd.DataFrame([{**base, "step": 0, "status": "too_few_complete_years"}])
+        return _frame([{**base, "step": 0, "status": "too_few_complete_years"}], FIT_FORECAST_SCHEMA)
     y, x = d[TOTAL].to_numpy(float), d[drivers].to_numpy(float)
     fit = fit_arima111(y, x)
     mean, se = forecast_arima111(fit, MAX_STEPS, _project(x, MAX_STEPS))
@@ -333,7 +341,7 @@ def _backtest_fn(test_years: int):
             for m in ("arima", "ets"):
                 rows.append({"fund_id": _fund(pdf), "model": m, "n_train": None, "n_test": None,
                              "status": "too_short"})
-            return pd.DataFrame(rows)
+            return _frame(rows, BACKTEST_SCHEMA)
         cutoff = distinct[-test_years]
         tr, te = y[years < cutoff], y[years >= cutoff]
         for m, need in (("arima", ARIMA_MIN), ("ets", ETS_MIN)):
@@ -347,7 +355,7 @@ def _backtest_fn(test_years: int):
                 pred = holt_forecast(holt_fit(tr), len(te))
             mae, rmse, r2 = _metrics(te, pred)
             rows.append({**row, "mae": mae, "rmse": rmse, "r2": r2, "status": None})
-        return pd.DataFrame(rows)
+        return _frame(rows, BACKTEST_SCHEMA)
     return fn
 
 
