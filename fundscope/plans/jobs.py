@@ -16,8 +16,10 @@ from pyspark.sql import functions as F
 from fundscope.operators import (diagnostics, drivers, forecast, growth, models, profile, quality,
                                  regression)
 from fundscope.plans import tables as T
-from fundscope.session import checkpoint_dir, cut_lineage, read_table
+from fundscope.session import checkpoint_dir, cut_lineage, read_table, table_path
 from fundscope.sources import coverage, csv_io, indicators, ledger, workbook
+from fundscope.streaming import coverage as stream_coverage
+from fundscope.streaming import ledger as stream_ledger
 
 
 # --- ledger and coverage -------------------------------------------------------
@@ -402,3 +404,27 @@ def forecast_timeline(spark: SparkSession, base: str) -> DataFrame:
 
 def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
     return forecast.forecast_backtest(T.panel(spark, base))
+
+
+# --- streaming -----------------------------------------------------------------
+
+def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
+    root = os.path.join(checkpoint_dir(spark), f"{name}_{uuid.uuid4().hex}")
+    return os.path.join(root, "table"), os.path.join(root, "checkpoint")
+
+
+def stream_ledger_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Run the streaming ledger totals over the stored ledger until caught up."""
+    folder, ckpt = _stream_dirs(spark, "stream_ledger_totals")
+    q = stream_ledger.start_ledger_totals(spark, table_path(base, "expense_lines"), folder, ckpt)
+    q.awaitTermination()
+    return stream_ledger.latest_totals(spark, folder)
+
+
+def stream_coverage_upsert(spark: SparkSession, base: str) -> DataFrame:
+    """Run the streaming coverage merge over the stored returns until caught up."""
+    folder, ckpt = _stream_dirs(spark, "stream_coverage_upsert")
+    q = stream_coverage.start_coverage_upsert(spark, table_path(base, "coverage_returns"), folder,
+                                              ckpt)
+    q.awaitTermination()
+    return stream_coverage.latest_table(spark, folder)

@@ -77,3 +77,17 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     if not fs.exists(hpath):
         return []
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
+
+
+def stream_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
+    """Folder and reader options to stream the files of ``path``.
+
+    A streaming file source reads a folder; a single file is streamed from its
+    folder with a filter on its name.
+    """
+    jvm = spark.sparkContext._jvm
+    hpath = jvm.org.apache.hadoop.fs.Path(path)
+    fs = hpath.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
+        return os.path.dirname(path), {"pathGlobFilter": os.path.basename(path)}
+    return path, {}

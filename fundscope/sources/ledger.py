@@ -149,3 +149,8 @@ CLEAN_EXPENSE_LINES_SQL = "WITH " + CLEAN_LINES_CTE + "\nSELECT * FROM clean_lin
 LEDGER_PERIOD_TOTALS_SQL = "WITH " + CLEAN_LINES_CTE + """
 SELECT fund_id, month_index, sum(amount) AS total_amount, count(*) AS n_lines
 FROM clean_lines GROUP BY fund_id, month_index"""
+
+LEDGER_YEAR_CATEGORY_TOTALS_SQL = "WITH " + CLEAN_LINES_CTE + """
+SELECT fund_id, year, category, sum(amount) AS total_amount, count(*) AS n_lines
+FROM clean_lines GROUP BY fund_id, year, category"""
+STREAM_LEDGER_TOTALS_SQL = LEDGER_YEAR_CATEGORY_TOTALS_SQL
