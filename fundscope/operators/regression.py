@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 from fundscope.functions.linear import fit_stats, ols, pinv, rank
 from fundscope.functions.normality import residual_tests
 from fundscope.operators.panel import panel_sql
+from fundscope.session import spread
 from fundscope.schema import COVARIATES, FORECAST_DRIVERS, MODEL_FEATURES, TOTAL, VIF_REGRESSORS
 
 DESIGN_COLUMNS = [TOTAL, *FORECAST_DRIVERS]
@@ -47,7 +48,8 @@ def differenced_design(panel: DataFrame, columns: Sequence[str] = DESIGN_COLUMNS
 
 
 def _per_fund(design: DataFrame, fn, schema: str, cols: Sequence[str]) -> DataFrame:
-    return design.select("fund_id", "year", *cols).groupBy("fund_id").applyInPandas(fn, schema)
+    return spread(design.select("fund_id", "year", *cols), "fund_id").groupBy("fund_id").applyInPandas(
+        fn, schema)
 
 
 def _xy(pdf: pd.DataFrame, target: str, regressors: Sequence[str], scale: bool = False):
@@ -230,7 +232,7 @@ def vif_table(panel: DataFrame) -> DataFrame:
     n * inv(X'X)[0, 0].
     """
     rows = panel.dropna(subset=VIF_REGRESSORS).select("fund_id", "year", *VIF_REGRESSORS)
-    return rows.groupBy("fund_id").applyInPandas(_vif_fn, VIF_SCHEMA)
+    return spread(rows, "fund_id").groupBy("fund_id").applyInPandas(_vif_fn, VIF_SCHEMA)
 
 
 def model_rows(panel: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:

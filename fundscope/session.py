@@ -91,3 +91,15 @@ def stream_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
     if fs.exists(hpath) and fs.getFileStatus(hpath).isFile():
         return os.path.dirname(path), {"pathGlobFilter": os.path.basename(path)}
     return path, {}
+
+
+def spread(df: DataFrame, *keys: str) -> DataFrame:
+    """Hash-partition ``df`` by ``keys`` into the session's shuffle partition count.
+
+    Used before per-series Python fits: their cost is CPU, not bytes, so the
+    partition count must follow the cluster's parallelism rather than the
+    (small) input size that adaptive coalescing would otherwise go by. The
+    following groupBy on the same keys reuses this partitioning.
+    """
+    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return df.repartition(n, *keys)

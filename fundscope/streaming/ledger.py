@@ -20,6 +20,7 @@ from __future__ import annotations
 import os
 from collections.abc import Iterator
 
+import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -45,8 +46,9 @@ def _prepared(lines: DataFrame) -> DataFrame:
 
 
 def _changes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    rows = pd.concat(list(batches))
-    best = rows.loc[rows["posted_us"].idxmax()]
+    parts = list(batches)
+    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
+    best = rows.iloc[int(np.argmax(rows["posted_us"].to_numpy()))]
     old = state.get if state.exists else None
     if old is not None and int(best["posted_us"]) <= int(old[0]):
         return
