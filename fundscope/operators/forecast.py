@@ -275,6 +275,10 @@ def _request_fit_fn(pdf: pd.DataFrame) -> pd.DataFrame:
     y, x = d[TOTAL].to_numpy(float), d[drivers].to_numpy(float)
     fit = fit_arima111(y, x)
     mean, se = forecast_arima111(fit, MAX_STEPS, _project(x, MAX_STEPS))
+    # The conditional error of the level can dip when the AR weight is near -1
+    # (the current state's uncertainty enters with alternating sums); intervals
+    # use the largest standard error so far, so they never narrow further out.
+    se = np.maximum.accumulate(se)
     last = int(d["year"].iloc[-1])
     return pd.DataFrame({**base, "step": np.arange(1, MAX_STEPS + 1, dtype="int32"),
                          "year": (last + np.arange(1, MAX_STEPS + 1)).astype("int32"),

@@ -428,3 +428,45 @@ def stream_coverage_upsert(spark: SparkSession, base: str) -> DataFrame:
                                               ckpt)
     q.awaitTermination()
     return stream_coverage.latest_table(spark, folder)
+
+
+# --- the whole study -------------------------------------------------------------
+
+def econometric_study(spark: SparkSession, base: str) -> DataFrame:
+    """The notebook study per fund, one summary row built from the operators.
+
+    Consolidation (panel years and the fund's workbook rows), profile (growth,
+    drift), normality and stationarity counts over the study variables, the
+    three-driver differenced regression fit, the strongest elasticity and
+    sensitivity drivers, and the next-year ARIMA forecast. The panel is
+    checkpointed once because every part starts from it.
+    """
+    panel = cut_lineage(T.panel(spark, base))
+    funds = T.funds(spark, base).select("fund_id", "fund_code")
+    books = workbook.consolidate_wide_panel(
+        workbook.load_coverage_sheets(_cells(spark, base)),
+        workbook.load_expense_sheets(_cells(spark, base))).select(
+        F.regexp_extract("book_path", r"(F[A-Z]{2}-[0-9]+)", 1).alias("fund_code"))
+    book_rows = books.groupBy("fund_code").agg(F.count(F.lit(1)).alias("workbook_rows")).join(
+        funds, "fund_code").select("fund_id", "workbook_rows")
+    years = panel.groupBy("fund_id").agg(F.count(F.lit(1)).alias("n_years"))
+    cg = growth.panel_compound_growth(panel).select("fund_id", "cagr")
+    dr = quality.panel_drift(panel).select("fund_id", "drift")
+    transformed = diagnostics.log_transform(panel)
+    sw = diagnostics.shapiro_normality(panel).groupBy("fund_id").agg(
+        F.count_if(F.col("normal")).alias("n_normal"))
+    st = diagnostics.stationarity_screen(transformed).groupBy("fund_id").agg(
+        F.count_if(F.col("adf_stationary")).alias("n_adf_stationary"),
+        F.count_if(F.col("kpss_stationary")).alias("n_kpss_stationary"))
+    fit = regression.ols_fit_stats(regression.differenced_design(panel)).select(
+        "fund_id", F.col("r2").alias("ols_r2"), F.col("adj_r2").alias("ols_adj_r2"))
+    el = drivers.elasticity_ranking(panel).filter(F.col("rank") == 1).select(
+        "fund_id", F.col("variable").alias("top_elasticity_variable"), "elasticity")
+    se = drivers.sensitivity_ranking(panel).filter(F.col("rank") == 1).select(
+        "fund_id", F.col("variable").alias("top_sensitivity_variable"), F.col("corr").alias("sensitivity_corr"))
+    fc = forecast.arima_forecast(panel, steps=1).select(
+        "fund_id", F.col("year").alias("next_year"), F.col("forecast").alias("next_year_forecast"))
+    out = years
+    for part in (book_rows, cg, dr, sw, st, fit, el, se, fc):
+        out = out.join(part, "fund_id", "left")
+    return out.withColumn("workbook_rows", F.coalesce("workbook_rows", F.lit(0)))
