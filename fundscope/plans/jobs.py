@@ -22,6 +22,16 @@ from fundscope.streaming import coverage as stream_coverage
 from fundscope.streaming import ledger as stream_ledger
 
 
+def shared_panel(spark: SparkSession, base: str) -> DataFrame:
+    """The panel, materialised once in the shared checkpoint folder.
+
+    Jobs that read the panel in several branches use this copy: each branch
+    prunes different columns, so without it every branch would re-aggregate
+    the whole ledger.
+    """
+    return cut_lineage(T.panel(spark, base))
+
+
 # --- ledger and coverage -------------------------------------------------------
 
 def clean_expense_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -59,7 +69,7 @@ def mean_driver_growth(spark: SparkSession, base: str) -> DataFrame:
 
 
 def driver_projection(spark: SparkSession, base: str, steps: int = 6) -> DataFrame:
-    p = T.panel(spark, base)
+    p = shared_panel(spark, base)
     return growth.driver_projection(p, growth.driver_growth(p), steps)
 
 
@@ -80,7 +90,7 @@ def country_category_shares(spark: SparkSession, base: str) -> DataFrame:
 
 
 def dashboard_summary(spark: SparkSession, base: str) -> DataFrame:
-    return growth.dashboard_summary(T.panel(spark, base))
+    return growth.dashboard_summary(shared_panel(spark, base))
 
 
 # --- profiling -----------------------------------------------------------------
@@ -125,7 +135,7 @@ def drift_check(spark: SparkSession, base: str) -> DataFrame:
 
 def audit_series(spark: SparkSession, base: str) -> DataFrame:
     dup = coverage.duplicate_periods(T.coverage_returns(spark, base))
-    return quality.audit_series(T.panel(spark, base), dup)
+    return quality.audit_series(shared_panel(spark, base), dup)
 
 
 def audit_report(spark: SparkSession, base: str) -> DataFrame:
@@ -147,15 +157,15 @@ def approx_line_amount_profile(spark: SparkSession, base: str) -> DataFrame:
 # --- drivers -------------------------------------------------------------------
 
 def elasticity_ranking(spark: SparkSession, base: str) -> DataFrame:
-    return drivers.elasticity_ranking(T.panel(spark, base))
+    return drivers.elasticity_ranking(shared_panel(spark, base))
 
 
 def elasticity_table(spark: SparkSession, base: str) -> DataFrame:
-    return drivers.elasticity_table(T.panel(spark, base))
+    return drivers.elasticity_table(shared_panel(spark, base))
 
 
 def sensitivity_ranking(spark: SparkSession, base: str) -> DataFrame:
-    return drivers.sensitivity_ranking(T.panel(spark, base))
+    return drivers.sensitivity_ranking(shared_panel(spark, base))
 
 
 # --- workbooks -----------------------------------------------------------------
@@ -282,7 +292,7 @@ def expanding_window_folds(spark: SparkSession, base: str) -> DataFrame:
 
 
 def error_metrics(spark: SparkSession, base: str) -> DataFrame:
-    return models.naive_forecast_metrics(T.panel(spark, base))
+    return models.naive_forecast_metrics(shared_panel(spark, base))
 
 
 def linear_regression_fit(spark: SparkSession, base: str) -> DataFrame:
@@ -314,7 +324,7 @@ def pooled_ridge_regression(spark: SparkSession, base: str) -> DataFrame:
 
 
 def model_comparison_audit(spark: SparkSession, base: str) -> DataFrame:
-    panel = T.panel(spark, base)
+    panel = shared_panel(spark, base)
     dup = coverage.duplicate_periods(T.coverage_returns(spark, base))
     audit = quality.audit_series(panel, dup)
     best = models.best_models(models.leaderboard(models.holdout_predictions(panel)))
@@ -330,7 +340,7 @@ def write_model_comparison(spark: SparkSession, base: str, out_dir: str, run_id:
     starts from it; the predictions table is written and reused for the
     leaderboard and the recommendation.
     """
-    panel = cut_lineage(T.panel(spark, base))
+    panel = shared_panel(spark, base)
     pred_path = os.path.join(out_dir, "predictions")
     models.holdout_predictions(panel).write.mode("overwrite").parquet(pred_path)
     board = models.leaderboard(spark.read.parquet(pred_path))
@@ -387,8 +397,8 @@ def sarimax_diagnostics(spark: SparkSession, base: str) -> DataFrame:
     return forecast.sarimax_diagnostics(T.panel(spark, base))
 
 
-def _answers(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
-    panel = T.panel(spark, base)
+def _answers(spark: SparkSession, base: str, panel: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
+    panel = panel if panel is not None else shared_panel(spark, base)
     gdp = indicators.extract_gdp_indicator(decode_indicator_responses(spark, base))
     rpanel = forecast.request_panel(panel, gdp, T.funds(spark, base))
     return forecast.answer_requests(read_table(spark, base, "forecast_requests"), rpanel)
@@ -399,7 +409,8 @@ def forecast_expense_sarimax(spark: SparkSession, base: str) -> DataFrame:
 
 
 def forecast_timeline(spark: SparkSession, base: str) -> DataFrame:
-    return forecast.forecast_timeline(_answers(spark, base)[0], T.panel(spark, base))
+    panel = shared_panel(spark, base)
+    return forecast.forecast_timeline(_answers(spark, base, panel)[0], panel)
 
 
 def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
@@ -441,7 +452,7 @@ def econometric_study(spark: SparkSession, base: str) -> DataFrame:
     sensitivity drivers, and the next-year ARIMA forecast. The panel is
     checkpointed once because every part starts from it.
     """
-    panel = cut_lineage(T.panel(spark, base))
+    panel = shared_panel(spark, base)
     funds = T.funds(spark, base).select("fund_id", "fund_code")
     books = workbook.consolidate_wide_panel(
         workbook.load_coverage_sheets(_cells(spark, base)),
