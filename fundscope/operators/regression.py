@@ -125,7 +125,7 @@ def _diag_fn(pdf: pd.DataFrame) -> pd.DataFrame:
            "condition_number": None}
     tests = {"skew": None, "kurtosis": None, "jb": None, "jb_p": None, "omnibus": None,
              "omnibus_p": None}
-    if n >= 1:
+    if n >= x.shape[1]:
         s = np.linalg.svd(x, compute_uv=False)
         if s.min() > 0:
             row["condition_number"] = float(s.max() / s.min())

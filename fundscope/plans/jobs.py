@@ -333,7 +333,7 @@ def model_comparison_audit(spark: SparkSession, base: str) -> DataFrame:
     return audit.join(best, "fund_id", "left").join(cv, "fund_id", "left")
 
 
-def write_model_comparison(spark: SparkSession, base: str, out_dir: str, run_id: str) -> None:
+def write_model_comparison(spark: SparkSession, base: str, out_dir: str, run_id: str) -> DataFrame:
     """Dashboard job: predictions, leaderboard, cross-validation, audit and reports.
 
     The panel is checkpointed once in the shared folder, since every output
@@ -355,6 +355,7 @@ def write_model_comparison(spark: SparkSession, base: str, out_dir: str, run_id:
     audit.write.mode("overwrite").parquet(os.path.join(out_dir, "audit"))
     quality.write_reports(quality.audit_report(spark.read.parquet(os.path.join(out_dir, "audit"))),
                           os.path.join(out_dir, "reports"), run_id)
+    return quality.latest_reports(spark, os.path.join(out_dir, "reports"))
 
 
 # --- diagnostics -----------------------------------------------------------------
@@ -481,3 +482,50 @@ def econometric_study(spark: SparkSession, base: str) -> DataFrame:
     for part in (book_rows, cg, dr, sw, st, fit, el, se, fc):
         out = out.join(part, "fund_id", "left")
     return out.withColumn("workbook_rows", F.coalesce("workbook_rows", F.lit(0)))
+
+
+# --- jobs that store their results ---------------------------------------------------
+
+def write_fund_year_panel(spark: SparkSession, base: str, out_path: str) -> DataFrame:
+    """Write the yearly panel as a parquet table and return it read back."""
+    T.panel(spark, base).write.mode("overwrite").parquet(out_path)
+    return spark.read.parquet(out_path)
+
+
+def write_clean_expense_lines(spark: SparkSession, base: str, out_dir: str) -> dict[str, int]:
+    """Write the clean ledger, the quarantine and the counts; see write_clean_ledger."""
+    return ledger.write_clean_ledger(T.expense_lines(spark, base), out_dir)
+
+
+def write_coverage_table(spark: SparkSession, base: str, table_dir: str) -> DataFrame:
+    """Merge the stored returns into the versioned covariate table."""
+    return coverage.upsert_coverage_table(T.coverage_returns(spark, base), table_dir)
+
+
+def write_indicator_tables(spark: SparkSession, base: str, out_dir: str) -> None:
+    """Write decoded indicator rows and the rejected responses with their reason."""
+    responses = _responses(spark, base)
+    indicators.decode_indicator_responses(responses).write.mode("overwrite").parquet(
+        os.path.join(out_dir, "decoded"))
+    indicators.rejected_responses(responses).write.mode("overwrite").parquet(
+        os.path.join(out_dir, "rejected"))
+
+
+def write_forecasts(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """Answer the forecast requests: forecasts and rejected requests as tables."""
+    forecasts, rejected = _answers(spark, base)
+    forecasts.write.mode("overwrite").parquet(os.path.join(out_dir, "forecasts"))
+    rejected.write.mode("overwrite").parquet(os.path.join(out_dir, "rejected"))
+    return spark.read.parquet(os.path.join(out_dir, "forecasts"))
+
+
+def write_pooled_ridge(spark: SparkSession, base: str, model_path: str) -> DataFrame:
+    """Fit and save the pooled ridge model (terms, coefficients, means, deviations)."""
+    models.fit_pooled_ridge(T.panel(spark, base)).write.mode("overwrite").parquet(model_path)
+    return spark.read.parquet(model_path)
+
+
+def write_audit_reports(spark: SparkSession, base: str, folder: str, run_id: str) -> DataFrame:
+    """Store one Markdown audit report per fund for this run; return the latest per fund."""
+    quality.write_reports(audit_report(spark, base), folder, run_id)
+    return quality.latest_reports(spark, folder)
