@@ -319,3 +319,57 @@ FROM (SELECT DISTINCT fund_id FROM panel) p
 LEFT JOIN mv ON mv.fund_id = p.fund_id LEFT JOIN dup ON dup.fund_id = p.fund_id
 LEFT JOIN gaps ON gaps.fund_id = p.fund_id LEFT JOIN iqr ON iqr.fund_id = p.fund_id
 LEFT JOIN drift ON drift.fund_id = p.fund_id""", _AUDIT_PARTS)
+
+
+def _monthly_sql() -> str:
+    from fundscope.sources.ledger import CLEAN_LINES_CTE
+
+    return "WITH " + CLEAN_LINES_CTE + """,
+monthly AS (
+  SELECT fund_id, month_index, sum(amount) AS v FROM clean_lines GROUP BY fund_id, month_index
+),
+cg AS (
+  SELECT fund_id, count(*) AS n_months,
+         CASE WHEN count(*) >= 2 AND arg_min(v, month_index) > 0 AND arg_max(v, month_index) > 0
+              THEN pow(arg_max(v, month_index) / arg_min(v, month_index), 1.0 / (count(*) - 1)) - 1
+         END AS cagr
+  FROM monthly GROUP BY fund_id
+),
+mg AS (
+  SELECT fund_id, avg(chg) AS mean_growth FROM (
+    SELECT fund_id, CASE WHEN prev <> 0 AND isfinite(v / prev - 1) THEN v / prev - 1 END AS chg
+    FROM (SELECT fund_id, v, lag(v) OVER (PARTITION BY fund_id ORDER BY month_index) AS prev
+          FROM monthly))
+  GROUP BY fund_id
+),
+fences AS (
+  SELECT fund_id, q1, q3, q1 - 1.5 * (q3 - q1) AS low, q3 + 1.5 * (q3 - q1) AS high FROM (
+    SELECT fund_id, CASE WHEN count(*) >= 8 THEN quantile_cont(v, 0.25) END AS q1,
+           CASE WHEN count(*) >= 8 THEN quantile_cont(v, 0.75) END AS q3
+    FROM monthly GROUP BY fund_id)
+),
+outliers AS (
+  SELECT f.fund_id, f.q1, f.q3,
+         count(*) FILTER (WHERE m.v < f.low OR m.v > f.high) AS outlier_count
+  FROM fences f JOIN monthly m ON m.fund_id = f.fund_id GROUP BY ALL
+),
+mdrift AS (
+  SELECT fund_id,
+         CASE WHEN n >= 8 THEN abs((mr - me) / (me + 1e-9)) > 0.2 OR abs((vr - ve) / (ve + 1e-9)) > 0.5
+              ELSE false END AS drift,
+         CASE WHEN n >= 8 THEN (mr - me) / (me + 1e-9) END AS mean_change,
+         CASE WHEN n >= 8 THEN (vr - ve) / (ve + 1e-9) END AS var_change
+  FROM (SELECT fund_id, count(*) AS n,
+               avg(v) FILTER (WHERE rn <= 3) AS mr, avg(v) FILTER (WHERE rn > 3) AS me,
+               var_samp(v) FILTER (WHERE rn <= 3) AS vr, var_samp(v) FILTER (WHERE rn > 3) AS ve
+        FROM (SELECT fund_id, v, row_number() OVER (PARTITION BY fund_id ORDER BY month_index DESC) AS rn
+              FROM monthly)
+        GROUP BY fund_id)
+)
+SELECT cg.fund_id, cg.n_months, cg.cagr, mg.mean_growth, o.q1, o.q3, o.outlier_count,
+       d.drift, d.mean_change, d.var_change
+FROM cg LEFT JOIN mg ON mg.fund_id = cg.fund_id LEFT JOIN outliers o ON o.fund_id = cg.fund_id
+LEFT JOIN mdrift d ON d.fund_id = cg.fund_id"""
+
+
+FUND_GROWTH_DRIFT_SUMMARY_SQL = _monthly_sql()
