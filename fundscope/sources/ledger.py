@@ -1,9 +1,9 @@
 """Expense ledger cleaning: repeats, corrections, category labels and quarantine.
 
-The ledger is the largest table, so the cleaner uses a single hash shuffle on
-``line_id``: the rows are repartitioned by line once, and both the collapse of
-exact repeats (line_id, posted_at) and the choice of the latest posting per
-line run on that one partitioning without another exchange.
+The ledger is the largest table, so the cleaner is a single aggregate on
+``line_id`` whose map-side partial aggregation collapses exact repeats and
+earlier postings before the shuffle; repeated rows of one line never pile up
+in one task.
 """
 
 from __future__ import annotations
@@ -20,29 +20,31 @@ CLEAN_COLUMNS = ["line_id", "fund_id", "category", "service_date", "year", "mont
                  "posted_at", "amount", "claim_ref"]
 
 
+PAYLOAD = ["fund_id", "category", "service_date", "amount", "claim_ref"]
+
+
 def current_postings(lines: DataFrame) -> DataFrame:
-    """One row per line_id: its latest posting, with repeat and posting counts.
+    """One row per line_id: its latest posting.
 
     Rows equal in (line_id, posted_at) are copies, so any of them stands for the
-    posting. Columns: the ledger columns of the current posting, plus ``n_rows``
-    (stored rows of the line) and ``n_postings`` (distinct postings).
+    posting. A single aggregate on line_id keeps the greatest posted_at; its
+    map-side partial aggregation collapses copies and earlier postings before
+    the shuffle, so even a line repeated a very large number of times sends one
+    row per map task.
     """
-    payload = ["fund_id", "category", "service_date", "amount", "claim_ref"]
-    postings = (
-        lines.select("line_id", "posted_at", *payload)
-        .repartition("line_id")
-        .groupBy("line_id", "posted_at")
-        .agg(F.count(F.lit(1)).alias("copies"),
-             F.any_value(F.struct(*payload)).alias("p"))
-    )
-    current = postings.groupBy("line_id").agg(
-        F.max_by(F.struct(F.col("posted_at"), F.col("p")), F.col("posted_at")).alias("cur"),
-        F.sum("copies").alias("n_rows"),
-        F.count(F.lit(1)).alias("n_postings"),
-    )
-    return current.select(
-        "line_id", F.col("cur.posted_at").alias("posted_at"),
-        *[F.col(f"cur.p.{c}").alias(c) for c in payload], "n_rows", "n_postings")
+    cur = lines.groupBy("line_id").agg(
+        F.max_by(F.struct("posted_at", *PAYLOAD), F.col("posted_at")).alias("cur"))
+    return cur.select("line_id", *[F.col(f"cur.{c}").alias(c) for c in ["posted_at", *PAYLOAD]])
+
+
+def posting_counts(lines: DataFrame) -> DataFrame:
+    """Per line_id: stored rows (n_rows) and distinct postings (n_postings).
+
+    Two aggregation levels, each with map-side partial aggregation.
+    """
+    per_posting = lines.groupBy("line_id", "posted_at").agg(F.count(F.lit(1)).alias("copies"))
+    return per_posting.groupBy("line_id").agg(F.sum("copies").alias("n_rows"),
+                                              F.count(F.lit(1)).alias("n_postings"))
 
 
 def _with_checks(current: DataFrame) -> DataFrame:
@@ -97,7 +99,8 @@ def write_clean_ledger(lines: DataFrame, out_dir: str) -> dict[str, int]:
     """
     spark = lines.sparkSession
     staged = os.path.join(out_dir, "current_postings")
-    _with_checks(current_postings(lines)).write.mode("overwrite").parquet(staged)
+    checked = _with_checks(current_postings(lines)).join(posting_counts(lines), "line_id")
+    checked.write.mode("overwrite").parquet(staged)
     checked = spark.read.parquet(staged)
     _clean_projection(checked).write.mode("overwrite").parquet(os.path.join(out_dir, "clean_lines"))
     (checked.filter(F.col("reason").isNotNull())
