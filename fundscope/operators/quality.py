@@ -10,7 +10,6 @@ map-side instead of landing in one task.
 
 from __future__ import annotations
 
-import os
 from collections.abc import Sequence
 
 from pyspark.sql import DataFrame, SparkSession, Window

@@ -529,3 +529,9 @@ def write_audit_reports(spark: SparkSession, base: str, folder: str, run_id: str
     """Store one Markdown audit report per fund for this run; return the latest per fund."""
     quality.write_reports(audit_report(spark, base), folder, run_id)
     return quality.latest_reports(spark, folder)
+
+
+def ledger_year_category_totals(spark: SparkSession, base: str) -> DataFrame:
+    """Yearly category totals per fund from the clean ledger, the batch twin of the stream."""
+    return T.clean_lines(spark, base).groupBy("fund_id", "year", "category").agg(
+        F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("n_lines"))
