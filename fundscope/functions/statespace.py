@@ -251,3 +251,262 @@ def holt_fit(y: np.ndarray, grid: int = 21) -> dict:
 
 def holt_forecast(fit: dict, steps: int) -> np.ndarray:
     return np.array([fit["level"] + h * fit["trend"] for h in range(1, steps + 1)])
+
+
+# --- general ARIMA(p, d, q) ---------------------------------------------------------
+
+def _pacf_to_coef(r: np.ndarray) -> np.ndarray:
+    """Coefficients of a stationary AR polynomial from partial autocorrelations in (-1, 1)."""
+    coef = np.zeros(0)
+    for k, rk in enumerate(r):
+        coef = np.concatenate([coef - rk * coef[::-1], [rk]]) if k else np.array([rk])
+    return coef
+
+
+def _harvey(phi: np.ndarray, theta: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+    p, q = len(phi), len(theta)
+    r = max(p, q + 1)
+    t = np.zeros((r, r))
+    t[:p, 0] = phi
+    t[:-1, 1:] += np.eye(r - 1)
+    rr = np.zeros(r)
+    rr[0] = 1.0
+    rr[1:q + 1] = theta
+    p0 = np.linalg.solve(np.eye(r * r) - np.kron(t, t), np.outer(rr, rr).ravel()).reshape(r, r)
+    return t, rr, p0
+
+
+def _kalman_general(w: np.ndarray, t: np.ndarray, rr: np.ndarray, p0: np.ndarray) -> dict:
+    """Kalman filter of ARMA columns in Harvey form with unit innovation variance."""
+    n, k = w.shape
+    r = len(rr)
+    a = np.zeros((r, k))
+    p = p0.copy()
+    q = np.outer(rr, rr)
+    v_std = np.empty((n, k))
+    f_all = np.empty(n)
+    a_f, p_f = a, p
+    for i in range(n):
+        f = p[0, 0]
+        f_all[i] = f
+        v = w[i] - a[0]
+        v_std[i] = v / math.sqrt(f)
+        gain = p[:, 0] / f
+        a = a + np.outer(gain, v)
+        p = p - np.outer(gain, p[0])
+        a_f, p_f = a, p
+        a = t @ a
+        p = t @ p @ t.T + q
+    return {"v_std": v_std, "f": f_all, "a_filt": a_f, "p_filt": p_f}
+
+
+def _diff(y: np.ndarray, d: int) -> np.ndarray:
+    for _ in range(d):
+        y = np.diff(y, axis=0)
+    return y
+
+
+def fit_arima(y: np.ndarray, order: tuple[int, int, int] = (1, 1, 1)) -> dict:
+    """Exact Gaussian ML fit of ARIMA(p, d, q); a constant mean only when d = 0.
+
+    AR and MA parameters are searched through partial autocorrelations, so every
+    candidate is stationary and invertible; the innovation variance and the mean
+    are concentrated out of the likelihood.
+    """
+    p, d, q = order
+    y = np.asarray(y, float)
+    w = _diff(y, d)
+    scale = float(np.std(w)) or float(np.abs(w).max()) or 1.0
+    if d == 0:
+        scale = float(np.std(y)) or 1.0
+    ws = w / scale
+    x = np.ones((len(ws), 1)) if d == 0 else None
+
+    def params(u):
+        phi = _pacf_to_coef(np.tanh(u[:p]) * 0.999) if p else np.zeros(0)
+        theta = -_pacf_to_coef(np.tanh(u[p:]) * 0.999) if q else np.zeros(0)
+        return phi, theta
+
+    def profile(u):
+        phi, theta = params(u)
+        t, rr, p0 = _harvey(phi, theta)
+        cols = ws[:, None] if x is None else np.column_stack([ws, x])
+        kf = _kalman_general(cols, t, rr, p0)
+        vs = kf["v_std"]
+        if x is not None:
+            beta, *_ = np.linalg.lstsq(vs[:, 1:], vs[:, 0], rcond=None)
+            e = vs[:, 0] - vs[:, 1:] @ beta
+        else:
+            beta, e = np.zeros(0), vs[:, 0]
+        m = len(ws)
+        s2 = float(e @ e) / m
+        llf = (-m / 2 * (math.log(2 * math.pi) + math.log(max(s2, 1e-300)) + 1)
+               - 0.5 * float(np.log(kf["f"]).sum()))
+        return llf, beta, s2, kf, phi, theta
+
+    def negll(u):
+        try:
+            return -profile(u)[0]
+        except np.linalg.LinAlgError:
+            return math.inf
+
+    k = p + q
+    if k == 0:
+        best_u = np.zeros(0)
+    else:
+        best_u, best_v = None, math.inf
+        for start in (-0.5, 0.0, 0.5):
+            u, v = nelder_mead(negll, np.full(k, math.atanh(start)))
+            if v < best_v - 1e-12:
+                best_u, best_v = u, v
+        u, v = nelder_mead(negll, best_u, step=0.1)
+        if v < best_v:
+            best_u = u
+    llf, beta, s2, kf, phi, theta = profile(best_u)
+    m = len(ws)
+    mean = float(beta[0] * scale) if d == 0 else 0.0
+    state = kf["a_filt"][:, 0] - (kf["a_filt"][:, 1:] @ beta if x is not None else 0.0)
+    llf -= m * math.log(scale)
+    n_par = k + 1 + (1 if d == 0 else 0)
+    return {"order": order, "phi": phi, "theta": theta, "mean": mean, "sigma2": s2 * scale ** 2,
+            "llf": llf, "aic": -2 * llf + 2 * n_par, "bic": -2 * llf + math.log(m) * n_par,
+            "state": state * scale, "state_cov": kf["p_filt"], "tail": y[-d:] if d else y[:0]}
+
+
+def forecast_arima(fit: dict, steps: int) -> tuple[np.ndarray, np.ndarray]:
+    """Level forecasts and standard errors of a fitted ARIMA(p, d, q) for steps 1..steps.
+
+    The differenced forecasts and the joint covariance of their errors come from
+    the state space; undifferencing is a linear map (cumulative sums started at
+    the last observed values), applied to the means and to the covariance.
+    """
+    _, d, _ = fit["order"]
+    t, rr, _ = _harvey(fit["phi"], fit["theta"])
+    r = len(rr)
+    a = fit["state"].copy()
+    p = fit["state_cov"].copy()
+    means = np.zeros(steps)
+    preds = []
+    for h in range(steps):
+        a = t @ a
+        p = t @ p @ t.T + np.outer(rr, rr)
+        means[h] = a[0]
+        preds.append(p.copy())
+    cov = np.zeros((steps, steps))
+    for i in range(steps):
+        m = preds[i]
+        for j in range(i, steps):
+            cov[i, j] = cov[j, i] = m[0, 0] if j == i else (np.linalg.matrix_power(t, j - i) @ m)[0, 0]
+    cov *= fit["sigma2"]
+    level, lmap = means + fit["mean"], np.eye(steps)
+    tail = list(fit["tail"])
+    for k in range(d, 0, -1):
+        # Undo one difference: x_h = last + cumulative sum of the differences.
+        last = _diff(np.asarray(tail, float), k - 1)[-1]
+        level = last + np.cumsum(level)
+        lmap = np.tril(np.ones((steps, steps))) @ lmap
+    level_cov = lmap @ cov @ lmap.T
+    del r
+    return level, np.sqrt(np.clip(np.diag(level_cov), 0, None))
+
+
+# --- exponential smoothing with optional trend and season ---------------------------
+
+def _ets_run(y: np.ndarray, trend: str | None, seasonal: str | None, m: int, a: float, b: float,
+             g: float, l0: float, b0: float, s0: np.ndarray):
+    lvl, tr = l0, b0
+    season = list(s0)
+    err = np.empty(len(y))
+    for i, v in enumerate(y):
+        s = season[i % m] if seasonal else (1.0 if seasonal == "mul" else 0.0)
+        base = lvl + tr if trend == "add" else (lvl * tr if trend == "mul" else lvl)
+        pred = base * s if seasonal == "mul" else base + (s if seasonal == "add" else 0.0)
+        err[i] = v - pred
+        desea = v / s if seasonal == "mul" else v - (s if seasonal == "add" else 0.0)
+        new = a * desea + (1 - a) * base
+        if trend == "add":
+            tr = b * (new - lvl) + (1 - b) * tr
+        elif trend == "mul":
+            tr = b * (new / lvl) + (1 - b) * tr if lvl != 0 else tr
+        if seasonal == "add":
+            season[i % m] = g * (v - new) + (1 - g) * s
+        elif seasonal == "mul":
+            season[i % m] = g * (v / new) + (1 - g) * s if new != 0 else s
+        lvl = new
+    return err, lvl, tr, season
+
+
+def ets_fit(y: np.ndarray, trend: str | None = "add", seasonal: str | None = None,
+            seasonal_periods: int | None = None) -> dict:
+    """Exponential smoothing with trend and season each None, 'add' or 'mul', undamped.
+
+    Weights in [0, 1] and initial states minimise the sum of squared one-step
+    errors. The additive-trend, non-seasonal case is solved exactly by
+    ``holt_fit``; other forms search weights and states together with
+    Nelder-Mead from a classical decomposition start. Multiplicative forms need
+    positive data and seasonal forms two full cycles.
+    """
+    y = np.asarray(y, float)
+    if trend == "add" and seasonal is None:
+        fit = holt_fit(y)
+        return {**fit, "trend_kind": "add", "seasonal_kind": None, "m": 1, "season": [],
+                "gamma": 0.0}
+    m = int(seasonal_periods or 1) if seasonal else 1
+    if (trend == "mul" or seasonal == "mul") and np.any(y <= 0):
+        raise ValueError("multiplicative forms need positive data")
+    if seasonal and len(y) < 2 * m:
+        raise ValueError("seasonal forms need two full cycles")
+    scale = float(np.abs(y).mean()) or 1.0
+    ys = y / scale
+    if seasonal:
+        first = ys[:m]
+        s0 = first / first.mean() if seasonal == "mul" else first - first.mean()
+        l0 = float(first.mean())
+        b0 = float((ys[m:2 * m].mean() - first.mean()) / m)
+    else:
+        s0, l0, b0 = np.zeros(1), float(ys[0]), float(ys[1] - ys[0]) if len(ys) > 1 else 0.0
+    if trend == "mul":
+        b0 = float(ys[1] / ys[0]) if len(ys) > 1 else 1.0
+    x0 = np.concatenate([[0.5, 0.1, 0.1, l0, b0], s0])
+
+    def sse(u):
+        a, b, g = (min(1.0, max(0.0, v)) for v in u[:3])
+        if any(v < 0 or v > 1 for v in u[:3]):
+            return math.inf
+        e, *_ = _ets_run(ys, trend, seasonal, m, a, b, g, u[3], u[4], u[5:])
+        return float(e @ e) if np.all(np.isfinite(e)) else math.inf
+
+    best, best_v = x0, sse(x0)
+    for start in (0.2, 0.5, 0.8):
+        u0 = x0.copy()
+        u0[:3] = start
+        u, v = nelder_mead(sse, u0, step=0.1, iters=2000)
+        if v < best_v:
+            best, best_v = u, v
+    u, v = nelder_mead(sse, best, step=0.02, iters=2000)
+    if v < best_v:
+        best, best_v = u, v
+    a, b, g = best[:3]
+    _, lvl, tr, season = _ets_run(ys, trend, seasonal, m, a, b, g, best[3], best[4], best[5:])
+    tr_out = tr * scale if trend == "add" else tr
+    return {"alpha": a, "beta": b, "gamma": g, "level": lvl * scale, "trend": tr_out,
+            "season": [s * scale if seasonal == "add" else s for s in season],
+            "trend_kind": trend, "seasonal_kind": seasonal, "m": m, "n": len(y),
+            "sse": best_v * scale ** 2}
+
+
+def ets_forecast_values(fit: dict, steps: int) -> np.ndarray:
+    out = np.empty(steps)
+    n, m = fit.get("n", 0), fit.get("m", 1)
+    for h in range(1, steps + 1):
+        if fit["trend_kind"] == "add":
+            base = fit["level"] + h * fit["trend"]
+        elif fit["trend_kind"] == "mul":
+            base = fit["level"] * fit["trend"] ** h
+        else:
+            base = fit["level"]
+        if fit["seasonal_kind"]:
+            s = fit["season"][(n + h - 1) % m]
+            base = base * s if fit["seasonal_kind"] == "mul" else base + s
+        out[h - 1] = base
+    return out

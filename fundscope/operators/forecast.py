@@ -20,8 +20,9 @@ from pyspark.sql import functions as F
 
 from fundscope.functions.distributions import chi2_sf, f_sf, norm_sf
 from fundscope.functions.normality import moments
-from fundscope.functions.statespace import (_profile, fit_arima111, forecast_arima111, holt_fit,
-                                           holt_forecast)
+from fundscope.functions.statespace import (_profile, ets_fit, ets_forecast_values, fit_arima,
+                                           fit_arima111, forecast_arima, forecast_arima111,
+                                           holt_fit, holt_forecast)
 from fundscope.session import spread
 from fundscope.schema import COVARIATES, FORECAST_DRIVERS, TOTAL
 
@@ -59,25 +60,34 @@ def _forecast_rows(fund: int, last_year: int, values, status, steps: int) -> pd.
                          "status": status})
 
 
-def _arima_fn(steps: int):
+def _arima_fn(steps: int, order: tuple[int, int, int]):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         years, y = _series(pdf)
         if len(y) < ARIMA_MIN:
             return _forecast_rows(_fund(pdf), int(years.max()) if len(years) else 0, None,
                                   "too_short", steps)
-        mean, _ = forecast_arima111(fit_arima111(y), steps)
+        if tuple(order) == (1, 1, 1):
+            mean, _ = forecast_arima111(fit_arima111(y), steps)
+        else:
+            mean, _ = forecast_arima(fit_arima(y, order), steps)
         return _forecast_rows(_fund(pdf), int(years[-1]), mean, None, steps)
     return fn
 
 
-def _ets_fn(steps: int):
+def _ets_fn(steps: int, trend: str | None, seasonal: str | None, periods: int | None):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         years, y = _series(pdf)
         if len(y) < ETS_MIN:
             return _forecast_rows(_fund(pdf), int(years.max()) if len(years) else 0, None,
                                   "too_short", steps)
-        return _forecast_rows(_fund(pdf), int(years[-1]), holt_forecast(holt_fit(y), steps), None,
-                              steps)
+        if trend == "add" and seasonal is None:
+            values = holt_forecast(holt_fit(y), steps)
+        else:
+            try:
+                values = ets_forecast_values(ets_fit(y, trend, seasonal, periods), steps)
+            except ValueError as exc:
+                return _forecast_rows(_fund(pdf), int(years[-1]), None, str(exc), steps)
+        return _forecast_rows(_fund(pdf), int(years[-1]), values, None, steps)
     return fn
 
 
@@ -85,14 +95,22 @@ def _totals(panel: DataFrame) -> DataFrame:
     return panel.select("fund_id", "year", F.col(TOTAL).cast("double").alias(TOTAL))
 
 
-def arima_forecast(panel: DataFrame, steps: int = DEFAULT_STEPS) -> DataFrame:
-    """ARIMA(1,1,1) without a constant, exact ML, level forecasts for steps 1..steps."""
-    return spread(_totals(panel), "fund_id").groupBy("fund_id").applyInPandas(_arima_fn(steps), FORECAST_SCHEMA)
+def arima_forecast(panel: DataFrame, steps: int = DEFAULT_STEPS,
+                   order: tuple[int, int, int] = (1, 1, 1)) -> DataFrame:
+    """ARIMA(p, d, q) by exact ML (a constant only when d = 0), level forecasts for 1..steps."""
+    return spread(_totals(panel), "fund_id").groupBy("fund_id").applyInPandas(
+        _arima_fn(steps, order), FORECAST_SCHEMA)
 
 
-def ets_forecast(panel: DataFrame, steps: int = DEFAULT_STEPS) -> DataFrame:
-    """Undamped additive-trend smoothing fitted by least squares, forecasts l_n + h*b_n."""
-    return spread(_totals(panel), "fund_id").groupBy("fund_id").applyInPandas(_ets_fn(steps), FORECAST_SCHEMA)
+def ets_forecast(panel: DataFrame, steps: int = DEFAULT_STEPS, trend: str | None = "add",
+                 seasonal: str | None = None, seasonal_periods: int | None = None) -> DataFrame:
+    """Undamped exponential smoothing fitted by least squares (default: additive trend).
+
+    Trend and season are each None, 'add' or 'mul'; the default forecast is
+    l_n + h*b_n.
+    """
+    return spread(_totals(panel), "fund_id").groupBy("fund_id").applyInPandas(
+        _ets_fn(steps, trend, seasonal, seasonal_periods), FORECAST_SCHEMA)
 
 
 # --- regression with ARIMA errors -------------------------------------------------

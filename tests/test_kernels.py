@@ -104,3 +104,40 @@ def test_forest_repeatable_and_reasonable():
     b = RandomForest(50, 42).fit(x, y).predict(x)
     assert np.array_equal(a, b)
     assert np.sqrt(np.mean((a - y) ** 2)) < np.std(y)
+
+
+def test_general_arima_agrees_with_specialised_and_random_walk():
+    from fundscope.functions.statespace import fit_arima, forecast_arima
+    rng = np.random.default_rng(11)
+    e = rng.normal(size=200)
+    w = np.zeros(200)
+    for t in range(1, 200):
+        w[t] = 0.4 * w[t - 1] + e[t] - 0.2 * e[t - 1]
+    y = 50 + np.cumsum(w)
+    g, s = fit_arima(y, (1, 1, 1)), fit_arima111(y)
+    assert g["llf"] == pytest.approx(s["llf"], abs=1e-4)
+    assert np.allclose(forecast_arima(g, 4)[0], forecast_arima111(s, 4)[0], rtol=1e-6)
+    walk = np.cumsum(rng.normal(size=60))
+    f = fit_arima(walk, (0, 1, 0))
+    mean, se = forecast_arima(f, 3)
+    assert np.allclose(mean, walk[-1])
+    assert np.allclose(se, np.sqrt(f["sigma2"] * np.arange(1, 4)))
+    ar = np.zeros(300)
+    for t in range(1, 300):
+        ar[t] = 0.6 * ar[t - 1] + rng.normal()
+    f = fit_arima(ar + 20, (1, 0, 0))
+    # Exact ML and least squares agree closely on a long AR(1) sample.
+    xc, yc = ar[:-1] - ar.mean(), ar[1:] - ar.mean()
+    assert f["phi"][0] == pytest.approx(float(xc @ yc / (xc @ xc)), abs=0.02)
+    assert f["mean"] == pytest.approx(20 + ar.mean(), abs=0.3)
+
+
+def test_seasonal_smoothing_recovers_exact_pattern():
+    from fundscope.functions.statespace import ets_fit, ets_forecast_values
+    t = np.arange(24)
+    y = 150 + 2 * t + 10 * np.sin(2 * np.pi * t / 4)
+    fit = ets_fit(y, "add", "add", 4)
+    future = 150 + 2 * np.arange(24, 28) + 10 * np.sin(2 * np.pi * np.arange(24, 28) / 4)
+    assert np.allclose(ets_forecast_values(fit, 4), future, atol=1e-3)
+    with pytest.raises(ValueError):
+        ets_fit(np.array([1.0, -2, 3, 4, 5, 6]), "mul")
