@@ -71,3 +71,16 @@ def pct_change(c: Column, prev: Column) -> Column:
 def interpolated_quantile(c: str | Column, p: float) -> Column:
     """Exact quantile by linear interpolation at position p*(n-1) of the sorted values."""
     return F.percentile(col_(c), F.lit(p))
+
+
+def resolve_column(columns, candidates, ignore_case: bool = False) -> str | None:
+    """The first candidate present among ``columns`` (exact, or any letter case), else None."""
+    cols = list(columns)
+    for cand in candidates:
+        if cand in cols:
+            return cand
+        if ignore_case:
+            for c in cols:
+                if c.lower() == cand.lower():
+                    return c
+    return None
