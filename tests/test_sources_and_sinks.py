@@ -113,3 +113,21 @@ def test_audit_reports_store_and_read_back(spark, small_dir, scratch):
     assert latest.count() == reports.count()
     assert latest.filter(F.col("run_id") != "run-2").count() == 0
     assert all(r.report_md.startswith("# Audit of fund") for r in latest.collect())
+
+
+def test_resolve_column_and_sheet_list(spark, small_dir):
+    from fundscope.functions.expr import resolve_column
+    assert resolve_column(["Ano", "x"], ["year", "Ano"]) == "Ano"
+    assert resolve_column(["YEAR", "x"], ["year"], ignore_case=True) == "YEAR"
+    assert resolve_column(["a"], ["b"]) is None
+    cells = spark.read.parquet(os.path.join(small_dir, "workbook_cells.parquet"))
+    only = workbook.load_expense_sheets(cells, sheets=[" medicines "])
+    assert {r.category for r in only.select("category").distinct().collect()} <= {"medicines"}
+    assert only.count() == workbook.load_expense_sheets(cells).filter(
+        F.col("category") == "medicines").count()
+
+
+def test_preview_is_ordered(spark, small_dir):
+    panel = jobs.fund_year_panel(spark, small_dir)
+    rows = csv_io.preview(panel, 5, ["year", "fund_id"]).collect()
+    assert len(rows) == 5 and [r.year for r in rows] == sorted(r.year for r in rows)
