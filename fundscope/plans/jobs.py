@@ -377,7 +377,9 @@ def kpss_test(spark: SparkSession, base: str) -> DataFrame:
 
 
 def stationarity_screen(spark: SparkSession, base: str) -> DataFrame:
-    return diagnostics.stationarity_screen(normality_log_transform(spark, base))
+    # The transformed values feed three branches; materialise them once so the
+    # normality fits behind them run once.
+    return diagnostics.stationarity_screen(cut_lineage(normality_log_transform(spark, base)))
 
 
 # --- forecasting -------------------------------------------------------------------
@@ -464,7 +466,7 @@ def econometric_study(spark: SparkSession, base: str) -> DataFrame:
     years = panel.groupBy("fund_id").agg(F.count(F.lit(1)).alias("n_years"))
     cg = growth.panel_compound_growth(panel).select("fund_id", "cagr")
     dr = quality.panel_drift(panel).select("fund_id", "drift")
-    transformed = diagnostics.log_transform(panel)
+    transformed = cut_lineage(diagnostics.log_transform(panel))
     sw = diagnostics.shapiro_normality(panel).groupBy("fund_id").agg(
         F.count_if(F.col("normal")).alias("n_normal"))
     st = diagnostics.stationarity_screen(transformed).groupBy("fund_id").agg(
