@@ -55,6 +55,7 @@ def test_missing_periods(spark):
 
 
 def test_duplicate_periods_counts_null_years_once(spark):
+    # Made-up coverage returns with typed year labels, for the test.
     rows = [(1, 1, " 2015 "), (2, 1, "2015.0"), (3, 1, "FY2015"), (4, 1, None), (5, 1, "2016")]
     df = spark.createDataFrame(rows, "return_id long, fund_id long, year_label string")
     from fundscope.sources.coverage import duplicate_periods

@@ -93,6 +93,7 @@ def test_forecast_requests_laws(spark, small_dir):
 
 
 def test_request_validation(spark):
+    # Made-up forecast requests, for the test.
     rows = [(1, 10, None, ["insured", "population", "beneficiaries"]),
             (1, 10, None, ["insured", "population", "beneficiaries"]),
             (2, 10, 25, ["insured", "population", "beneficiaries"]),

@@ -84,6 +84,7 @@ def test_clean_ledger_write_is_repeatable(spark, odd_dir, scratch):
 
 
 def test_coverage_upsert_never_goes_back(spark, scratch):
+    # Made-up submissions of one fund and year, for the test.
     cols = "return_id long, fund_id long, year_label string, submitted_at timestamp, " + ", ".join(
         f"{c} {t}" for c, t in COVARIATE_TYPES.items())
     nulls = [None] * len(COVARIATE_TYPES)
