@@ -103,5 +103,6 @@ def spread(df: DataFrame, *keys: str) -> DataFrame:
     (small) input size that adaptive coalescing would otherwise go by. The
     following groupBy on the same keys reuses this partitioning.
     """
-    n = int(df.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    value = df.sparkSession.conf.get("spark.sql.shuffle.partitions")
+    n = int(value) if str(value).isdigit() else df.sparkSession.sparkContext.defaultParallelism
     return df.repartition(n, *keys)
