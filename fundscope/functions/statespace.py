@@ -382,7 +382,6 @@ def forecast_arima(fit: dict, steps: int) -> tuple[np.ndarray, np.ndarray]:
     """
     _, d, _ = fit["order"]
     t, rr, _ = _harvey(fit["phi"], fit["theta"])
-    r = len(rr)
     a = fit["state"].copy()
     p = fit["state_cov"].copy()
     means = np.zeros(steps)
@@ -406,7 +405,6 @@ def forecast_arima(fit: dict, steps: int) -> tuple[np.ndarray, np.ndarray]:
         level = last + np.cumsum(level)
         lmap = np.tril(np.ones((steps, steps))) @ lmap
     level_cov = lmap @ cov @ lmap.T
-    del r
     return level, np.sqrt(np.clip(np.diag(level_cov), 0, None))
 
 
