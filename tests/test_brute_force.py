@@ -93,3 +93,26 @@ def test_standardized_coefficients(spark, small_dir, design):
         coef = np.linalg.pinv(x) @ g["d_total_expense"].to_numpy(float)
         mine = got[got.fund_id == fund].set_index("variable").loc[regression.D_DRIVERS, "coef"].to_numpy()
         assert np.allclose(mine, coef[1:], rtol=1e-6, atol=1e-6 * max(1.0, np.abs(coef).max()))
+
+
+def test_forecast_queries_match_direct_kernel_runs(spark, small_dir):
+    from fundscope.functions.statespace import (fit_arima111, forecast_arima111, holt_fit,
+                                               holt_forecast)
+    panel = tables.panel(spark, small_dir).select("fund_id", "year", "total_expense").toPandas()
+    arima = jobs.arima_forecast(spark, small_dir).toPandas()
+    ets = jobs.ets_forecast(spark, small_dir).toPandas()
+    for fund, g in panel.groupby("fund_id"):
+        g = g.dropna().sort_values("year")
+        y, last = g["total_expense"].to_numpy(float), int(g["year"].max())
+        a = arima[arima.fund_id == fund].sort_values("step")
+        e = ets[ets.fund_id == fund].sort_values("step")
+        assert list(a["year"]) == list(range(last + 1, last + 7)) == list(e["year"])
+        if len(y) >= 8:
+            assert np.allclose(a["forecast"].to_numpy(float), forecast_arima111(fit_arima111(y), 6)[0],
+                               rtol=1e-9)
+        else:
+            assert (a["status"] == "too_short").all()
+        if len(y) >= 4:
+            assert np.allclose(e["forecast"].to_numpy(float), holt_forecast(holt_fit(y), 6), rtol=1e-9)
+        else:
+            assert (e["status"] == "too_short").all()
