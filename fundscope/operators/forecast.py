@@ -389,3 +389,34 @@ def forecast_backtest(panel: DataFrame, test_years: int = 3) -> DataFrame:
     return bt.withColumn("rank", F.when(F.col("rmse").isNotNull(), F.row_number().over(w))).select(
         "fund_id", "model", "n_train", "n_test", "mae", "rmse", "r2", F.col("rank").cast("int"),
         "status")
+
+
+MONTHLY_SCHEMA = "fund_id long, step int, month_index int, forecast double, status string"
+
+
+def _monthly_fn(steps: int, order: tuple[int, int, int]):
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        s = pdf[["month_index", "total_amount"]].dropna().sort_values("month_index")
+        y = s["total_amount"].to_numpy(float)
+        last = int(s["month_index"].max()) if len(s) else 0
+        out = {"fund_id": _fund(pdf), "step": np.arange(1, steps + 1, dtype="int32"),
+               "month_index": (last + np.arange(1, steps + 1)).astype("int32")}
+        if len(y) < ARIMA_MIN:
+            return pd.DataFrame({**out, "forecast": [None] * steps, "status": "too_short"})
+        fit = fit_arima111(y) if tuple(order) == (1, 1, 1) else fit_arima(y, order)
+        mean = (forecast_arima111(fit, steps) if tuple(order) == (1, 1, 1)
+                else forecast_arima(fit, steps))[0]
+        return pd.DataFrame({**out, "forecast": mean, "status": None})
+    return fn
+
+
+def monthly_forecast(monthly: DataFrame, steps: int = 12,
+                     order: tuple[int, int, int] = (1, 1, 1)) -> DataFrame:
+    """ARIMA forecasts of each fund's monthly ledger totals for the next ``steps`` months.
+
+    Months without lines are absent from the totals and are skipped, as the
+    yearly forecasts skip missing years.
+    """
+    cols = monthly.select("fund_id", "month_index", F.col("total_amount").cast("double"))
+    return spread(cols, "fund_id").groupBy("fund_id").applyInPandas(
+        _monthly_fn(steps, order), MONTHLY_SCHEMA)

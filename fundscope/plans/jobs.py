@@ -537,3 +537,8 @@ def ledger_year_category_totals(spark: SparkSession, base: str) -> DataFrame:
     """Yearly category totals per fund from the clean ledger, the batch twin of the stream."""
     return T.clean_lines(spark, base).groupBy("fund_id", "year", "category").agg(
         F.sum("amount").alias("total_amount"), F.count(F.lit(1)).alias("n_lines"))
+
+
+def monthly_expense_forecast(spark: SparkSession, base: str) -> DataFrame:
+    """ARIMA(1,1,1) forecasts of each fund's monthly spending, twelve months ahead."""
+    return forecast.monthly_forecast(ledger_period_totals(spark, base))

@@ -116,3 +116,18 @@ def test_forecast_queries_match_direct_kernel_runs(spark, small_dir):
             assert np.allclose(e["forecast"].to_numpy(float), holt_forecast(holt_fit(y), 6), rtol=1e-9)
         else:
             assert (e["status"] == "too_short").all()
+
+
+def test_monthly_forecast_matches_direct_kernel_runs(spark, small_dir):
+    from fundscope.functions.statespace import fit_arima111, forecast_arima111
+    monthly = jobs.ledger_period_totals(spark, small_dir).toPandas()
+    got = jobs.monthly_expense_forecast(spark, small_dir).toPandas()
+    for fund, g in list(monthly.groupby("fund_id"))[:10]:
+        g = g.sort_values("month_index")
+        y = g["total_amount"].to_numpy(float)
+        mine = got[got.fund_id == fund].sort_values("step")
+        assert list(mine["month_index"]) == list(range(int(g["month_index"].max()) + 1,
+                                                       int(g["month_index"].max()) + 13))
+        if len(y) >= 8:
+            assert np.allclose(mine["forecast"].to_numpy(float),
+                               forecast_arima111(fit_arima111(y), 12)[0], rtol=1e-9)

@@ -132,3 +132,8 @@ def test_preview_is_ordered(spark, small_dir):
     panel = jobs.fund_year_panel(spark, small_dir)
     rows = csv_io.preview(panel, 5, ["year", "fund_id"]).collect()
     assert len(rows) == 5 and [r.year for r in rows] == sorted(r.year for r in rows)
+
+
+def test_present_columns_keeps_candidate_order():
+    from fundscope.functions.expr import present_columns
+    assert present_columns(["b", "a", "c"], ["c", "x", "a"]) == ["c", "a"]
