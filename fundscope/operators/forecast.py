@@ -203,7 +203,8 @@ def sarimax_fit(panel: DataFrame, drivers: Sequence[str] = FORECAST_DRIVERS) ->
     """
     cols = panel.select("fund_id", "year", F.col(TOTAL).cast("double").alias(TOTAL),
                         *[F.col(d).cast("double").alias(d) for d in drivers])
-    return spread(cols, "fund_id").groupBy("fund_id").applyInPandas(_sarimax_fit_fn(list(drivers)), SARIMAX_SCHEMA)
+    return spread(cols, "fund_id").groupBy("fund_id").applyInPandas(
+        _sarimax_fit_fn(list(drivers)), SARIMAX_SCHEMA)
 
 
 DIAG_SCHEMA = ("fund_id long, term string, coef double, std_err double, z double, p_value double, "
@@ -249,7 +250,8 @@ def sarimax_diagnostics(panel: DataFrame, drivers: Sequence[str] = FORECAST_DRIV
     """Coefficient z tests, Ljung-Box (lag 1), heteroskedasticity H, Jarque-Bera, AIC, BIC."""
     cols = panel.select("fund_id", "year", F.col(TOTAL).cast("double").alias(TOTAL),
                         *[F.col(d).cast("double").alias(d) for d in drivers])
-    return spread(cols, "fund_id").groupBy("fund_id").applyInPandas(_sarimax_diag_fn(list(drivers)), DIAG_SCHEMA)
+    return spread(cols, "fund_id").groupBy("fund_id").applyInPandas(
+        _sarimax_diag_fn(list(drivers)), DIAG_SCHEMA)
 
 
 # --- forecast requests --------------------------------------------------------------
@@ -315,7 +317,8 @@ def answer_requests(requests: DataFrame, rpanel: DataFrame) -> tuple[DataFrame,
     pairs = ok.select("fund_id", "driver_key").distinct()
     cols = [F.col(c).cast("double").alias(c) for c in [TOTAL, *REQUEST_DRIVERS]]
     data = pairs.join(rpanel.select("fund_id", "year", *cols), "fund_id")
-    fits = spread(data, "fund_id", "driver_key").groupBy("fund_id", "driver_key").applyInPandas(_request_fit_fn, FIT_FORECAST_SCHEMA)
+    fits = spread(data, "fund_id", "driver_key").groupBy("fund_id", "driver_key").applyInPandas(
+        _request_fit_fn, FIT_FORECAST_SCHEMA)
     joined = ok.join(fits, ["fund_id", "driver_key"], "left")
     failed = joined.filter(F.col("status").isNotNull() | F.col("step").isNull()).select(
         "request_id", F.coalesce("status", F.lit("too_few_complete_years")).alias("reason")).distinct()
@@ -384,7 +387,8 @@ def _backtest_fn(test_years: int):
 
 def forecast_backtest(panel: DataFrame, test_years: int = 3) -> DataFrame:
     """Hold out the last years, forecast them with ARIMA and smoothing, rank by RMSE."""
-    bt = spread(_totals(panel), "fund_id").groupBy("fund_id").applyInPandas(_backtest_fn(test_years), BACKTEST_SCHEMA)
+    bt = spread(_totals(panel), "fund_id").groupBy("fund_id").applyInPandas(
+        _backtest_fn(test_years), BACKTEST_SCHEMA)
     w = Window.partitionBy("fund_id").orderBy(F.asc_nulls_last("rmse"), "model")
     return bt.withColumn("rank", F.when(F.col("rmse").isNotNull(), F.row_number().over(w))).select(
         "fund_id", "model", "n_train", "n_test", "mae", "rmse", "r2", F.col("rank").cast("int"),

@@ -477,7 +477,8 @@ def econometric_study(spark: SparkSession, base: str) -> DataFrame:
     el = drivers.elasticity_ranking(panel).filter(F.col("rank") == 1).select(
         "fund_id", F.col("variable").alias("top_elasticity_variable"), "elasticity")
     se = drivers.sensitivity_ranking(panel).filter(F.col("rank") == 1).select(
-        "fund_id", F.col("variable").alias("top_sensitivity_variable"), F.col("corr").alias("sensitivity_corr"))
+        "fund_id", F.col("variable").alias("top_sensitivity_variable"),
+        F.col("corr").alias("sensitivity_corr"))
     fc = forecast.arima_forecast(panel, steps=1).select(
         "fund_id", F.col("year").alias("next_year"), F.col("forecast").alias("next_year_forecast"))
     out = years
