@@ -9,6 +9,7 @@ from __future__ import annotations
 import uuid
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from fundscope.llm.credentials import mask_secrets
 from fundscope.llm.decontamination import decontaminate
@@ -35,7 +36,7 @@ def decontamination(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 def secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
     """Mask credentials; every document stays."""
-    return mask_secrets(docs)
+    return mask_secrets(docs).withColumn("n_chars", F.length("text").cast("long"))
 
 
 def mix(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
