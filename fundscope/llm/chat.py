@@ -50,9 +50,13 @@ def _encoder(name: str):
     def encode(roles: pa.Array, texts: pa.Array) -> pa.Array:
         columns = []
         for column in (roles, texts):
-            parts = [escape(t or "") for t in column.to_pylist()]
-            done = _tokenizer(name).encode_batch(parts, add_special_tokens=False)
-            columns.append(pa.array([d.ids for d in done], _INTS))
+            ids: list[np.ndarray] = []
+            # The tokenizer's results take far more memory than the ids, so few exist at a time.
+            for at in range(0, len(column), 64):
+                parts = [escape(t or "") for t in column[at:at + 64].to_pylist()]
+                done = _tokenizer(name).encode_batch(parts, add_special_tokens=False)
+                ids += [np.array(d.ids, np.int32) for d in done]
+            columns.append(pa.array(ids, _INTS))
         return pa.StructArray.from_arrays(columns, ["role", "text"])
 
     return encode
