@@ -1,9 +1,7 @@
 """Expense ledger cleaning: repeats, corrections, category labels and quarantine.
 
 The ledger is the largest table, so the cleaner is a single aggregate on
-``line_id`` whose map-side partial aggregation collapses exact repeats and
-earlier postings before the shuffle; repeated rows of one line never pile up
-in one task.
+``line_id``, which reads only the columns that a job uses.
 """
 
 from __future__ import annotations
@@ -20,21 +18,28 @@ CLEAN_COLUMNS = ["line_id", "fund_id", "category", "service_date", "year", "mont
                  "posted_at", "amount", "claim_ref"]
 
 
-PAYLOAD = ["fund_id", "category", "service_date", "amount", "claim_ref"]
+# What a category label is, as a small code: labels in this order, 0 for any other.
+_LABELS = ["", *CATEGORIES]
 
 
 def current_postings(lines: DataFrame) -> DataFrame:
     """One row per line_id: its latest posting.
 
     Rows equal in (line_id, posted_at) are copies, so any of them stands for the
-    posting. A single aggregate on line_id keeps the greatest posted_at; its
-    map-side partial aggregation collapses copies and earlier postings before
-    the shuffle, so even a line repeated a very large number of times sends one
-    row per map task.
+    posting. A single aggregate on line_id takes each column at the greatest
+    posted_at. Copies and earlier postings collapse before the shuffle, so even
+    a line repeated a very large number of times sends one row per map task.
+
+    Each column is its own aggregate: columns that a job does not use are not
+    read. Without the text columns (``category``, ``claim_ref``) all values have
+    a fixed width, which a hash aggregate needs; hence ``category_code``.
     """
-    cur = lines.groupBy("line_id").agg(
-        F.max_by(F.struct("posted_at", *PAYLOAD), F.col("posted_at")).alias("cur"))
-    return cur.select("line_id", *[F.col(f"cur.{c}").alias(c) for c in ["posted_at", *PAYLOAD]])
+    name = clean_name("category")
+    code = F.coalesce(F.array_position(F.array(*map(F.lit, _LABELS)), name), F.lit(1)).cast("int")
+    latest = [F.max_by(c, "posted_at").alias(c) for c in
+              ("fund_id", "category_code", "service_date", "amount", "category", "claim_ref")]
+    return lines.withColumn("category_code", code).groupBy("line_id").agg(
+        F.max("posted_at").alias("posted_at"), *latest)
 
 
 def posting_counts(lines: DataFrame) -> DataFrame:
@@ -47,17 +52,21 @@ def posting_counts(lines: DataFrame) -> DataFrame:
                                               F.count(F.lit(1)).alias("n_postings"))
 
 
-def _with_checks(current: DataFrame) -> DataFrame:
-    checked = current.withColumn("cat", clean_name("category"))
-    cat = F.col("cat")
+def checked_postings(lines: DataFrame) -> DataFrame:
+    """The current postings with ``reason``: why a line cannot be used, or null.
+
+    ``category`` is one of the 12 categories or null, ``label`` the text as booked.
+    """
+    code = F.col("category_code")
     reason = (
         F.when(F.col("service_date").isNull(), F.lit("missing_service_date"))
         .when(~is_finite("amount"), F.lit("unusable_amount"))
-        .when(cat.isNull() | (cat == ""), F.lit("missing_category"))
-        .when(~cat.isin(CATEGORIES), F.lit("unknown_category"))
+        .when(code == 1, F.lit("missing_category"))
+        .when(code == 0, F.lit("unknown_category"))
     )
-    return (checked.withColumn("reason", reason).drop("category")
-            .withColumnRenamed("cat", "category"))
+    category = F.get(F.array(*map(F.lit, CATEGORIES)), code - 2)
+    return (current_postings(lines).withColumn("reason", reason)
+            .withColumn("label", clean_name("category")).withColumn("category", category))
 
 
 def _clean_projection(checked: DataFrame) -> DataFrame:
@@ -78,14 +87,18 @@ def clean_expense_lines(lines: DataFrame) -> DataFrame:
     an unusable amount (null, NaN, infinite) or with a category outside the 12
     are left out. Negative amounts (reversals) are kept.
     """
-    return _clean_projection(_with_checks(current_postings(lines)))
+    return _clean_projection(checked_postings(lines))
 
 
 def quarantined_lines(lines: DataFrame) -> DataFrame:
     """Current rows left out of the clean ledger, with the reason."""
-    checked = _with_checks(current_postings(lines))
+    return _quarantine(checked_postings(lines))
+
+
+def _quarantine(checked: DataFrame) -> DataFrame:
     return checked.filter(F.col("reason").isNotNull()).select(
-        "line_id", "fund_id", "category", "service_date", "posted_at", "amount", "reason")
+        "line_id", "fund_id", F.col("label").alias("category"), "service_date", "posted_at",
+        "amount", "reason")
 
 
 def write_clean_ledger(lines: DataFrame, out_dir: str) -> dict[str, int]:
@@ -99,13 +112,11 @@ def write_clean_ledger(lines: DataFrame, out_dir: str) -> dict[str, int]:
     """
     spark = lines.sparkSession
     staged = os.path.join(out_dir, "current_postings")
-    checked = _with_checks(current_postings(lines)).join(posting_counts(lines), "line_id")
+    checked = checked_postings(lines).join(posting_counts(lines), "line_id")
     checked.write.mode("overwrite").parquet(staged)
     checked = spark.read.parquet(staged)
     _clean_projection(checked).write.mode("overwrite").parquet(os.path.join(out_dir, "clean_lines"))
-    (checked.filter(F.col("reason").isNotNull())
-     .select("line_id", "fund_id", "category", "service_date", "posted_at", "amount", "reason")
-     .write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine")))
+    _quarantine(checked).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
     row = checked.agg(
         F.sum("n_rows").alias("rows"),
         F.sum(F.col("n_rows") - F.col("n_postings")).alias("repeated"),
