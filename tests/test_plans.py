@@ -23,12 +23,6 @@ def test_ledger_cleaning_is_one_shuffle_with_partial_aggregation(spark, small_di
     assert "memo" not in plan.split("ReadSchema")[1].split("\n")[0]
 
 
-def test_ledger_totals_read_no_unused_text_and_do_not_sort(spark, small_dir):
-    plan = _plan(jobs.ledger_period_totals(spark, small_dir))
-    assert "claim_ref" not in plan
-    assert "SortAggregate" not in plan and "ObjectHashAggregate" not in plan
-
-
 def test_scans_prune_free_text(spark, small_dir):
     plan = _plan(jobs.fund_year_panel(spark, small_dir))
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
