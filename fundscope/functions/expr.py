@@ -31,7 +31,7 @@ def clean_name(c: str | Column) -> Column:
 def parse_double(c: str | Column) -> Column:
     """Text to a finite double, or null when it is not a plain number."""
     t = strip_all(c)
-    return F.when(t.rlike(NUMBER_PATTERN), t.try_cast("double"))
+    return F.when(t.rlike(NUMBER_PATTERN), finite(t.try_cast("double")))
 
 
 def parse_integral(c: str | Column) -> Column:

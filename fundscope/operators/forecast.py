@@ -269,7 +269,8 @@ def validate_requests(requests: DataFrame) -> DataFrame:
     known = F.forall(distinct, lambda c: c.isin(REQUEST_DRIVERS))
     reason = (F.when(~horizon.between(1, MAX_STEPS), F.lit("horizon_out_of_range"))
               .when(F.col("drivers").isNull(), F.lit("no_drivers"))
-              .when(F.size(distinct) != 3, F.lit("not_three_drivers"))
+              .when((F.size(distinct) != 3) | F.exists("drivers", lambda c: c.isNull()),
+                    F.lit("not_three_drivers"))
               .when(~known, F.lit("unknown_driver")))
     return r.select("request_id", "fund_id", horizon.alias("horizon"),
                     F.concat_ws(",", distinct).alias("driver_key"), reason.alias("reason"))

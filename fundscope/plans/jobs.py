@@ -402,7 +402,7 @@ def sarimax_diagnostics(spark: SparkSession, base: str) -> DataFrame:
 
 def _answers(spark: SparkSession, base: str, panel: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     panel = panel if panel is not None else shared_panel(spark, base)
-    gdp = indicators.extract_gdp_indicator(decode_indicator_responses(spark, base))
+    gdp = indicators.indicator_table(decode_indicator_responses(spark, base))
     rpanel = forecast.request_panel(panel, gdp, T.funds(spark, base))
     return forecast.answer_requests(read_table(spark, base, "forecast_requests"), rpanel)
 

@@ -156,3 +156,32 @@ def test_indicator_envelopes(spark):
 def test_cagr_null_for_nonpositive_endpoint(spark):
     r = one(growth.compound_growth(series(spark, [0, 5, 10]), ["fund_id"], "year", "v"))
     assert r.cagr is None and not math.isnan(r.last_value)
+
+
+def test_kpss_names_a_constant_series():
+    from fundscope.functions.unitroot import kpss
+
+    assert kpss([0.1] * 13)["status"] == "constant"
+
+
+def test_numbers_beyond_double_are_not_numbers(spark):
+    from fundscope.functions.expr import parse_double
+
+    df = spark.createDataFrame([("1e999",), ("-1e999",), ("1e3",)], "t string")
+    assert [r[0] for r in df.select(parse_double("t")).collect()] == [None, None, 1000.0]
+
+
+def test_csv_keeps_edge_spaces(spark, scratch):
+    from fundscope.sources.csv_io import write_csv
+
+    write_csv(spark.createDataFrame([(" a ",)], "`  name ` string"), scratch + "/csv")
+    rows = [r.value for r in spark.read.text(scratch + "/csv").collect()]
+    assert set(rows) == {"  name ", " a "}
+
+
+def test_requests_need_three_named_drivers(spark):
+    from fundscope.operators.forecast import validate_requests
+
+    rows = [(1, 1, None, ["insured", None, "population"]), (2, 1, None, ["insured", "mean_salary", "population"])]
+    df = spark.createDataFrame(rows, "request_id long, fund_id long, horizon int, drivers array<string>")
+    assert {r.request_id: r.reason for r in validate_requests(df).collect()} == {1: "not_three_drivers", 2: None}
