@@ -1,12 +1,12 @@
 """Yearly category totals kept current while expense lines arrive as a stream.
 
-Each line's current posting lives in Spark's state store, keyed by line_id
-(``applyInPandasWithState``, a hash-partitioned and checkpointed state). When
-a row makes a new current posting, the operator emits the change it causes:
-minus the old posting's contribution (if it was a clean line) and plus the new
-one's. Repeats and postings older than the stored one emit nothing, so a
-correction moves or removes its line and a repeat adds nothing, whatever the
-batch boundaries. No watermark is used: a late line is never dropped.
+Spark's state store keeps the distinct postings of each line (one, and a few more
+where it was corrected), by native streaming operators: copies are dropped, then
+postings are gathered per line_id. A line with a new posting comes out with all its
+postings, each marked with the batch that brought it. So the batch knows what the line
+counted for before and what it counts for now, and passes on the difference. A copy or
+a posting older than the current one changes nothing, whatever the batch boundaries. No
+watermark is used: a late line is never dropped.
 
 Each micro-batch's changes are summed per (fund_id, year, category) and added
 to the totals table in ``foreachBatch``. The table is written as one version
@@ -18,20 +18,14 @@ store rolls back with the checkpoint in the same way.
 from __future__ import annotations
 
 import os
-from collections.abc import Iterator
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.streaming.state import GroupStateTimeout
 
 from fundscope.functions.expr import clean_name, is_finite
 from fundscope.schema import CATEGORIES
 from fundscope.session import list_dir, stream_source
 
-STATE_SCHEMA = "posted_us long, fund_id long, year int, category string, amount double, clean boolean"
-DELTA_SCHEMA = "fund_id long, year int, category string, d_amount double, d_lines long"
 TOTALS_SCHEMA = "fund_id long, year int, category string, total_amount double, n_lines long"
 
 
@@ -45,31 +39,27 @@ def _prepared(lines: DataFrame) -> DataFrame:
         F.col("amount").cast("double").alias("amount"), F.coalesce(clean, F.lit(False)).alias("clean"))
 
 
-def _changes(key, batches: Iterator[pd.DataFrame], state) -> Iterator[pd.DataFrame]:
-    parts = list(batches)
-    rows = parts[0] if len(parts) == 1 else pd.concat(parts, ignore_index=True)
-    best = rows.iloc[int(np.argmax(rows["posted_us"].to_numpy()))]
-    old = state.get if state.exists else None
-    if old is not None and int(best["posted_us"]) <= int(old[0]):
-        return
-    out = []
-    if old is not None and old[5]:
-        out.append((old[1], old[2], old[3], -old[4], -1))
-    new = (int(best["posted_us"]), int(best["fund_id"]),
-           None if pd.isna(best["year"]) else int(best["year"]),
-           None if pd.isna(best["category"]) else best["category"],
-           None if pd.isna(best["amount"]) else float(best["amount"]), bool(best["clean"]))
-    if new[5]:
-        out.append((new[1], new[2], new[3], new[4], 1))
-    state.update(new)
-    if out:
-        yield pd.DataFrame(out, columns=["fund_id", "year", "category", "d_amount", "d_lines"])
-
-
-def line_changes(stream: DataFrame) -> DataFrame:
-    """Signed contribution changes per line as the stream advances."""
-    return _prepared(stream).groupBy("line_id").applyInPandasWithState(
-        _changes, DELTA_SCHEMA, STATE_SCHEMA, "append", GroupStateTimeout.NoTimeout)
+def line_postings(stream: DataFrame) -> DataFrame:
+    """Per line with a new posting: all its distinct postings and the batch's time."""
+    # The time is one constant per batch, also when the batch is run again.
+    fields = ["posted_us", "fund_id", "year", "category", "amount", "clean"]
+    postings = _prepared(stream).dropDuplicates(["line_id", "posted_us"]).select(
+        "line_id", F.struct(*fields, F.current_timestamp().alias("batch")).alias("posting"))
+    return postings.groupBy("line_id").agg(F.collect_list("posting").alias("postings")).withColumn(
+        "batch", F.current_timestamp())
+
+
+def line_changes(lines: DataFrame) -> DataFrame:
+    """What each line adds to a total, and takes from one, since the batch before."""
+    known = F.filter("postings", lambda p: p["batch"] != F.col("batch"))
+    both = lines.select(F.array_max("postings").alias("new"), F.array_max(known).alias("old"))
+    moved = both.filter(~F.col("new.posted_us").eqNullSafe(F.col("old.posted_us")))
+    signed = moved.select(F.explode(F.array(
+        F.struct(F.col("new").alias("p"), F.lit(1).alias("sign")),
+        F.struct(F.col("old").alias("p"), F.lit(-1).alias("sign")))).alias("c")).select("c.*")
+    return signed.filter("p.clean").select(
+        "p.fund_id", "p.year", "p.category", (F.col("sign") * F.col("p.amount")).alias("d_amount"),
+        F.col("sign").alias("d_lines"))
 
 
 def _versions(spark: SparkSession, folder: str) -> list[int]:
@@ -98,9 +88,10 @@ def start_ledger_totals(spark: SparkSession, source: str, folder: str, checkpoin
     reader = spark.readStream.schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    changes = line_changes(reader.parquet(folder_in))
-    writer = changes.writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: apply_changes(spark, df, folder, batch_id))
+    lines = line_postings(reader.parquet(folder_in))
+    writer = lines.writeStream.outputMode("update").option(
+        "checkpointLocation", checkpoint).foreachBatch(
+        lambda df, batch_id: apply_changes(df.sparkSession, line_changes(df), folder, batch_id))
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
