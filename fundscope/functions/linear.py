@@ -6,7 +6,6 @@ bounded by its number of periods, so each solve is tiny.
 
 from __future__ import annotations
 
-import itertools
 import math
 
 import numpy as np
@@ -112,61 +111,81 @@ def ridge_fit(z: np.ndarray, y: np.ndarray, alpha: float = 1.0) -> tuple[float,
     return float(y.mean() - zm @ w), w
 
 
-def _lasso_cd(zc: np.ndarray, yc: np.ndarray, alpha: float, w: np.ndarray, max_sweeps: int,
-              tol: float) -> np.ndarray:
-    n, p = zc.shape
-    norms = (zc ** 2).sum(axis=0) / n
+def _steepest_zero(grad: np.ndarray, w: np.ndarray, alpha: float, tol: float) -> int | None:
+    """The unused feature whose gradient exceeds the penalty most, or None."""
+    gain = np.where(w == 0, np.abs(grad) - alpha, -math.inf)
+    j = int(np.argmax(gain))
+    return j if gain[j] > tol else None
+
+
+def _one_by_one(gram: np.ndarray, cross: np.ndarray, w: np.ndarray, alpha: float) -> np.ndarray:
+    """Every slope in turn moved to its best value given the others."""
     w = w.copy()
-    resid = yc - zc @ w
-    scale = max(1.0, float(np.abs(yc).max()))
-    for _ in range(max_sweeps):
-        biggest = 0.0
-        for j in range(p):
-            if norms[j] == 0:
-                continue
-            old = w[j]
-            rho = zc[:, j] @ resid / n + norms[j] * old
-            new = math.copysign(max(abs(rho) - alpha, 0.0), rho) / norms[j]
-            if new != old:
-                resid -= zc[:, j] * (new - old)
-                w[j] = new
-                biggest = max(biggest, abs(new - old) * math.sqrt(norms[j]))
-        if biggest <= tol * scale:
-            break
+    for j in np.flatnonzero(np.diag(gram)):
+        rho = cross[j] - gram[j] @ w + gram[j, j] * w[j]
+        w[j] = math.copysign(max(abs(rho) - alpha, 0.0), rho) / gram[j, j]
     return w
 
 
-def lasso_fit(z: np.ndarray, y: np.ndarray, alpha: float = 0.05, max_sweeps: int = 500,
-              tol: float = 1e-13) -> tuple[float, np.ndarray]:
+def lasso_fit(z: np.ndarray, y: np.ndarray, alpha: float = 0.05) -> tuple[float, np.ndarray]:
     """Lasso minimising (1/2n)|y - b - Zw|^2 + alpha*|w|_1 (intercept not penalised).
 
-    For a few features the minimum is found exactly: every sign pattern of the
-    slopes gives a candidate from its stationarity equations, and the best
-    sign-consistent candidate is then polished by cyclic coordinate descent.
+    Feature-sign search: with the signs of the used slopes fixed, the problem is
+    a least-squares one. A step goes to its solution, or to the best point on
+    the way where a slope reaches zero and leaves. Then the unused feature that
+    helps most enters. Each step lowers the objective, so no set of signs comes
+    twice and the search ends at the minimum, also for collinear features.
     """
     n, p = z.shape
     zm, ym = z.mean(axis=0), y.mean()
     zc, yc = z - zm, y - ym
+    gram, cross = zc.T @ zc / n, zc.T @ yc / n
+    tol = 1e-8 * alpha + 1e-14 * float(np.abs(cross).max(initial=0.0))
 
-    def obj(w):
+    def objective(w):
         r = yc - zc @ w
         return float(r @ r) / (2 * n) + alpha * float(np.abs(w).sum())
 
-    best = np.zeros(p)
-    if p <= 8:
-        g, c = zc.T @ zc, zc.T @ yc
-        for signs in itertools.product((-1, 0, 1), repeat=p):
-            s_arr = np.array(signs, float)
-            act = s_arr != 0
-            if not act.any():
-                continue
-            w = np.zeros(p)
-            w[act] = pinv(g[np.ix_(act, act)]) @ (c[act] - n * alpha * s_arr[act])
-            if np.all(np.sign(w[act]) == s_arr[act]) and obj(w) < obj(best):
-                best = w
-    w = _lasso_cd(zc, yc, alpha, best, max_sweeps, tol)
-    if obj(w) > obj(best):
-        w = best
+    w, best = np.zeros(p), objective(np.zeros(p))
+    while True:
+        signs = np.sign(w)
+        entering = None
+        used = np.flatnonzero(signs)
+        slope = cross - gram @ w
+        if np.abs(slope[used] - alpha * signs[used]).max(initial=0.0) <= tol:
+            entering = _steepest_zero(slope, w, alpha, tol)
+            if entering is None:
+                break
+            signs[entering] = np.sign(slope[entering])
+            used = np.flatnonzero(signs)
+        g = gram[np.ix_(used, used)]
+        # What the signed least-squares problem still asks for; the part that
+        # the features cannot express points along a flat valley of the fit.
+        ask = slope[used] - alpha * signs[used]
+        step = pinv(g) @ ask
+        flat = ask - g @ step
+        if np.abs(flat).max() > 1e-9 * np.abs(ask).max():
+            step = flat
+        bend = float(step @ g @ step)
+        reach = [float(ask @ step) / bend] if bend > 0 else []
+        with np.errstate(divide="ignore", invalid="ignore"):
+            crossings = np.where(step != 0, -w[used] / step, -1.0)
+        reach += [t for t in crossings if t > 0 and (not reach or t < reach[0])]
+        options = []
+        for t in reach:
+            new = np.zeros(p)
+            new[used] = w[used] + t * step
+            new[used[crossings == t]] = 0.0
+            options.append((objective(new), new))
+        value, new = min(options, key=lambda o: o[0], default=(best, w))
+        if value >= best:
+            # Rounding can spoil a joint step on nearly collinear features; slopes
+            # moved one at a time still go down, unless this is the minimum.
+            new = _one_by_one(gram, cross, w, alpha)
+            value = objective(new)
+            if value >= best:
+                break
+        w, best = new, value
     return float(ym - zm @ w), w
 
 

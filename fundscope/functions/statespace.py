@@ -20,17 +20,22 @@ import numpy as np
 Z = np.array([1.0, 0.0])
 
 
-def nelder_mead(f, x0: np.ndarray, step: float = 0.3, iters: int = 400, tol: float = 1e-10
+def nelder_mead(f, x0: np.ndarray, step: float = 0.3, tol: float = 1e-10
                 ) -> tuple[np.ndarray, float]:
-    """Minimise f from x0 with the Nelder-Mead simplex (deterministic)."""
+    """Minimise f from x0 with the Nelder-Mead simplex (deterministic).
+
+    It stops once the values at the corners agree or the corners coincide.
+    """
     n = len(x0)
     pts = [np.asarray(x0, float)] + [np.asarray(x0, float) + step * np.eye(n)[i] for i in range(n)]
     vals = [f(p) for p in pts]
-    for _ in range(iters):
+    while True:
         order = np.argsort(vals)
         pts = [pts[i] for i in order]
         vals = [vals[i] for i in order]
-        if abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol):
+        width = np.abs(np.array(pts[1:]) - pts[0]).max()
+        if (abs(vals[-1] - vals[0]) <= tol * (abs(vals[0]) + tol)
+                or width <= 1e-12 * (1 + np.abs(pts[0]).max())):
             break
         centroid = np.mean(pts[:-1], axis=0)
         xr = centroid + (centroid - pts[-1])
@@ -478,10 +483,10 @@ def ets_fit(y: np.ndarray, trend: str | None = "add", seasonal: str | None = Non
     for start in (0.2, 0.5, 0.8):
         u0 = x0.copy()
         u0[:3] = start
-        u, v = nelder_mead(sse, u0, step=0.1, iters=2000)
+        u, v = nelder_mead(sse, u0, step=0.1)
         if v < best_v:
             best, best_v = u, v
-    u, v = nelder_mead(sse, best, step=0.02, iters=2000)
+    u, v = nelder_mead(sse, best, step=0.02)
     if v < best_v:
         best, best_v = u, v
     a, b, g = best[:3]
