@@ -23,7 +23,7 @@ from fundscope.functions.normality import moments
 from fundscope.functions.statespace import (_profile, ets_fit, ets_forecast_values, fit_arima,
                                            fit_arima111, forecast_arima, forecast_arima111,
                                            holt_fit, holt_forecast)
-from fundscope.session import spread
+from fundscope.session import cut_lineage, spread
 from fundscope.schema import COVARIATES, FORECAST_DRIVERS, TOTAL
 
 Z95 = 1.959964
@@ -115,26 +115,13 @@ def ets_forecast(panel: DataFrame, steps: int = DEFAULT_STEPS, trend: str | None
 
 # --- regression with ARIMA errors -------------------------------------------------
 
-def _growth(values: np.ndarray) -> float:
-    """Mean of value/previous - 1 after forward-filling, dropping undefined changes."""
-    s = pd.Series(values).ffill().to_numpy(float)
-    ch = []
-    for prev, cur in zip(s[:-1], s[1:]):
-        if np.isnan(prev) or np.isnan(cur) or prev == 0:
-            continue
-        c = cur / prev - 1
-        if np.isfinite(c):
-            ch.append(c)
-    return float(np.mean(ch)) if ch else 0.0
-
-
 def _project(x: np.ndarray, steps: int) -> np.ndarray:
-    """Future drivers: last * (1 + mean growth)^i per driver column."""
-    out = np.empty((steps, x.shape[1]))
-    for j in range(x.shape[1]):
-        g = _growth(x[:, j])
-        out[:, j] = x[-1, j] * (1 + g) ** np.arange(1, steps + 1)
-    return out
+    """Future drivers: last * (1 + g)^i per column, g its mean defined yearly change or 0."""
+    with np.errstate(divide="ignore", invalid="ignore"):
+        changes = x[1:] / x[:-1] - 1
+    known = np.isfinite(changes)
+    g = np.where(known, changes, 0).sum(axis=0) / np.maximum(known.sum(axis=0), 1)
+    return x[-1] * (1 + g) ** np.arange(1, steps + 1)[:, None]
 
 
 def _complete(pdf: pd.DataFrame, drivers: Sequence[str]) -> pd.DataFrame:
@@ -296,10 +283,6 @@ def _request_fit_fn(pdf: pd.DataFrame) -> pd.DataFrame:
     y, x = d[TOTAL].to_numpy(float), d[drivers].to_numpy(float)
     fit = fit_arima111(y, x)
     mean, se = forecast_arima111(fit, MAX_STEPS, _project(x, MAX_STEPS))
-    # The conditional error of the level can dip when the AR weight is near -1
-    # (the current state's uncertainty enters with alternating sums); intervals
-    # use the largest standard error so far, so they never narrow further out.
-    se = np.maximum.accumulate(se)
     last = int(d["year"].iloc[-1])
     return pd.DataFrame({**base, "step": np.arange(1, MAX_STEPS + 1, dtype="int32"),
                          "year": (last + np.arange(1, MAX_STEPS + 1)).astype("int32"),
@@ -311,7 +294,8 @@ def answer_requests(requests: DataFrame, rpanel: DataFrame) -> tuple[DataFrame,
     """Forecasts of accepted requests and the rejected requests with a reason.
 
     One fit per (fund, driver set) serves every request naming it; each fit
-    forecasts the longest horizon and requests keep their own steps.
+    forecasts the longest horizon and requests keep their own steps. The fits are
+    stored in the checkpoint folder, so that both results share them.
     """
     checked = validate_requests(requests)
     ok = checked.filter(F.col("reason").isNull())
@@ -320,6 +304,7 @@ def answer_requests(requests: DataFrame, rpanel: DataFrame) -> tuple[DataFrame,
     data = pairs.join(rpanel.select("fund_id", "year", *cols), "fund_id")
     fits = spread(data, "fund_id", "driver_key").groupBy("fund_id", "driver_key").applyInPandas(
         _request_fit_fn, FIT_FORECAST_SCHEMA)
+    fits = cut_lineage(fits)
     joined = ok.join(fits, ["fund_id", "driver_key"], "left")
     failed = joined.filter(F.col("status").isNotNull() | F.col("step").isNull()).select(
         "request_id", F.coalesce("status", F.lit("too_few_complete_years")).alias("reason")).distinct()
@@ -342,6 +327,50 @@ def forecast_timeline(forecasts: DataFrame, panel: DataFrame) -> DataFrame:
     return hist.unionByName(fc)
 
 
+# --- scenarios ----------------------------------------------------------------------
+
+SCENARIOS = {"low": -1, "base": 0, "high": 1}
+SCENARIO_SCHEMA = ("fund_id long, scenario string, step int, year int, forecast double, lower double, "
+                   "upper double, change double, status string")
+
+
+def _scenario_fn(drivers: Sequence[str], steps: int, variation: float):
+    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
+        d = _complete(pdf, drivers)
+        if len(d) < ARIMA_MIN:
+            return _frame([{"fund_id": _fund(pdf), "status": "too_few_complete_years"}],
+                          SCENARIO_SCHEMA)
+        x = d[list(drivers)].to_numpy(float)
+        fit = fit_arima111(d[TOTAL].to_numpy(float), x)
+        future = _project(x, steps)
+        base, _ = forecast_arima111(fit, steps, future)
+        step = np.arange(1, steps + 1)
+        parts = []
+        for name, sign in SCENARIOS.items():
+            mean, se = forecast_arima111(fit, steps, future * (1 + sign * variation))
+            change = np.divide(mean, base, out=np.full(steps, np.nan), where=base != 0) - 1
+            parts.append(pd.DataFrame({
+                "fund_id": _fund(pdf), "scenario": name, "step": step,
+                "year": int(d["year"].iloc[-1]) + step, "forecast": mean, "lower": mean - Z95 * se,
+                "upper": mean + Z95 * se, "change": change, "status": None}))
+        return pd.concat(parts, ignore_index=True)
+    return fn
+
+
+def scenario_forecasts(panel: DataFrame, steps: int = DEFAULT_STEPS, variation: float = 0.05,
+                       drivers: Sequence[str] = FORECAST_DRIVERS) -> DataFrame:
+    """Each fund's forecast with its drivers as projected, and all lower or higher by ``variation``.
+
+    One fit per fund serves the three scenarios. ``change`` compares a forecast
+    with the base one of its step. A fund with fewer than 8 complete years has
+    a single row that gives the reason in ``status``.
+    """
+    cols = panel.select("fund_id", "year", F.col(TOTAL).cast("double").alias(TOTAL),
+                        *[F.col(d).cast("double").alias(d) for d in drivers])
+    return spread(cols, "fund_id").groupBy("fund_id").applyInPandas(
+        _scenario_fn(list(drivers), steps, variation), SCENARIO_SCHEMA)
+
+
 # --- backtest ------------------------------------------------------------------------
 
 BACKTEST_SCHEMA = ("fund_id long, model string, n_train long, n_test long, mae double, "

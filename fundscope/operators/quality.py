@@ -36,13 +36,22 @@ def iqr_outliers(df: DataFrame, keys: Sequence[str], value: str, min_n: int = 8,
     return _fenced(g, s, keys, min_n, k)
 
 
-def _fenced(g: DataFrame, s: DataFrame, keys: list[str], min_n: int, k: float) -> DataFrame:
+def _fenced(g: DataFrame, s: DataFrame, keys: list[str], min_n: int, k: float,
+            part: str | None = None, parts: int = 1) -> DataFrame:
+    """Fences from the quartiles in ``g``, and how many values of ``s`` lie outside.
+
+    Column ``part`` of ``s``, 0 to parts - 1, splits each group's values over tasks.
+    """
     ok = F.col("n") >= min_n
     q1, q3 = F.col("q")[0], F.col("q")[1]
     fences = g.select(*keys, "n", F.when(ok, q1).alias("q1"), F.when(ok, q3).alias("q3"))
     fences = fences.withColumn("low", F.col("q1") - k * (F.col("q3") - F.col("q1"))).withColumn(
         "high", F.col("q3") + k * (F.col("q3") - F.col("q1")))
-    counted = s.join(fences, keys).groupBy(*keys).agg(
+    limits, on = fences.select(*keys, "low", "high"), list(keys)
+    if part:
+        limits = limits.withColumn(part, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
+        on.append(part)
+    counted = s.join(limits, on).groupBy(*keys).agg(
         F.count_if((F.col("v") < F.col("low")) | (F.col("v") > F.col("high"))).alias("outlier_count"))
     return fences.join(counted, keys, "left").select(
         *keys, "n", "q1", "q3", "low", "high",
@@ -102,6 +111,33 @@ def missing_periods(df: DataFrame, keys: Sequence[str] = ("fund_id",), period: s
         "n_missing", F.size(f"missing_{period}s"))
 
 
+def drift_history(df: DataFrame, keys: Sequence[str], period: str, value: str, last_n: int = 3,
+                  min_extra: int = 5, mean_limit: float = 0.20, var_limit: float = 0.50
+                  ) -> DataFrame:
+    """``drift_check`` as it would have read after every period, later periods unseen.
+
+    One row per input row; values must not be null. drift_years counts the
+    consecutive rows with drift up to and including this one.
+    """
+    w = Window.partitionBy(*keys).orderBy(period)
+    recent, earlier = w.rowsBetween(1 - last_n, 0), w.rowsBetween(Window.unboundedPreceding, -last_n)
+    rn = F.row_number().over(w)
+
+    def change(measure):
+        before = measure(value).over(earlier)
+        return F.when(rn >= last_n + min_extra,
+                      (measure(value).over(recent) - before) / (before + 1e-9))
+
+    s = df.select(*keys, period, rn.alias("rn"), change(F.avg).alias("mean_change"),
+                  change(F.var_samp).alias("var_change"))
+    drift = (F.abs("mean_change") > mean_limit) | (F.abs("var_change") > var_limit)
+    s = s.withColumn("drift", F.coalesce(drift, F.lit(False)))
+    calm = F.last(F.when(~F.col("drift"), F.col("rn")), ignorenulls=True).over(
+        w.rowsBetween(Window.unboundedPreceding, 0))
+    return s.select(*keys, period, "drift", "mean_change", "var_change",
+                    (F.col("rn") - F.coalesce(calm, F.lit(0))).alias("drift_years"))
+
+
 # --- panel jobs --------------------------------------------------------------
 
 def panel_iqr_outliers(panel: DataFrame) -> DataFrame:
@@ -230,20 +266,20 @@ def approx_line_amount_profile(clean: DataFrame, accuracy: int = 10000) -> DataF
 
 
 def approx_iqr_outliers(clean: DataFrame, accuracy: int = 10000, min_n: int = 8,
-                        k: float = 1.5) -> DataFrame:
+                        k: float = 1.5, parts: int = 64) -> DataFrame:
     """IQR fences from approximate quartiles per fund and category, exact counts.
 
     The fences come from one mergeable aggregate; the lines are then matched to
-    their group's fences to count the outliers exactly. The fence table has one
-    row per group: adaptive execution broadcasts it when its measured size is
-    small and otherwise uses a sort-merge join whose skewed partitions (a fund
-    with a large share of lines) are split.
+    their group's fences to count the outliers exactly. For that, each group's lines
+    are split by line_id into ``parts``, and its fences repeated for each, so
+    a fund with a large share of the lines is counted by many tasks.
     """
     keys = ["fund_id", "category"]
-    lines = clean.select(*keys, F.col("amount").alias("v"))
+    lines = clean.select(*keys, F.col("amount").alias("v"),
+                         F.pmod(F.xxhash64("line_id"), F.lit(parts)).cast("int").alias("part"))
     g = lines.groupBy(*keys).agg(F.count(F.lit(1)).alias("n"),
                                  F.percentile_approx("v", [0.25, 0.75], accuracy).alias("q"))
-    return _fenced(g, lines, keys, min_n, k)
+    return _fenced(g, lines, keys, min_n, k, "part", parts)
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

@@ -87,9 +87,7 @@ def test_forecast_requests_laws(spark, small_dir):
     if fc.empty:
         pytest.skip("no request is answerable on the smallest tables")
     assert (fc["lower"] <= fc["forecast"]).all() and (fc["forecast"] <= fc["upper"]).all()
-    for _, g in fc.sort_values("step").groupby("request_id"):
-        width = (g["upper"] - g["lower"]).to_numpy()
-        assert np.all(np.diff(width) >= -1e-6 * width[1:])
+    assert np.allclose((fc["lower"] + fc["upper"]) / 2, fc["forecast"], rtol=1e-9)
 
 
 def test_request_validation(spark):
