@@ -84,9 +84,3 @@ def resolve_column(columns, candidates, ignore_case: bool = False) -> str | None
                 if c.lower() == cand.lower():
                     return c
     return None
-
-
-def present_columns(columns, candidates) -> list[str]:
-    """Every candidate present among ``columns``, in candidate order."""
-    cols = set(columns)
-    return [c for c in candidates if c in cols]

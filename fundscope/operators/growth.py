@@ -99,6 +99,35 @@ def growth_trend_view(panel: DataFrame) -> DataFrame:
     return trend_view(panel.select("fund_id", "year", TOTAL), ["fund_id"], "year", TOTAL)
 
 
+def growth_effects(panel: DataFrame) -> DataFrame:
+    """Each fund's yearly change in spending as a sum of logarithmic effects.
+
+    total = price (``inflation``, in percent) + insured persons + cost per insured
+    person in real terms. Only years whose previous calendar year is present have
+    a row. An effect is null where a logarithm has no value. main_driver names
+    the largest effect, by name among equals.
+    """
+    w = Window.partitionBy("fund_id").orderBy("year")
+
+    def log_change(c: str):
+        now, before = F.col(c), F.col(f"previous_{c}")
+        return F.when((now > 0) & (before > 0), F.ln(now / before))
+
+    s = panel.select("fund_id", "year", TOTAL, "insured", "inflation", *[
+        F.lag(c).over(w).alias(f"previous_{c}") for c in ("year", TOTAL, "insured")])
+    level = 1 + F.col("inflation") / 100
+    s = s.filter(F.col("previous_year") == F.col("year") - 1).select(
+        "fund_id", "year", log_change(TOTAL).alias("total_effect"),
+        F.when(level > 0, F.ln(level)).alias("price_effect"),
+        log_change("insured").alias("insured_effect"))
+    s = s.withColumn("cost_effect", F.col("total_effect") - F.col("price_effect") - F.col("insured_effect"))
+    cost, insured, price = (F.abs(f"{c}_effect") for c in ("cost", "insured", "price"))
+    return s.withColumn("main_driver", F.when(
+        F.col("cost_effect").isNotNull(),
+        F.when((cost >= insured) & (cost >= price), "cost").when(insured >= price, "insured")
+        .otherwise("price")))
+
+
 def latest_values(panel: DataFrame) -> DataFrame:
     """First and latest total per fund and its latest complete year."""
     complete = F.lit(True)
@@ -300,3 +329,24 @@ LEFT JOIN mg m ON m.fund_id = y.fund_id
 LEFT JOIN (SELECT * FROM share_ranked WHERE rank = 1) t ON t.fund_id = y.fund_id""",
     _SHARES_LONG + ", cg AS (" + COMPOUND_GROWTH_SQL[COMPOUND_GROWTH_SQL.index("\nSELECT fund_id, count(*) AS n,"):]
     + "), mg AS (" + MEAN_PERIOD_GROWTH_SQL[MEAN_PERIOD_GROWTH_SQL.index("\nSELECT fund_id, count(chg)"):] + ")")
+
+
+def growth_effects_sql() -> str:
+    """Reference SQL of the growth effects."""
+    from fundscope.sources.indicators import INDICATORS_CTE
+
+    return panel_sql("""
+SELECT fund_id, year, total_effect, price_effect, insured_effect, cost_effect,
+       CASE WHEN cost_effect IS NULL THEN NULL
+            WHEN abs(cost_effect) >= greatest(abs(insured_effect), abs(price_effect)) THEN 'cost'
+            WHEN abs(insured_effect) >= abs(price_effect) THEN 'insured' ELSE 'price' END AS main_driver
+FROM (
+  SELECT *, total_effect - price_effect - insured_effect AS cost_effect FROM (
+    SELECT p.fund_id, p.year,
+           CASE WHEN p.total_expense > 0 AND b.total_expense > 0
+                THEN ln(p.total_expense / b.total_expense) END AS total_effect,
+           CASE WHEN 1 + i.inflation / 100 > 0 THEN ln(1 + i.inflation / 100) END AS price_effect,
+           CASE WHEN p.insured > 0 AND b.insured > 0 THEN ln(p.insured / b.insured) END AS insured_effect
+    FROM panel p JOIN panel b ON b.fund_id = p.fund_id AND b.year = p.year - 1
+    LEFT JOIN funds f ON f.fund_id = p.fund_id
+    LEFT JOIN indicators i ON i.country_code = f.country_code AND i.year = p.year))""", INDICATORS_CTE)

@@ -51,6 +51,8 @@ def _fenced(g: DataFrame, s: DataFrame, keys: list[str], min_n: int, k: float,
     if part:
         limits = limits.withColumn(part, F.explode(F.sequence(F.lit(0), F.lit(parts - 1))))
         on.append(part)
+        # Else the join would deal the values out by the group alone, as the fences are.
+        limits = limits.repartition(*on)
     counted = s.join(limits, on).groupBy(*keys).agg(
         F.count_if((F.col("v") < F.col("low")) | (F.col("v") > F.col("high"))).alias("outlier_count"))
     return fences.join(counted, keys, "left").select(

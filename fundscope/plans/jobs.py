@@ -9,13 +9,16 @@ from __future__ import annotations
 
 import os
 import uuid
+from collections.abc import Collection, Sequence
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.operators import (diagnostics, drivers, forecast, growth, models, profile, quality,
-                                 regression)
+from fundscope.operators import (books, diagnostics, drivers, forecast, growth, models, profile,
+                                 quality, regression)
 from fundscope.plans import tables as T
+from fundscope.functions.expr import parse_integral
+from fundscope.schema import INDICATOR_COLUMNS, MODEL_FEATURES
 from fundscope.session import checkpoint_dir, cut_lineage, read_table, table_path
 from fundscope.sources import coverage, csv_io, indicators, ledger, workbook
 from fundscope.streaming import coverage as stream_coverage
@@ -32,6 +35,11 @@ def shared_panel(spark: SparkSession, base: str) -> DataFrame:
     return cut_lineage(T.panel(spark, base))
 
 
+def new_folder(spark: SparkSession, name: str) -> str:
+    """A folder of its own for one run's tables, in the shared checkpoint folder."""
+    return os.path.join(checkpoint_dir(spark), f"{name}_{uuid.uuid4().hex}")
+
+
 # --- ledger and coverage -------------------------------------------------------
 
 def clean_expense_lines(spark: SparkSession, base: str) -> DataFrame:
@@ -139,7 +147,8 @@ def audit_series(spark: SparkSession, base: str) -> DataFrame:
 
 
 def audit_report(spark: SparkSession, base: str) -> DataFrame:
-    return quality.audit_report(audit_series(spark, base))
+    """Store a report per fund and return the latest stored ones."""
+    return write_audit_reports(spark, base, new_folder(spark, "audit_reports"), "audit")
 
 
 def fund_growth_drift_summary(spark: SparkSession, base: str) -> DataFrame:
@@ -214,12 +223,41 @@ def load_panel_csv(spark: SparkSession, base: str) -> DataFrame:
 
     The CSV is written under the session's shared checkpoint folder.
     """
-    folder = os.path.join(checkpoint_dir(spark), f"annual_csv_{uuid.uuid4().hex}")
+    folder = new_folder(spark, "annual_csv")
     ds = build_annual_dataset(spark, base)
     csv_io.write_csv(csv_io.padded_headers(ds, {"year": "Year"}), folder)
     return csv_io.load_panel_csv(spark, folder)
 
 
+def _counting_books(spark: SparkSession, base: str) -> tuple[DataFrame, DataFrame]:
+    owners = books.book_owners(_cells(spark, base), T.funds(spark, base))
+    return books.counting_books(owners), owners.filter(F.col("reason").isNotNull())
+
+
+def write_merged_dataset(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """Publish each fund's counting book with indicators as CSV; return the dataset.
+
+    Books that belong to no single fund go to ``rejected`` with a reason.
+    """
+    counting, rejected = _counting_books(spark, base)
+    dataset = cut_lineage(books.published_dataset(
+        consolidate_wide_panel(spark, base), counting,
+        indicators.indicator_table(decode_indicator_responses(spark, base))))
+    csv_io.write_csv(dataset, os.path.join(out_dir, "dataset"), ["fund_id", "year"])
+    rejected.select("book_path", "reason").write.mode("overwrite").parquet(
+        os.path.join(out_dir, "rejected"))
+    return dataset
+
+
+def merged_annual_dataset(spark: SparkSession, base: str) -> DataFrame:
+    return write_merged_dataset(spark, base, new_folder(spark, "merged_dataset"))
+
+
+def reconcile_books_with_ledger(spark: SparkSession, base: str) -> DataFrame:
+    return books.reconcile(load_expense_sheets(spark, base), _counting_books(spark, base)[0],
+                           T.clean_lines(spark, base))
+
+
 # --- indicators ----------------------------------------------------------------
 
 def _responses(spark: SparkSession, base: str) -> DataFrame:
@@ -239,6 +277,15 @@ def enrich_panel_with_indicators(spark: SparkSession, base: str) -> DataFrame:
     return indicators.enrich_panel(T.panel(spark, base), T.funds(spark, base), table)
 
 
+def _panel_with_indicators(spark: SparkSession, base: str) -> DataFrame:
+    table = indicators.indicator_table(decode_indicator_responses(spark, base))
+    return indicators.with_indicators(T.panel(spark, base), T.funds(spark, base), table)
+
+
+def explain_expense_growth(spark: SparkSession, base: str) -> DataFrame:
+    return growth.growth_effects(_panel_with_indicators(spark, base))
+
+
 # --- regression ------------------------------------------------------------------
 
 def mixed_order_design(spark: SparkSession, base: str) -> DataFrame:
@@ -323,41 +370,91 @@ def pooled_ridge_regression(spark: SparkSession, base: str) -> DataFrame:
     return models.fit_pooled_ridge(T.panel(spark, base)).select("term", "coef", "n")
 
 
-def model_comparison_audit(spark: SparkSession, base: str) -> DataFrame:
-    panel = shared_panel(spark, base)
-    dup = coverage.duplicate_periods(T.coverage_returns(spark, base))
-    audit = quality.audit_series(panel, dup)
-    best = models.best_models(models.leaderboard(models.holdout_predictions(panel)))
-    cv = models.cross_validate(panel).filter(F.col("rank") == 1).select(
-        "fund_id", F.col("model").alias("cv_best_model"))
-    return audit.join(best, "fund_id", "left").join(cv, "fund_id", "left")
+def annual_revalidation(spark: SparkSession, base: str) -> DataFrame:
+    return models.revalidate_yearly(shared_panel(spark, base))
 
 
-def write_model_comparison(spark: SparkSession, base: str, out_dir: str, run_id: str) -> DataFrame:
-    """Dashboard job: predictions, leaderboard, cross-validation, audit and reports.
+def _store_comparison(panel: DataFrame, duplicates: DataFrame, out_dir: str, run_id: str,
+                      features: Sequence[str] = MODEL_FEATURES,
+                      years: Collection[int] | None = None) -> DataFrame:
+    """Compare, cross-validate and audit; store every table and the reports; return the audit.
 
-    The panel is checkpointed once in the shared folder, since every output
-    starts from it; the predictions table is written and reused for the
-    leaderboard and the recommendation.
+    Each table is read back before the next step uses it, so no model is fitted twice.
+    Only ``years``, where given, can be missing ones.
     """
-    panel = shared_panel(spark, base)
-    pred_path = os.path.join(out_dir, "predictions")
-    models.holdout_predictions(panel).write.mode("overwrite").parquet(pred_path)
-    board = models.leaderboard(spark.read.parquet(pred_path))
-    board.write.mode("overwrite").parquet(os.path.join(out_dir, "leaderboard"))
-    board = spark.read.parquet(os.path.join(out_dir, "leaderboard"))
-    models.cross_validate(panel).write.mode("overwrite").parquet(os.path.join(out_dir, "cv"))
-    cv = spark.read.parquet(os.path.join(out_dir, "cv")).filter(F.col("rank") == 1).select(
+    spark = panel.sparkSession
+
+    def stored(df: DataFrame, name: str) -> DataFrame:
+        path = os.path.join(out_dir, name)
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+    predictions = stored(models.holdout_predictions(panel, features), "predictions")
+    board = stored(models.leaderboard(predictions), "leaderboard")
+    cv = stored(models.cross_validate(panel, features), "cv").filter(F.col("rank") == 1).select(
         "fund_id", F.col("model").alias("cv_best_model"))
+    series = quality.audit_series(panel, duplicates)
+    if years is not None:
+        series = series.withColumn("missing_years", F.filter("missing_years", lambda y: y.isin(list(years))))
+    audit = stored(series.join(
+        models.best_models(board), "fund_id", "left").join(cv, "fund_id", "left"), "audit")
+    quality.write_reports(quality.audit_report(audit), os.path.join(out_dir, "reports"), run_id)
+    return audit
+
+
+def write_model_comparison(spark: SparkSession, base: str, out_dir: str, run_id: str) -> DataFrame:
+    """Compare models per fund and store predictions, leaderboard, cross-validation, audit and
+    reports under ``out_dir``; return each fund's latest report."""
     dup = coverage.duplicate_periods(T.coverage_returns(spark, base))
-    audit = (quality.audit_series(panel, dup).join(models.best_models(board), "fund_id", "left")
-             .join(cv, "fund_id", "left"))
-    audit.write.mode("overwrite").parquet(os.path.join(out_dir, "audit"))
-    quality.write_reports(quality.audit_report(spark.read.parquet(os.path.join(out_dir, "audit"))),
-                          os.path.join(out_dir, "reports"), run_id)
+    _store_comparison(shared_panel(spark, base), dup, out_dir, run_id)
     return quality.latest_reports(spark, os.path.join(out_dir, "reports"))
 
 
+def model_comparison_audit(spark: SparkSession, base: str) -> DataFrame:
+    """The audit with the recommended model of each fund; reports are stored beside it."""
+    folder = new_folder(spark, "model_comparison")
+    write_model_comparison(spark, base, folder, "comparison")
+    return spark.read.parquet(os.path.join(folder, "audit"))
+
+
+DASHBOARD_FEATURES = ["population", "insured", "gdp_growth", "inflation"]
+
+
+def write_period_dashboard(spark: SparkSession, base: str, out_dir: str, run_id: str,
+                           years: Collection[int] | None = None) -> DataFrame:
+    """Growth, forecast, model comparison and audit on the chosen years (default: all).
+
+    Other years are dropped first. The comparison's tables and one report per fund
+    are stored under ``out_dir``; the latest reports are read back.
+    """
+    panel, returns = _panel_with_indicators(spark, base), T.coverage_returns(spark, base)
+    if years is not None:
+        panel = panel.filter(F.col("year").isin(list(years)))
+        returns = returns.filter(parse_integral("year_label").isin(list(years)))
+    panel = cut_lineage(panel)
+    plain = panel.drop("country_code", *INDICATOR_COLUMNS.values())
+    audit = _store_comparison(panel, coverage.duplicate_periods(returns), out_dir, run_id,
+                              DASHBOARD_FEATURES, years)
+    reports = quality.latest_reports(spark, os.path.join(out_dir, "reports"))
+    ahead = forecast.scenario_forecasts(plain, steps=1).filter(F.col("scenario") == "base").select(
+        "fund_id", F.col("year").alias("next_year"), F.col("forecast").alias("next_total"))
+    out = panel.groupBy("fund_id").agg(F.count(F.lit(1)).alias("n_years"))
+    for part in (growth.panel_compound_growth(plain).select("fund_id", "cagr"),
+                 growth.panel_mean_growth(plain).select("fund_id", "mean_growth"),
+                 audit.select("fund_id", "outlier_count", "drift", "mean_change", "var_change",
+                              "best_model", "best_rmse"),
+                 ahead, reports.select("fund_id", "report_md")):
+        out = out.join(part, "fund_id", "left")
+    return out.select("fund_id", "n_years", "cagr", "mean_growth", "outlier_count", "drift", "mean_change",
+                      "var_change", "next_year", "next_total", "best_model", "best_rmse", "report_md")
+
+
+def period_dashboard(spark: SparkSession, base: str) -> DataFrame:
+    """The dashboard of the years 2014 to 2024."""
+    return write_period_dashboard(spark, base, new_folder(spark, "period_dashboard"), "dashboard",
+                                  range(2014, 2025))
+
+
 # --- diagnostics -----------------------------------------------------------------
 
 def shapiro_normality(spark: SparkSession, base: str) -> DataFrame:
@@ -408,7 +505,7 @@ def _answers(spark: SparkSession, base: str, panel: DataFrame | None = None) ->
 
 
 def forecast_expense_sarimax(spark: SparkSession, base: str) -> DataFrame:
-    return _answers(spark, base)[0]
+    return write_forecasts(spark, base, new_folder(spark, "forecasts"))
 
 
 def forecast_timeline(spark: SparkSession, base: str) -> DataFrame:
@@ -416,6 +513,23 @@ def forecast_timeline(spark: SparkSession, base: str) -> DataFrame:
     return forecast.forecast_timeline(_answers(spark, base, panel)[0], panel)
 
 
+def write_scenarios(spark: SparkSession, base: str, out_dir: str, variation: float = 0.05) -> DataFrame:
+    """Forecast every fund under low, base and high drivers; store and return the forecasts.
+
+    Funds without enough complete years go to ``rejected`` with a reason.
+    """
+    fits = cut_lineage(forecast.scenario_forecasts(T.panel(spark, base), variation=variation))
+    path = os.path.join(out_dir, "forecasts")
+    fits.filter(F.col("status").isNull()).drop("status").write.mode("overwrite").parquet(path)
+    fits.filter(F.col("status").isNotNull()).select("fund_id", F.col("status").alias("reason")).write.mode(
+        "overwrite").parquet(os.path.join(out_dir, "rejected"))
+    return spark.read.parquet(path)
+
+
+def scenario_forecast(spark: SparkSession, base: str) -> DataFrame:
+    return write_scenarios(spark, base, new_folder(spark, "scenarios"))
+
+
 def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
     return forecast.forecast_backtest(T.panel(spark, base))
 
@@ -423,7 +537,7 @@ def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
 # --- streaming -----------------------------------------------------------------
 
 def _stream_dirs(spark: SparkSession, name: str) -> tuple[str, str]:
-    root = os.path.join(checkpoint_dir(spark), f"{name}_{uuid.uuid4().hex}")
+    root = new_folder(spark, name)
     return os.path.join(root, "table"), os.path.join(root, "checkpoint")
 
 
@@ -457,17 +571,18 @@ def econometric_study(spark: SparkSession, base: str) -> DataFrame:
     """
     panel = shared_panel(spark, base)
     funds = T.funds(spark, base).select("fund_id", "fund_code")
-    books = workbook.consolidate_wide_panel(
+    reported = workbook.consolidate_wide_panel(
         workbook.load_coverage_sheets(_cells(spark, base)),
         workbook.load_expense_sheets(_cells(spark, base))).select(
         F.regexp_extract("book_path", r"(F[A-Z]{2}-[0-9]+)", 1).alias("fund_code"))
-    book_rows = books.groupBy("fund_code").agg(F.count(F.lit(1)).alias("workbook_rows")).join(
+    book_rows = reported.groupBy("fund_code").agg(F.count(F.lit(1)).alias("workbook_rows")).join(
         funds, "fund_code").select("fund_id", "workbook_rows")
     years = panel.groupBy("fund_id").agg(F.count(F.lit(1)).alias("n_years"))
     cg = growth.panel_compound_growth(panel).select("fund_id", "cagr")
     dr = quality.panel_drift(panel).select("fund_id", "drift")
-    transformed = cut_lineage(diagnostics.log_transform(panel))
-    sw = diagnostics.shapiro_normality(panel).groupBy("fund_id").agg(
+    normality = cut_lineage(diagnostics.shapiro_normality(panel))
+    transformed = cut_lineage(diagnostics.log_transform(panel, normality=normality))
+    sw = normality.groupBy("fund_id").agg(
         F.count_if(F.col("normal")).alias("n_normal"))
     st = diagnostics.stationarity_screen(transformed).groupBy("fund_id").agg(
         F.count_if(F.col("adf_stationary")).alias("n_adf_stationary"),
@@ -530,7 +645,7 @@ def write_pooled_ridge(spark: SparkSession, base: str, model_path: str) -> DataF
 
 def write_audit_reports(spark: SparkSession, base: str, folder: str, run_id: str) -> DataFrame:
     """Store one Markdown audit report per fund for this run; return the latest per fund."""
-    quality.write_reports(audit_report(spark, base), folder, run_id)
+    quality.write_reports(quality.audit_report(audit_series(spark, base)), folder, run_id)
     return quality.latest_reports(spark, folder)
 
 

@@ -78,18 +78,22 @@ def indicator_table(decoded: DataFrame, codes: dict[str, str] = INDICATOR_COLUMN
           for c, name in codes.items()])
 
 
-def enrich_panel(panel: DataFrame, funds: DataFrame, indicators: DataFrame) -> DataFrame:
-    """Each panel row with its fund's country and that country-year's indicators.
+def with_indicators(panel: DataFrame, funds: DataFrame, indicators: DataFrame) -> DataFrame:
+    """Each panel row, all columns kept, with its fund's country and that country-year's indicators.
 
     The indicator table has at most one row per country and year, a size set by
     the number of countries and years rather than by the data volume, so it is
     broadcast to the panel rows. Panel rows are never dropped or repeated.
     """
-    rows = panel.select("fund_id", "year", "total_expense").join(
-        funds.select("fund_id", "country_code"), "fund_id", "left")
-    cols = list(INDICATOR_COLUMNS.values())
+    rows = panel.join(funds.select("fund_id", "country_code"), "fund_id", "left")
     return rows.join(F.broadcast(indicators), ["country_code", "year"], "left").select(
-        "fund_id", "year", "country_code", "total_expense", *cols)
+        *panel.columns, "country_code", *INDICATOR_COLUMNS.values())
+
+
+def enrich_panel(panel: DataFrame, funds: DataFrame, indicators: DataFrame) -> DataFrame:
+    """The yearly totals with country and indicators."""
+    return with_indicators(panel.select("fund_id", "year", "total_expense"), funds, indicators).select(
+        "fund_id", "year", "country_code", "total_expense", *INDICATOR_COLUMNS.values())
 
 
 # --- reference SQL (DuckDB) ---------------------------------------------------

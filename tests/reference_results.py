@@ -1,6 +1,6 @@
 """Checking a Spark result against reference SQL run by DuckDB on the same tables.
 
-Used by the test suite: the tables of a folder are registered as DuckDB views
+The tables of a folder are registered as DuckDB views
 under their names, the SQL runs there, and both results are compared row by
 row after sorting on the key, with a relative tolerance for doubles.
 """

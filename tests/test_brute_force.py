@@ -122,7 +122,7 @@ def test_monthly_forecast_matches_direct_kernel_runs(spark, small_dir):
     from fundscope.functions.statespace import fit_arima111, forecast_arima111
     monthly = jobs.ledger_period_totals(spark, small_dir).toPandas()
     got = jobs.monthly_expense_forecast(spark, small_dir).toPandas()
-    for fund, g in list(monthly.groupby("fund_id"))[:10]:
+    for fund, g in monthly.groupby("fund_id"):
         g = g.sort_values("month_index")
         y = g["total_amount"].to_numpy(float)
         mine = got[got.fund_id == fund].sort_values("step")

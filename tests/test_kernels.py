@@ -96,6 +96,20 @@ def test_ridge_and_lasso_against_ols():
     assert lasso_objective(z, y, bl, wl, 0.05) <= lasso_objective(z, y, b, w, 0.05) + 1e-12
 
 
+def test_lasso_reaches_the_minimum_with_many_collinear_features():
+    rng = np.random.default_rng(5)
+    for n in (6, 10, 40):
+        x = rng.normal(size=(n, 12))
+        x[:, 3] = x[:, 0] + x[:, 1]
+        x[:, 7] = 4.0
+        y = x @ rng.normal(size=12) * 50 + rng.normal(size=n)
+        z, _, _ = standardize(x)
+        b, w = lasso_fit(z, y, 0.5)
+        slope = z.T @ (y - b - z @ w) / n
+        assert np.all(np.abs(slope) <= 0.5 + 1e-6)
+        assert np.allclose(slope[w != 0], 0.5 * np.sign(w[w != 0]), atol=1e-6)
+
+
 def test_forest_repeatable_and_reasonable():
     rng = np.random.default_rng(5)
     x = rng.normal(size=(14, 4))

@@ -6,6 +6,7 @@ import contextlib
 import io
 import re
 
+from fundscope.operators import quality
 from fundscope.plans import jobs
 
 
@@ -44,3 +45,25 @@ def test_per_fund_fits_are_spread_by_key(spark, small_dir):
     plan = _plan(jobs.arima_forecast(spark, small_dir))
     assert "FlatMapGroupsInPandas" in plan
     assert "hashpartitioning(fund_id" in plan and "REPARTITION_BY_NUM" in plan
+
+
+def test_every_model_is_fitted_once(spark, small_dir):
+    plan = _plan(jobs.compare_models_holdout(spark, small_dir))
+    assert len(re.findall(r"^\(\d+\) FlatMapGroupsInPandas", plan, re.M)) == 1
+    # The fits behind the requests are stored before the timeline reads them twice.
+    assert "FlatMapGroupsInPandas" not in _plan(jobs.forecast_timeline(spark, small_dir))
+
+
+def test_lines_of_a_large_fund_are_counted_by_many_tasks(spark):
+    lines = spark.range(20000).selectExpr(
+        "id as line_id", "if(id < 19000, 1, id) as fund_id", "if(id % 2 = 0, 'other', 'dental') as category",
+        "cast(id % 100 + if(id % 1000 = 0, 900, 0) as double) as amount")
+    key = "spark.sql.autoBroadcastJoinThreshold"
+    before = spark.conf.get(key)
+    spark.conf.set(key, "-1")
+    try:
+        found = quality.approx_iqr_outliers(lines)
+        assert re.search(r"hashpartitioning\(fund_id#\d+L?, category#\d+, part#\d+", _plan(found))
+        assert found.filter("fund_id = 1 and category = 'other'").first().outlier_count == 19
+    finally:
+        spark.conf.set(key, before)

@@ -10,10 +10,11 @@ import pytest
 from pyspark.sql import functions as F
 
 from fundscope.plans import jobs
-from fundscope.plans.compare import mismatches
 from fundscope.schema import COVARIATE_TYPES
 from fundscope.sources import coverage, csv_io, ledger, workbook
 
+from reference_results import mismatches
+
 
 def _xlsx(sheets: dict[str, list[list[str]]]) -> bytes:
     """A minimal spreadsheet file with inline-string cells, made up for the test."""
@@ -132,8 +133,3 @@ def test_preview_is_ordered(spark, small_dir):
     panel = jobs.fund_year_panel(spark, small_dir)
     rows = csv_io.preview(panel, 5, ["year", "fund_id"]).collect()
     assert len(rows) == 5 and [r.year for r in rows] == sorted(r.year for r in rows)
-
-
-def test_present_columns_keeps_candidate_order():
-    from fundscope.functions.expr import present_columns
-    assert present_columns(["b", "a", "c"], ["c", "x", "a"]) == ["c", "a"]

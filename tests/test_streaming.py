@@ -4,12 +4,13 @@ from __future__ import annotations
 
 import os
 
-from fundscope.plans.compare import mismatches
 from fundscope.schema import COVARIATES
 from fundscope.sources import coverage, ledger
 from fundscope.streaming import coverage as stream_coverage
 from fundscope.streaming import ledger as stream_ledger
 
+from reference_results import mismatches
+
 
 def _split_into_files(df, folder, parts):
     """Write the rows in ``parts`` arrival files, in the stored row order."""
