@@ -71,40 +71,31 @@ def _system(phi: float, theta: float) -> tuple[np.ndarray, np.ndarray, np.ndarra
 def kalman(w: np.ndarray, phi: float, theta: float) -> dict:
     """Filter an ARMA(1,1) series (columns of w filtered together, unit variance).
 
-    The state is (w_t, theta*e_t) with transition [[phi, 1], [0, 0]]; the
-    covariance recursion is written out in scalars because it is shared by all
-    columns. Returns the standardised innovations of every column, the
-    innovation variances, and the filtered state and covariance after the last
-    point.
+    The state is (w_t, theta*e_t) with transition [[phi, 1], [0, 0]]. Its first part
+    is observed exactly, so after each point only the variance of the second part
+    is left, shared by all columns. A single column is filtered in plain numbers,
+    which is several times faster than arrays of one. Returns the standardised
+    innovations of every column, the innovation variances, and the filtered
+    state and covariance after the last point.
     """
     w = w[:, None] if w.ndim == 1 else w
     n, k = w.shape
-    # Stationary initial covariance of the state.
-    q00, q01, q11 = 1.0, theta, theta * theta
-    p11 = q11
-    p01 = q01
-    p00 = (q00 + 2 * phi * p01 + p11) / (1 - phi * phi)
-    a0 = np.zeros(k)
-    a1 = np.zeros(k)
-    v_std = np.empty((n, k))
-    f_all = np.empty(n)
-    for i in range(n):
-        f = p00
-        f_all[i] = f
-        v = w[i] - a0
-        sf = math.sqrt(f)
-        v_std[i] = v / sf
-        g0, g1 = 1.0, p01 / f
-        a0 = a0 + g0 * v
-        a1 = a1 + g1 * v
-        u00, u01, u11 = 0.0, 0.0, p11 - p01 * p01 / f
-        fa0, fa1, fp = a0.copy(), a1.copy(), (u00, u01, u11)
-        a0, a1 = phi * a0 + a1, np.zeros(k)
-        p00 = phi * phi * u00 + 2 * phi * u01 + u11 + q00
-        p01 = q01
-        p11 = q11
-    return {"v_std": v_std, "f": f_all, "a_filt": np.vstack([fa0, fa1]),
-            "p_filt": np.array([[fp[0], fp[1]], [fp[1], fp[2]]])}
+    rest = theta * theta
+    # The stationary variance of the series comes first.
+    f = (1.0 + 2 * phi * theta + rest) / (1 - phi * phi)
+    expected = 0.0 if k == 1 else np.zeros(k)
+    v_std, f_all = [], []
+    for row in (w[:, 0].tolist() if k == 1 else w):
+        v = row - expected
+        v_std.append(v / math.sqrt(f))
+        f_all.append(f)
+        shock = theta / f * v
+        left = rest - rest / f
+        expected = phi * row + shock
+        f = left + 1.0
+    return {"v_std": np.array(v_std).reshape(n, k), "f": np.array(f_all),
+            "a_filt": np.vstack([w[-1], np.atleast_1d(shock)]),
+            "p_filt": np.array([[0.0, 0.0], [0.0, left]])}
 
 
 def _phi_theta(u: np.ndarray) -> tuple[float, float]:
