@@ -84,6 +84,18 @@ def list_dir(spark: SparkSession, path: str) -> list[str]:
     return sorted(st.getPath().getName() for st in fs.listStatus(hpath))
 
 
+def drop_older(spark: SparkSession, written: list[str], keep: int = 2) -> None:
+    """Delete all but the newest ``keep`` of the table versions that the caller wrote itself.
+
+    ``written`` lists their folders, oldest first; deleted ones leave it. The version
+    before the newest stays for readers that have just opened it, and for a restart.
+    """
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    while len(written) > keep:
+        old = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(written.pop(0))
+        old.getFileSystem(conf).delete(old, True)
+
+
 def stream_source(spark: SparkSession, path: str) -> tuple[str, dict[str, str]]:
     """Folder and reader options to stream the files of ``path``.
 

@@ -15,7 +15,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.session import list_dir, stream_source
+from fundscope.session import drop_older, list_dir, stream_source
 from fundscope.sources.coverage import UPSERT_COLUMNS, merge_returns, quarantined_returns
 
 
@@ -23,7 +23,8 @@ def _versions(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(d[1:]) for d in list_dir(spark, folder) if d.startswith("v") and d[1:].isdigit())
 
 
-def merge_batch(spark: SparkSession, batch: DataFrame, folder: str, batch_id: int) -> None:
+def merge_batch(spark: SparkSession, batch: DataFrame, folder: str, batch_id: int) -> str:
+    """Merge one batch into the stored table; return the folder of version ``batch_id``."""
     earlier = [v for v in _versions(spark, folder) if v < batch_id]
     prev = os.path.join(folder, f"v{earlier[-1]:010d}") if earlier else None
     current = spark.read.parquet(os.path.join(prev, "table")) if prev else None
@@ -33,6 +34,7 @@ def merge_batch(spark: SparkSession, batch: DataFrame, folder: str, batch_id: in
     out = os.path.join(folder, f"v{batch_id:010d}")
     merge_returns(current, batch).write.mode("overwrite").parquet(os.path.join(out, "table"))
     bad.dropDuplicates(["return_id"]).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    return out
 
 
 def start_coverage_upsert(spark: SparkSession, source: str, folder: str, checkpoint: str,
@@ -42,8 +44,14 @@ def start_coverage_upsert(spark: SparkSession, source: str, folder: str, checkpo
     reader = spark.readStream.schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    writer = reader.parquet(folder_in).writeStream.option("checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: merge_batch(spark, df, folder, batch_id))
+    written = []
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        written.append(merge_batch(spark, batch, folder, batch_id))
+        drop_older(spark, written)
+
+    writer = reader.parquet(folder_in).writeStream.option(
+        "checkpointLocation", checkpoint).foreachBatch(update)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 

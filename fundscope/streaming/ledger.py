@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 
 from fundscope.functions.expr import clean_name, is_finite
 from fundscope.schema import CATEGORIES
-from fundscope.session import list_dir, stream_source
+from fundscope.session import drop_older, list_dir, stream_source
 
 TOTALS_SCHEMA = "fund_id long, year int, category string, total_amount double, n_lines long"
 
@@ -66,8 +66,8 @@ def _versions(spark: SparkSession, folder: str) -> list[int]:
     return sorted(int(d[1:]) for d in list_dir(spark, folder) if d.startswith("v") and d[1:].isdigit())
 
 
-def apply_changes(spark: SparkSession, changes: DataFrame, folder: str, batch_id: int) -> None:
-    """Add one batch of changes to the totals table, writing version ``batch_id``."""
+def apply_changes(spark: SparkSession, changes: DataFrame, folder: str, batch_id: int) -> str:
+    """Add one batch of changes to the totals table; return the folder of version ``batch_id``."""
     earlier = [v for v in _versions(spark, folder) if v < batch_id]
     delta = changes.groupBy("fund_id", "year", "category").agg(
         F.sum("d_amount").alias("total_amount"), F.sum("d_lines").alias("n_lines"))
@@ -76,8 +76,9 @@ def apply_changes(spark: SparkSession, changes: DataFrame, folder: str, batch_id
         delta = prev.unionByName(delta).groupBy("fund_id", "year", "category").agg(
             F.sum("total_amount").alias("total_amount"), F.sum("n_lines").alias("n_lines"))
     # A group whose lines have all left it disappears.
-    delta.filter(F.col("n_lines") > 0).write.mode("overwrite").parquet(
-        os.path.join(folder, f"v{batch_id:010d}"))
+    version = os.path.join(folder, f"v{batch_id:010d}")
+    delta.filter(F.col("n_lines") > 0).write.mode("overwrite").parquet(version)
+    return version
 
 
 def start_ledger_totals(spark: SparkSession, source: str, folder: str, checkpoint: str,
@@ -88,10 +89,14 @@ def start_ledger_totals(spark: SparkSession, source: str, folder: str, checkpoin
     reader = spark.readStream.schema(schema).options(**options)
     if max_files_per_trigger:
         reader = reader.option("maxFilesPerTrigger", max_files_per_trigger)
-    lines = line_postings(reader.parquet(folder_in))
+    lines, written = line_postings(reader.parquet(folder_in)), []
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        written.append(apply_changes(batch.sparkSession, line_changes(batch), folder, batch_id))
+        drop_older(spark, written)
+
     writer = lines.writeStream.outputMode("update").option(
-        "checkpointLocation", checkpoint).foreachBatch(
-        lambda df, batch_id: apply_changes(df.sparkSession, line_changes(df), folder, batch_id))
+        "checkpointLocation", checkpoint).foreachBatch(update)
     writer = writer.trigger(availableNow=True) if available_now else writer
     return writer.start()
 
