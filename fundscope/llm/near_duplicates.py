@@ -4,6 +4,8 @@ A document is a set of shingles of five words, weighted by TF-IDF. Improved cons
 weighted sampling draws shingles such that two documents draw the same one with the
 probability of their weighted Jaccard similarity. Documents that agree on a whole band of
 draws are candidates; their true similarity decides, and linked documents form classes.
+A first pass compares few pairs of each bucket of candidates. Where a bucket then still
+holds several classes, all pairs between them are tried, by a longer series of draws first.
 """
 
 from __future__ import annotations
@@ -26,6 +28,9 @@ BANDS, ROWS = 14, 4
 CELL_BITS = 18
 # A bucket of candidates is cut into so many parts, so that none is too large for a task.
 BUCKET_PARTS = 1024
+# Mixed buckets are cut into parts of so many members, which are compared two by two.
+PART_MEMBERS = 512
+LONG_DRAWS = 1024
 _CHUNK = 1024
 
 
@@ -141,6 +146,19 @@ def _signatures(idf, draws):
     return sign
 
 
+def _long_draws(idf, draws):
+    """Column function: one byte of each draw, or null for a text without words."""
+
+    @F.arrow_udf("binary")
+    def sketch(texts: pa.Array) -> pa.Array:
+        out: list[bytes | None] = [None] * len(texts)
+        for k, shingle, weight in weighted_shingles(texts, idf.value):
+            out[k] = weighted_draws(shingle, weight, draws).astype(np.uint8).tobytes()
+        return pa.array(out, pa.binary())
+
+    return sketch
+
+
 def _similarity(idf):
     """Column function: the weighted Jaccard similarity of two texts."""
 
@@ -179,6 +197,52 @@ def candidate_pairs(signed: DataFrame) -> DataFrame:
     return pairs.where("b < a").distinct()
 
 
+def mixed_buckets(signed: DataFrame, classes: DataFrame) -> DataFrame:
+    """(id, class_id, band, hash, parts) of the members of all buckets that hold several classes.
+
+    ``signed`` has id and bands; an id missing in ``classes`` is a class of its own.
+    """
+    row = signed.join(classes, "id", "left").select(
+        "id", F.coalesce("class_id", "id").alias("class_id"), F.posexplode("bands").alias("band", "hash"))
+    mixed = row.groupBy("band", "hash").agg(
+        F.count("*").alias("n"), F.min("class_id").alias("low"), F.max("class_id").alias("high"))
+    return row.join(mixed.where("low < high").select(
+        "band", "hash", F.ceil(F.col("n") / PART_MEMBERS).alias("parts")), ["band", "hash"])
+
+
+def pairs_between_classes(members: DataFrame, similarity: float) -> DataFrame:
+    """Distinct pairs (a, b), b < a, of different classes that may reach ``similarity``.
+
+    ``members`` are those of mixed buckets, with their long draws. All pairs of a bucket are
+    looked at; one is left out if its shared draws are six standard deviations below those of
+    texts of ``similarity``. Each two parts of a bucket meet in a group of their own, so groups
+    stay small and spread over tasks.
+    """
+    least = LONG_DRAWS * similarity - 6 * (LONG_DRAWS * similarity * (1 - similarity)) ** 0.5
+    id_type = members.schema["id"].dataType.simpleString()
+
+    def compare(group: pa.Table) -> pa.Table:
+        draws = np.frombuffer(b"".join(group["draws"].to_pylist()), np.uint8).reshape(len(group), -1)
+        owner = group["class_id"].combine_chunks().dictionary_encode().indices.to_numpy()
+        part = group["part"].to_numpy()
+        single = group["first"][0] == group["second"][0]
+        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        for i in range(len(group) - 1):
+            j = i + 1 + np.flatnonzero((owner[i + 1:] != owner[i]) & (single | (part[i + 1:] != part[i])))
+            j = j[np.count_nonzero(draws[j] == draws[i], axis=1) >= least]
+            left.append(np.full(len(j), i))
+            right.append(j)
+        return pa.table({"a": group["id"].take(pa.array(np.concatenate(left))),
+                         "b": group["id"].take(pa.array(np.concatenate(right)))})
+
+    placed = members.withColumn("part", F.pmod(F.xxhash64("id"), "parts")).withColumn(
+        "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
+        "id", "class_id", "draws", "part", "band", "hash", F.least("part", "other").alias("first"),
+        F.greatest("part", "other").alias("second"))
+    found = placed.groupBy("band", "hash", "first", "second").applyInArrow(compare, f"a {id_type}, b {id_type}")
+    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+
+
 def connected_classes(links: DataFrame) -> DataFrame:
     """(id, class_id) for all ids in an (a, b) table of links; a class is named by its lowest id.
 
@@ -221,12 +285,22 @@ def near_duplicate_classes(docs: DataFrame, *, doc_id: str = "doc_id", text: str
                                      sign("text").alias("bands")))
     copies = signed.where("digest is not null").groupBy("digest").agg(
         F.min("id").alias("first_id"), F.any_value("bands").alias("bands"))
-    pairs = candidate_pairs(copies.select(F.col("first_id").alias("id"), "bands"))
+    distinct = copies.select(F.col("first_id").alias("id"), "bands")
     left = docs.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
     right = docs.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
-    compared = pairs.join(left, "a").join(right, "b").select(
-        "a", "b", _similarity(idf)("text_a", "text_b").alias("similarity"))
-    classes = connected_classes(compared.where(F.col("similarity") >= similarity))
+
+    def links(pairs: DataFrame) -> DataFrame:
+        compared = pairs.join(left, "a").join(right, "b").select(
+            "a", "b", _similarity(idf)("text_a", "text_b").alias("similarity"))
+        return compared.where(F.col("similarity") >= similarity).select("a", "b")
+
+    classes = connected_classes(links(candidate_pairs(distinct)))
+    members = cut_lineage(mixed_buckets(distinct, classes))
+    if not members.isEmpty():
+        sketch = _long_draws(idf, random_draws(6, LONG_DRAWS))
+        drawn = docs.join(members.select("id").distinct(), "id").select("id", sketch("text").alias("draws"))
+        more = links(pairs_between_classes(members.join(drawn, "id"), similarity))
+        classes = connected_classes(more.union(classes.select("id", "class_id")))
     named = signed.join(copies.select("digest", "first_id"), "digest", "left").select(
         F.col("id").alias("doc_id"), F.coalesce("first_id", "id").alias("id"))
     return named.join(classes, "id", "left").select(

@@ -3,10 +3,12 @@
 from __future__ import annotations
 
 import hashlib
+import itertools
 import os
 import random
 import re
 
+import pyarrow as pa
 from pyspark.sql import functions as F
 
 import corpus_pipeline
@@ -51,6 +53,26 @@ def test_large_group_of_near_copies_stays_whole(spark):
     assert {got[i] for i in range(400)} == {0} and all(got[i] == i for i in range(1000, 1100))
 
 
+def test_no_link_is_lost_among_texts_that_share_a_passage(spark, monkeypatch):
+    monkeypatch.setattr(near_duplicates, "PART_MEMBERS", 50)
+    shared = prose(300, 20)
+    values = [f"{shared} {prose(30, 1000 + i // 2)} {prose(28, 3000 + i)}" for i in range(400)]
+    random.Random(4).shuffle(values)
+    docs = spark.createDataFrame(list(enumerate(values)), "doc_id long, text string")
+    idf = near_duplicates.inverse_document_frequencies(docs)
+    sets = [dict(zip(s.tolist(), w.tolist(), strict=True))
+            for _, s, w in near_duplicates.weighted_shingles(pa.array(values), idf)]
+    size, expected = [sum(s.values()) for s in sets], list(range(len(values)))
+    for a, b in itertools.combinations(range(len(values)), 2):
+        both = sum(min(sets[a][x], sets[b][x]) for x in sets[a].keys() & sets[b].keys())
+        if both / (size[a] + size[b] - both) >= near_duplicates.SIMILARITY and expected[a] != expected[b]:
+            low, high = sorted((expected[a], expected[b]))
+            expected = [low if c == high else c for c in expected]
+    assert 100 < len(set(expected)) < 300
+    got = {r.doc_id: r.class_id for r in near_duplicates.near_duplicate_classes(docs).collect()}
+    assert got == dict(enumerate(expected))
+
+
 def test_classes_of_long_chains(spark):
     order = random.Random(3).sample(range(200), 200)
     links = [*zip(order, order[1:], strict=False), (500, 501), (501, 500)]
