@@ -13,14 +13,21 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundscope.llm.joins import (
+    BITMAP_BITS,
+    MAX_FILTER_BYTES,
+    bit_of,
+    bitmap_of,
+    bitmaps_from,
+    is_set,
+    join_groups,
+)
 from fundscope.session import cut_lineage, read_table
 
-# ``bitmap_construct_agg`` builds bitmaps of so many bits. A text has two cells in one of them.
-BITMAP_BITS = 1 << 15
+# A text has two cells, at these parts of its hash.
+CELL_SHIFTS = (0, 16)
 # With 8 cells a text, one in twenty of the texts that occur once is shuffled all the same.
 CELLS_PER_TEXT = 8
-# A filter that would be larger is built and broadcast in slices, one after the other.
-MAX_FILTER_BYTES = 512 << 20
 # A text with more than this share of the rows is hot; there are fewer than 1 / share of them.
 HOT_SHARE = 0.001
 
@@ -33,45 +40,27 @@ def text_digest(text: Column) -> Column:
         F.translate(text, string.ascii_uppercase, string.ascii_lowercase)), 256))
 
 
-def _bitmap(digest: Column, bitmaps: int) -> Column:
-    return F.pmod(F.xxhash64(digest), F.lit(bitmaps))
-
-
-def _cells(digest: Column) -> list[Column]:
-    bits = F.hash(digest)
-    return [F.shiftrightunsigned(bits, k).bitwiseAND(F.lit(BITMAP_BITS - 1)).cast("long") for k in (0, 16)]
-
-
 def repeated_cells(digests: DataFrame, bitmaps: int) -> DataFrame:
     """(bitmap, bits) of the cells that more than one row of a (digest) table hits."""
-    hits = digests.select(_bitmap(F.col("digest"), bitmaps).alias("bitmap"),
-                          F.explode(F.array(*_cells(F.col("digest")))).alias("cell"))
+    hits = digests.select(bitmap_of(F.col("digest"), bitmaps).alias("bitmap"), F.explode(
+        F.array(*[bit_of(F.col("digest"), shift) for shift in CELL_SHIFTS])).alias("bit"))
     # Counted within tasks first, so a text with very many copies sends a few rows.
-    repeated = hits.groupBy("bitmap", "cell").count().where("count > 1")
-    return repeated.repartition("bitmap").groupBy("bitmap").agg(
-        F.bitmap_construct_agg("cell").alias("bits"))
-
-
-def _is_set(bits: Column, cell: Column) -> Column:
-    byte = F.conv(F.hex(F.substring(bits, F.shiftright(cell, 3).cast("int") + 1, F.lit(1))), 16, 10)
-    return F.getbit(byte.cast("long"), cell.bitwiseAND(F.lit(7)).cast("int")) == 1
+    return bitmaps_from(hits.groupBy("bitmap", "bit").count().where("count > 1"))
 
 
 def _grouped(rows: DataFrame, cells: DataFrame, bitmaps: int, hot_size: int) -> DataFrame:
     """Add keep_id and group_size to (row, id, digest); ``cells`` is small enough to broadcast."""
-    looked_up = rows.withColumn("bitmap", _bitmap(F.col("digest"), bitmaps)).join(
+    looked_up = rows.withColumn("bitmap", bitmap_of(F.col("digest"), bitmaps)).join(
         F.broadcast(cells), "bitmap", "left")
-    maybe = reduce(Column.__and__, [_is_set(F.col("bits"), cell) for cell in _cells(F.col("digest"))])
+    maybe = reduce(Column.__and__, [
+        is_set(F.col("bits"), bit_of(F.col("digest"), shift)) for shift in CELL_SHIFTS])
     looked_up = looked_up.select("row", "id", "digest", F.coalesce(maybe, F.lit(False)).alias("maybe"))
     single = looked_up.where("not maybe").select(
         "row", "digest", "id", F.col("id").alias("keep_id"), F.lit(1).cast("long").alias("group_size"))
     again = looked_up.where("maybe").drop("maybe")
     groups = cut_lineage(again.groupBy("digest").agg(F.max("id").alias("keep_id"),
                                                      F.count("*").alias("group_size")))
-    hot = F.broadcast(groups.where(F.col("group_size") > hot_size))
-    others = again.join(hot, "digest", "left_anti").join(
-        groups.where(F.col("group_size") <= hot_size), "digest")
-    return single.unionByName(again.join(hot, "digest")).unionByName(others)
+    return single.unionByName(join_groups(again, groups, "digest", "group_size", hot_size))
 
 
 def mark_copies(docs: DataFrame, *, digest: Column, doc_id: str = "doc_id",
@@ -81,6 +70,7 @@ def mark_copies(docs: DataFrame, *, digest: Column, doc_id: str = "doc_id",
     Of rows with equal digests, the one with the largest id is kept. Ids should be unique: rows
     that share digest and id are marked alike. A null id is lower than any other; if a whole
     group has none, all of it is kept. Columns that have one of the four names are replaced.
+    A filter that would be larger than ``max_filter_bytes`` is broadcast in slices, one by one.
     """
     rows = docs.select(F.struct(*[f"`{c}`" for c in docs.columns]).alias("row"),
                        F.col(doc_id).alias("id"), digest.alias("digest"))
@@ -91,7 +81,7 @@ def mark_copies(docs: DataFrame, *, digest: Column, doc_id: str = "doc_id",
     for first in range(0, bitmaps, at_once):
         own = rows
         if bitmaps > at_once:
-            own = rows.where(_bitmap(F.col("digest"), bitmaps).between(first, first + at_once - 1))
+            own = rows.where(bitmap_of(F.col("digest"), bitmaps).between(first, first + at_once - 1))
         part = _grouped(own, repeated_cells(own.select("digest"), bitmaps), bitmaps, int(n * HOT_SHARE))
         parts.append(part if bitmaps <= at_once else cut_lineage(part))
     marks = {"keep_id": F.col("keep_id"), "group_size": F.col("group_size"),

@@ -4,8 +4,9 @@ A document is a set of shingles of five words, weighted by TF-IDF. Improved cons
 weighted sampling draws shingles such that two documents draw the same one with the
 probability of their weighted Jaccard similarity. Documents that agree on a whole band of
 draws are candidates; their true similarity decides, and linked documents form classes.
-A first pass compares few pairs of each bucket of candidates. Where a bucket then still
-holds several classes, all pairs between them are tried, by a longer series of draws first.
+A first pass compares few pairs of each bucket of candidates. The members of buckets that
+then still hold several classes are dealt anew by fresh, longer bands, which tell texts apart
+that only share a passage. Where several classes still meet, all pairs between them are tried.
 """
 
 from __future__ import annotations
@@ -18,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fundscope.llm.joins import join_groups, matching_rows
 from fundscope.llm.words import mix, window_hashes, word_blocks
 from fundscope.session import cut_lineage, read_table
 
@@ -29,8 +31,10 @@ CELL_BITS = 18
 # A bucket of candidates is cut into so many parts, so that none is too large for a task.
 BUCKET_PARTS = 1024
 # Mixed buckets are cut into parts of so many members, which are compared two by two.
-PART_MEMBERS = 512
-LONG_DRAWS = 1024
+PART_MEMBERS = 256
+# 38 bands of 8 draws find a pair of similarity 0.8 with probability 0.999, too.
+LONG_BANDS, LONG_ROWS = 38, 8
+HOT_SHARE = 0.001
 _CHUNK = 1024
 
 
@@ -129,6 +133,14 @@ def inverse_document_frequencies(docs: DataFrame, text: str = "text") -> np.ndar
     return np.log1p(rows.loc[rows["cell"] < 0, "n"].sum() / total).astype(np.float32)
 
 
+def _band_hashes(drawn: np.ndarray) -> np.ndarray:
+    """One hash for each row of draws."""
+    band = drawn[:, 0].copy()
+    for k in range(1, drawn.shape[1]):
+        band = mix(band) + drawn[:, k]
+    return mix(band).view(np.int64)
+
+
 def _signatures(idf, draws):
     """Column function: the band hashes of a text, or null for a text without words."""
 
@@ -136,27 +148,33 @@ def _signatures(idf, draws):
     def sign(texts: pa.Array) -> pa.Array:
         out: list[np.ndarray | None] = [None] * len(texts)
         for k, shingle, weight in weighted_shingles(texts, idf.value):
-            drawn = weighted_draws(shingle, weight, draws).reshape(BANDS, ROWS)
-            band = drawn[:, 0].copy()
-            for j in range(1, ROWS):
-                band = mix(band) + drawn[:, j]
-            out[k] = mix(band).view(np.int64)
+            out[k] = _band_hashes(weighted_draws(shingle, weight, draws).reshape(BANDS, ROWS))
         return pa.array(out, pa.list_(pa.int64()))
 
     return sign
 
 
-def _long_draws(idf, draws):
-    """Column function: one byte of each draw, or null for a text without words."""
+def _long_signatures(idf, draws):
+    """Column function: the hashes of the long bands and one byte of each draw."""
+    kind = pa.struct([("bands", pa.list_(pa.int64())), ("draws", pa.binary())])
 
-    @F.arrow_udf("binary")
-    def sketch(texts: pa.Array) -> pa.Array:
-        out: list[bytes | None] = [None] * len(texts)
+    @F.arrow_udf("struct<bands:array<bigint>,draws:binary>")
+    def sign(texts: pa.Array) -> pa.Array:
+        out: list[dict | None] = [None] * len(texts)
         for k, shingle, weight in weighted_shingles(texts, idf.value):
-            out[k] = weighted_draws(shingle, weight, draws).astype(np.uint8).tobytes()
-        return pa.array(out, pa.binary())
+            drawn = weighted_draws(shingle, weight, draws)
+            out[k] = {"bands": _band_hashes(drawn.reshape(LONG_BANDS, LONG_ROWS)),
+                      "draws": drawn.astype(np.uint8).tobytes()}
+        return pa.array(out, kind)
+
+    return sign
+
 
-    return sketch
+def weighted_jaccard(a: np.ndarray, weight_a: np.ndarray, b: np.ndarray, weight_b: np.ndarray) -> float:
+    """Similarity of two weighted sets, each given by distinct elements and their weights."""
+    _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
+    shared = np.minimum(weight_a[i], weight_b[j]).sum()
+    return shared / (weight_a.sum() + weight_b.sum() - shared)
 
 
 def _similarity(idf):
@@ -168,9 +186,7 @@ def _similarity(idf):
         for (k, a, wa), (m, b, wb) in zip(weighted_shingles(left, idf.value),
                                           weighted_shingles(right, idf.value), strict=True):
             assert k == m
-            _, i, j = np.intersect1d(a, b, assume_unique=True, return_indices=True)
-            shared = np.minimum(wa[i], wb[j]).sum()
-            out[k] = shared / (wa.sum() + wb.sum() - shared)
+            out[k] = weighted_jaccard(a, wa, b, wb)
         return pa.array(out)
 
     return similarity
@@ -210,37 +226,47 @@ def mixed_buckets(signed: DataFrame, classes: DataFrame) -> DataFrame:
         "band", "hash", F.ceil(F.col("n") / PART_MEMBERS).alias("parts")), ["band", "hash"])
 
 
-def pairs_between_classes(members: DataFrame, similarity: float) -> DataFrame:
-    """Distinct pairs (a, b), b < a, of different classes that may reach ``similarity``.
+def links_between_classes(members: DataFrame, idf, similarity: float) -> DataFrame:
+    """Links (a, b) of ``similarity`` or more that join different classes.
 
-    ``members`` are those of mixed buckets, with their long draws. All pairs of a bucket are
-    looked at; one is left out if its shared draws are six standard deviations below those of
-    texts of ``similarity``. Each two parts of a bucket meet in a group of their own, so groups
-    stay small and spread over tasks.
+    ``members`` are those of mixed buckets, with their texts and long draws. All pairs of a
+    bucket are looked at; one is left out if its shared draws are four standard deviations below
+    those of texts of ``similarity``, or if links already join its classes. So there are fewer
+    links than members. Each two parts of a bucket meet in a group of their own, so groups stay
+    small and spread over tasks.
     """
-    least = LONG_DRAWS * similarity - 6 * (LONG_DRAWS * similarity * (1 - similarity)) ** 0.5
+    n = LONG_BANDS * LONG_ROWS
+    least = n * similarity - 4 * (n * similarity * (1 - similarity)) ** 0.5
     id_type = members.schema["id"].dataType.simpleString()
 
     def compare(group: pa.Table) -> pa.Table:
         draws = np.frombuffer(b"".join(group["draws"].to_pylist()), np.uint8).reshape(len(group), -1)
-        owner = group["class_id"].combine_chunks().dictionary_encode().indices.to_numpy()
-        part = group["part"].to_numpy()
+        owner = group["class_id"].combine_chunks().dictionary_encode().indices.to_numpy().copy()
+        part, text = group["part"].to_numpy(), group["text"].combine_chunks()
         single = group["first"][0] == group["second"][0]
-        left, right = [np.zeros(0, np.int64)], [np.zeros(0, np.int64)]
+        sets: dict[int, tuple[np.ndarray, np.ndarray]] = {}
+
+        def shingles(i: int) -> tuple[np.ndarray, np.ndarray]:
+            if i not in sets:
+                sets[i] = next(weighted_shingles(text.slice(i, 1), idf.value))[1:]
+            return sets[i]
+
+        left, right = [], []
         for i in range(len(group) - 1):
             j = i + 1 + np.flatnonzero((owner[i + 1:] != owner[i]) & (single | (part[i + 1:] != part[i])))
-            j = j[np.count_nonzero(draws[j] == draws[i], axis=1) >= least]
-            left.append(np.full(len(j), i))
-            right.append(j)
-        return pa.table({"a": group["id"].take(pa.array(np.concatenate(left))),
-                         "b": group["id"].take(pa.array(np.concatenate(right)))})
+            for k in j[np.count_nonzero(draws[j] == draws[i], axis=1) >= least]:
+                if owner[i] != owner[k] and weighted_jaccard(*shingles(i), *shingles(k)) >= similarity:
+                    left.append(i)
+                    right.append(k)
+                    owner[owner == owner[k]] = owner[i]
+        return pa.table({"a": group["id"].take(pa.array(left, pa.int64())),
+                         "b": group["id"].take(pa.array(right, pa.int64()))})
 
     placed = members.withColumn("part", F.pmod(F.xxhash64("id"), "parts")).withColumn(
         "other", F.explode(F.sequence(F.lit(0), F.col("parts") - 1))).select(
-        "id", "class_id", "draws", "part", "band", "hash", F.least("part", "other").alias("first"),
+        "id", "class_id", "text", "draws", "part", "band", "hash", F.least("part", "other").alias("first"),
         F.greatest("part", "other").alias("second"))
-    found = placed.groupBy("band", "hash", "first", "second").applyInArrow(compare, f"a {id_type}, b {id_type}")
-    return found.select(F.greatest("a", "b").alias("a"), F.least("a", "b").alias("b")).distinct()
+    return placed.groupBy("band", "hash", "first", "second").applyInArrow(compare, f"a {id_type}, b {id_type}")
 
 
 def connected_classes(links: DataFrame) -> DataFrame:
@@ -283,26 +309,34 @@ def near_duplicate_classes(docs: DataFrame, *, doc_id: str = "doc_id", text: str
     sign = _signatures(idf, random_draws())
     signed = cut_lineage(docs.select("id", F.unhex(F.sha2("text", 256)).alias("digest"),
                                      sign("text").alias("bands")))
-    copies = signed.where("digest is not null").groupBy("digest").agg(
-        F.min("id").alias("first_id"), F.any_value("bands").alias("bands"))
+    copies = cut_lineage(signed.where("digest is not null").groupBy("digest").agg(
+        F.min("id").alias("first_id"), F.count("*").alias("n"), F.any_value("bands").alias("bands")))
     distinct = copies.select(F.col("first_id").alias("id"), "bands")
-    left = docs.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
-    right = docs.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
+    pairs = cut_lineage(candidate_pairs(distinct))
+    # Only candidates' texts are moved, once; all later comparisons are among them.
+    texts = cut_lineage(matching_rows(docs, pairs.select(F.explode(F.array("a", "b")).alias("id")).distinct()))
+    left = texts.select(F.col("id").alias("a"), F.col("text").alias("text_a"))
+    right = texts.select(F.col("id").alias("b"), F.col("text").alias("text_b"))
 
     def links(pairs: DataFrame) -> DataFrame:
         compared = pairs.join(left, "a").join(right, "b").select(
             "a", "b", _similarity(idf)("text_a", "text_b").alias("similarity"))
         return compared.where(F.col("similarity") >= similarity).select("a", "b")
 
-    classes = connected_classes(links(candidate_pairs(distinct)))
-    members = cut_lineage(mixed_buckets(distinct, classes))
+    classes = connected_classes(links(pairs))
+    members = mixed_buckets(distinct, classes).select("id").distinct()
+    sign = _long_signatures(idf, random_draws(6, LONG_BANDS * LONG_ROWS))
+    members = cut_lineage(texts.join(members, "id").select("id", "text", sign("text").alias("long")).select(
+        "id", "text", "long.*"))
     if not members.isEmpty():
-        sketch = _long_draws(idf, random_draws(6, LONG_DRAWS))
-        drawn = docs.join(members.select("id").distinct(), "id").select("id", sketch("text").alias("draws"))
-        more = links(pairs_between_classes(members.join(drawn, "id"), similarity))
-        classes = connected_classes(more.union(classes.select("id", "class_id")))
-    named = signed.join(copies.select("digest", "first_id"), "digest", "left").select(
-        F.col("id").alias("doc_id"), F.coalesce("first_id", "id").alias("id"))
+        classes = connected_classes(links(candidate_pairs(members)).union(classes.select("id", "class_id")))
+        mixed = mixed_buckets(members, classes).join(members.select("id", "text", "draws"), "id")
+        classes = connected_classes(links_between_classes(mixed, idf, similarity).union(
+            classes.select("id", "class_id")))
+    hot_size = int(signed.count() * HOT_SHARE)
+    named = join_groups(signed.select("id", "digest"), copies.select("digest", "first_id", "n"), "digest", "n",
+                        hot_size).select(F.col("id").alias("doc_id"), F.col("first_id").alias("id"))
+    named = named.union(signed.where("digest is null").select("id", "id"))
     return named.join(classes, "id", "left").select(
         F.col("doc_id").alias(doc_id),
         F.when(F.col("doc_id").isNotNull(), F.coalesce("class_id", "id")).alias("class_id"))

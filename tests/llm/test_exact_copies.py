@@ -9,7 +9,7 @@ from collections import defaultdict
 import pytest
 from pyspark.sql import functions as F
 
-from fundscope.llm import exact_copies
+from fundscope.llm import exact_copies, joins
 
 LOWER = str.maketrans(string.ascii_uppercase, string.ascii_lowercase)
 TEXTS = ["Same text", "same TEXT", "same text ", None, "", "É", "é", "İ", "i̇", "\0", "long " * 60_000,
@@ -42,12 +42,12 @@ def test_marks_match_plain_grouping(spark, monkeypatch, max_filter_bytes):
 
 def test_most_single_texts_are_not_grouped(spark):
     digests = spark.range(20_000).select(F.unhex(F.sha2(F.col("id").cast("string"), 256)).alias("digest"))
-    bitmaps = 20_000 * exact_copies.CELLS_PER_TEXT // exact_copies.BITMAP_BITS + 1
+    bitmaps = 20_000 * exact_copies.CELLS_PER_TEXT // joins.BITMAP_BITS + 1
     cells = exact_copies.repeated_cells(digests, bitmaps)
     assert cells.count() == bitmaps
-    both = exact_copies._cells(F.col("digest"))
-    hit = digests.withColumn("bitmap", exact_copies._bitmap(F.col("digest"), bitmaps)).join(cells, "bitmap")
-    hit = hit.where(exact_copies._is_set(F.col("bits"), both[0]) & exact_copies._is_set(F.col("bits"), both[1]))
+    hit = digests.withColumn("bitmap", joins.bitmap_of(F.col("digest"), bitmaps)).join(cells, "bitmap")
+    for shift in exact_copies.CELL_SHIFTS:
+        hit = hit.where(joins.is_set(F.col("bits"), joins.bit_of(F.col("digest"), shift)))
     assert 0 < hit.count() < 20_000 * 0.08
 
 
@@ -63,3 +63,13 @@ def test_no_documents(spark):
     docs = spark.createDataFrame([], "doc_id long, text string")
     assert exact_copies.exact_copies(docs).count() == 0
     assert exact_copies.drop_exact_copies(docs).count() == 0
+
+
+@pytest.mark.parametrize("max_filter_bytes", [joins.MAX_FILTER_BYTES, 0])
+def test_matching_rows(spark, monkeypatch, max_filter_bytes):
+    monkeypatch.setattr(joins, "MAX_FILTER_BYTES", max_filter_bytes)
+    rows = spark.range(5000).select("id", F.lit("x").alias("key"), F.lit(1).alias("bits"))
+    ids = spark.range(0, 10_000, 7).union(spark.createDataFrame([(None,)], "id long"))
+    got = joins.matching_rows(rows, ids)
+    assert got.columns == rows.columns
+    assert sorted(r.id for r in got.collect()) == list(range(0, 5000, 7))
