@@ -15,12 +15,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.operators import (books, diagnostics, drivers, forecast, growth, models, profile,
-                                 quality, regression)
+                                 quality, regression, stored_forecasts)
 from fundscope.plans import tables as T
 from fundscope.functions.expr import parse_integral
 from fundscope.schema import INDICATOR_COLUMNS, MODEL_FEATURES
 from fundscope.session import checkpoint_dir, cut_lineage, read_table, table_path
 from fundscope.sources import coverage, csv_io, indicators, ledger, workbook
+from fundscope.sources.versions import complete_versions, latest_version, publish
 from fundscope.streaming import coverage as stream_coverage
 from fundscope.streaming import ledger as stream_ledger
 
@@ -43,15 +44,20 @@ def new_folder(spark: SparkSession, name: str) -> str:
 # --- ledger and coverage -------------------------------------------------------
 
 def clean_expense_lines(spark: SparkSession, base: str) -> DataFrame:
-    return T.clean_lines(spark, base)
+    """Publish the clean ledger, its quarantine and the counts; return the clean lines."""
+    folder = new_folder(spark, "clean_ledger")
+    write_clean_expense_lines(spark, base, folder)
+    return spark.read.parquet(os.path.join(latest_version(spark, folder), "clean_lines"))
 
 
 def upsert_coverage_returns(spark: SparkSession, base: str) -> DataFrame:
-    return T.covariates(spark, base)
+    """Merge the returns into a stored table and return it."""
+    return write_coverage_table(spark, base, new_folder(spark, "coverage"))
 
 
 def fund_year_panel(spark: SparkSession, base: str) -> DataFrame:
-    return T.panel(spark, base)
+    """Store the yearly panel and return it."""
+    return write_fund_year_panel(spark, base, new_folder(spark, "panel"))
 
 
 def ledger_period_totals(spark: SparkSession, base: str) -> DataFrame:
@@ -192,9 +198,8 @@ def load_expense_sheets(spark: SparkSession, base: str) -> DataFrame:
 
 
 def build_annual_dataset(spark: SparkSession, base: str) -> DataFrame:
-    cells = _cells(spark, base)
-    return workbook.build_annual_dataset(workbook.load_coverage_sheets(cells),
-                                         workbook.load_expense_sheets(cells))
+    """Write the annual dataset as CSV and return its rows, sorted by book and year."""
+    return write_annual_dataset(spark, base, new_folder(spark, "annual_dataset"))
 
 
 def consolidate_wide_panel(spark: SparkSession, base: str) -> DataFrame:
@@ -203,17 +208,18 @@ def consolidate_wide_panel(spark: SparkSession, base: str) -> DataFrame:
                                            workbook.load_expense_sheets(cells))
 
 
-def write_annual_dataset(spark: SparkSession, base: str, out_path: str) -> None:
+def write_annual_dataset(spark: SparkSession, base: str, out_path: str) -> DataFrame:
     """The whole workbook job: decode each book's cells once, total, join, write CSV.
 
     The decoded cells are persisted so the coverage and expense branches read
-    the workbook table once; the CSV is sorted by book and year.
+    the workbook table once. The CSV and the returned rows are sorted by book and year.
     """
     cells = _cells(spark, base).persist()
     try:
-        ds = workbook.build_annual_dataset(workbook.load_coverage_sheets(cells),
-                                           workbook.load_expense_sheets(cells))
-        csv_io.write_csv(ds, out_path, ["book_path", "year"])
+        ds = cut_lineage(workbook.build_annual_dataset(
+            workbook.load_coverage_sheets(cells), workbook.load_expense_sheets(cells)).orderBy("book_path", "year"))
+        csv_io.write_csv(ds, out_path)
+        return ds
     finally:
         cells.unpersist()
 
@@ -242,7 +248,7 @@ def write_merged_dataset(spark: SparkSession, base: str, out_dir: str) -> DataFr
     counting, rejected = _counting_books(spark, base)
     dataset = cut_lineage(books.published_dataset(
         consolidate_wide_panel(spark, base), counting,
-        indicators.indicator_table(decode_indicator_responses(spark, base))))
+        indicators.indicator_table(_indicator_rows(spark, base))))
     csv_io.write_csv(dataset, os.path.join(out_dir, "dataset"), ["fund_id", "year"])
     rejected.select("book_path", "reason").write.mode("overwrite").parquet(
         os.path.join(out_dir, "rejected"))
@@ -264,21 +270,26 @@ def _responses(spark: SparkSession, base: str) -> DataFrame:
     return read_table(spark, base, "indicator_responses")
 
 
-def decode_indicator_responses(spark: SparkSession, base: str) -> DataFrame:
+def _indicator_rows(spark: SparkSession, base: str) -> DataFrame:
     return indicators.decode_indicator_responses(_responses(spark, base))
 
 
+def decode_indicator_responses(spark: SparkSession, base: str) -> DataFrame:
+    """Store decoded rows and rejected responses; return the decoded rows."""
+    return write_indicator_tables(spark, base, new_folder(spark, "indicators"))
+
+
 def extract_gdp_indicator(spark: SparkSession, base: str) -> DataFrame:
-    return indicators.extract_gdp_indicator(decode_indicator_responses(spark, base))
+    return indicators.extract_gdp_indicator(_indicator_rows(spark, base))
 
 
 def enrich_panel_with_indicators(spark: SparkSession, base: str) -> DataFrame:
-    table = indicators.indicator_table(decode_indicator_responses(spark, base))
+    table = indicators.indicator_table(_indicator_rows(spark, base))
     return indicators.enrich_panel(T.panel(spark, base), T.funds(spark, base), table)
 
 
 def _panel_with_indicators(spark: SparkSession, base: str) -> DataFrame:
-    table = indicators.indicator_table(decode_indicator_responses(spark, base))
+    table = indicators.indicator_table(_indicator_rows(spark, base))
     return indicators.with_indicators(T.panel(spark, base), T.funds(spark, base), table)
 
 
@@ -358,8 +369,17 @@ def random_forest_fit(spark: SparkSession, base: str) -> DataFrame:
     return models.random_forest_fit(T.panel(spark, base))
 
 
+def write_holdout_comparison(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """Publish test predictions, leaderboard and best model per fund; return the leaderboard."""
+    predictions = cut_lineage(models.holdout_predictions(T.panel(spark, base)))
+    board = cut_lineage(models.leaderboard(predictions))
+    path = publish({"predictions": predictions, "leaderboard": board, "best_models": models.best_models(board)},
+                   out_dir)
+    return spark.read.parquet(os.path.join(path, "leaderboard"))
+
+
 def compare_models_holdout(spark: SparkSession, base: str) -> DataFrame:
-    return models.leaderboard(models.holdout_predictions(T.panel(spark, base)))
+    return write_holdout_comparison(spark, base, new_folder(spark, "holdout_comparison"))
 
 
 def cross_validate_models(spark: SparkSession, base: str) -> DataFrame:
@@ -367,7 +387,8 @@ def cross_validate_models(spark: SparkSession, base: str) -> DataFrame:
 
 
 def pooled_ridge_regression(spark: SparkSession, base: str) -> DataFrame:
-    return models.fit_pooled_ridge(T.panel(spark, base)).select("term", "coef", "n")
+    """Save the pooled model and return its coefficients."""
+    return write_pooled_ridge(spark, base, new_folder(spark, "pooled_ridge")).select("term", "coef", "n")
 
 
 def annual_revalidation(spark: SparkSession, base: str) -> DataFrame:
@@ -499,7 +520,7 @@ def sarimax_diagnostics(spark: SparkSession, base: str) -> DataFrame:
 
 def _answers(spark: SparkSession, base: str, panel: DataFrame | None = None) -> tuple[DataFrame, DataFrame]:
     panel = panel if panel is not None else shared_panel(spark, base)
-    gdp = indicators.indicator_table(decode_indicator_responses(spark, base))
+    gdp = indicators.indicator_table(_indicator_rows(spark, base))
     rpanel = forecast.request_panel(panel, gdp, T.funds(spark, base))
     return forecast.answer_requests(read_table(spark, base, "forecast_requests"), rpanel)
 
@@ -530,6 +551,35 @@ def scenario_forecast(spark: SparkSession, base: str) -> DataFrame:
     return write_scenarios(spark, base, new_folder(spark, "scenarios"))
 
 
+def refresh_forecasts(panel: DataFrame, out_dir: str, fitted_to: int) -> DataFrame:
+    """Take the panel's new years into the models stored under ``out_dir`` and forecast again.
+
+    The first run fits each fund on its years up to ``fitted_to``; later ones never refit. Each
+    run publishes all model rows so far, the alerts and the new forecasts; the result reports
+    both checked and coming years.
+    """
+    spark, years = panel.sparkSession, stored_forecasts.complete_years(panel)
+    if not complete_versions(spark, out_dir):
+        fitted = stored_forecasts.fit_models(years.filter(F.col("year") <= fitted_to))
+        checks = [F.lit(None).cast(kind).alias(name) for name, kind in (
+            *dict.fromkeys(("actual", "forecast", "lower", "upper"), "double").items(), ("alert", "boolean"))]
+        publish({"models": fitted.select("*", *checks)}, out_dir)
+    known = spark.read.parquet(os.path.join(latest_version(spark, out_dir), "models"))
+    latest = stored_forecasts.latest_models(known)
+    rows = cut_lineage(known.unionByName(stored_forecasts.advance_models(latest, years)))
+    path = publish({
+        "models": rows,
+        "alerts": rows.filter("alert").select("fund_id", "year", "actual", "forecast", "lower", "upper"),
+        "forecasts": stored_forecasts.forecast_models(stored_forecasts.latest_models(rows))}, out_dir)
+    return stored_forecasts.forecast_report(*[
+        spark.read.parquet(os.path.join(path, name)) for name in ("models", "forecasts")])
+
+
+def update_stored_forecasts(spark: SparkSession, base: str, fitted_to: int = 2021) -> DataFrame:
+    """Forecast from models fitted up to ``fitted_to``, with every later year taken in."""
+    return refresh_forecasts(shared_panel(spark, base), new_folder(spark, "stored_forecasts"), fitted_to)
+
+
 def forecast_backtest(spark: SparkSession, base: str) -> DataFrame:
     return forecast.forecast_backtest(T.panel(spark, base))
 
@@ -604,10 +654,9 @@ def econometric_study(spark: SparkSession, base: str) -> DataFrame:
 
 # --- jobs that store their results ---------------------------------------------------
 
-def write_fund_year_panel(spark: SparkSession, base: str, out_path: str) -> DataFrame:
-    """Write the yearly panel as a parquet table and return it read back."""
-    T.panel(spark, base).write.mode("overwrite").parquet(out_path)
-    return spark.read.parquet(out_path)
+def write_fund_year_panel(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """Publish the yearly panel and return it read back."""
+    return spark.read.parquet(os.path.join(publish({"panel": T.panel(spark, base)}, out_dir), "panel"))
 
 
 def write_clean_expense_lines(spark: SparkSession, base: str, out_dir: str) -> dict[str, int]:
@@ -620,13 +669,12 @@ def write_coverage_table(spark: SparkSession, base: str, table_dir: str) -> Data
     return coverage.upsert_coverage_table(T.coverage_returns(spark, base), table_dir)
 
 
-def write_indicator_tables(spark: SparkSession, base: str, out_dir: str) -> None:
-    """Write decoded indicator rows and the rejected responses with their reason."""
+def write_indicator_tables(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """Publish decoded indicator rows, and rejected responses with their reason; return the rows."""
     responses = _responses(spark, base)
-    indicators.decode_indicator_responses(responses).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "decoded"))
-    indicators.rejected_responses(responses).write.mode("overwrite").parquet(
-        os.path.join(out_dir, "rejected"))
+    path = publish({"decoded": indicators.decode_indicator_responses(responses),
+                    "rejected": indicators.rejected_responses(responses)}, out_dir)
+    return spark.read.parquet(os.path.join(path, "decoded"))
 
 
 def write_forecasts(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
@@ -637,10 +685,10 @@ def write_forecasts(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
     return spark.read.parquet(os.path.join(out_dir, "forecasts"))
 
 
-def write_pooled_ridge(spark: SparkSession, base: str, model_path: str) -> DataFrame:
-    """Fit and save the pooled ridge model (terms, coefficients, means, deviations)."""
-    models.fit_pooled_ridge(T.panel(spark, base)).write.mode("overwrite").parquet(model_path)
-    return spark.read.parquet(model_path)
+def write_pooled_ridge(spark: SparkSession, base: str, out_dir: str) -> DataFrame:
+    """Fit and publish the pooled ridge model (terms, coefficients, means, deviations)."""
+    path = publish({"model": models.fit_pooled_ridge(T.panel(spark, base))}, out_dir)
+    return spark.read.parquet(os.path.join(path, "model"))
 
 
 def write_audit_reports(spark: SparkSession, base: str, folder: str, run_id: str) -> DataFrame:

@@ -8,8 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.functions.expr import parse_integral
-from fundscope.session import list_dir
 from fundscope.schema import COVARIATES
+from fundscope.sources.versions import complete_versions, publish
 
 UPSERT_COLUMNS = ["fund_id", "year", "return_id", "submitted_at", *COVARIATES]
 
@@ -63,25 +63,20 @@ def merge_returns(current: DataFrame | None, incoming: DataFrame) -> DataFrame:
 def upsert_coverage_table(returns: DataFrame, table_dir: str) -> DataFrame:
     """Merge returns into the covariate table stored under ``table_dir``.
 
-    The table lives in numbered versions (``v00001``, ...), each holding the
-    merged ``table`` and the ``quarantine`` of unusable returns seen so far.
-    Each merge reads the newest version and writes the next one, so a failed
-    merge leaves the previous version intact, and merging the same input again
-    gives an identical version.
+    The table lives in versions, each holding the merged ``table`` and the
+    ``quarantine`` of unusable returns seen so far. Each merge reads the newest
+    complete version and writes the next one, so a failed merge leaves the table
+    as it was, and merging the same input again gives an identical version.
     """
     spark = returns.sparkSession
-    versions = sorted(d for d in list_dir(spark, table_dir) if d.startswith("v"))
-    last = os.path.join(table_dir, versions[-1]) if versions else None
+    last = next(reversed(complete_versions(spark, table_dir).values()), None)
     current = spark.read.parquet(os.path.join(last, "table")) if last else None
     merged = merge_returns(current, returns)
     bad = quarantined_returns(returns)
     if last:
         bad = bad.unionByName(spark.read.parquet(os.path.join(last, "quarantine")))
-    bad = bad.dropDuplicates(["return_id"])
-    nxt = os.path.join(table_dir, f"v{len(versions) + 1:05d}")
-    merged.write.mode("overwrite").parquet(os.path.join(nxt, "table"))
-    bad.write.mode("overwrite").parquet(os.path.join(nxt, "quarantine"))
-    return spark.read.parquet(os.path.join(nxt, "table"))
+    path = publish({"table": merged, "quarantine": bad.dropDuplicates(["return_id"])}, table_dir)
+    return spark.read.parquet(os.path.join(path, "table"))
 
 
 def duplicate_periods(returns: DataFrame) -> DataFrame:

@@ -6,13 +6,13 @@ The ledger is the largest table, so the cleaner is a single aggregate on
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from fundscope.functions.expr import clean_name, is_finite
 from fundscope.schema import CATEGORIES
+from fundscope.session import cut_lineage
+from fundscope.sources.versions import publish
 
 CLEAN_COLUMNS = ["line_id", "fund_id", "category", "service_date", "year", "month_index",
                  "posted_at", "amount", "claim_ref"]
@@ -102,21 +102,16 @@ def _quarantine(checked: DataFrame) -> DataFrame:
 
 
 def write_clean_ledger(lines: DataFrame, out_dir: str) -> dict[str, int]:
-    """Write the clean ledger, the quarantine and the row counts under ``out_dir``.
+    """Publish the clean ledger, the quarantine and the row counts under ``out_dir``.
 
-    The current postings are computed once and written; both outputs and the
-    counts are read back from that table, so a rerun on the same input writes
-    the same tables. Returns the counts: ``rows``, ``repeated`` (copies beyond
+    The current postings are computed once and stored; both outputs and the
+    counts come from that copy, so a rerun on the same input writes the same
+    tables (``clean_lines``, ``quarantine``, ``counts``) as a new version. Returns the counts: ``rows``, ``repeated`` (copies beyond
     the first of a posting), ``superseded`` (earlier postings of a line),
     ``quarantined``, ``clean``.
     """
     spark = lines.sparkSession
-    staged = os.path.join(out_dir, "current_postings")
-    checked = checked_postings(lines).join(posting_counts(lines), "line_id")
-    checked.write.mode("overwrite").parquet(staged)
-    checked = spark.read.parquet(staged)
-    _clean_projection(checked).write.mode("overwrite").parquet(os.path.join(out_dir, "clean_lines"))
-    _quarantine(checked).write.mode("overwrite").parquet(os.path.join(out_dir, "quarantine"))
+    checked = cut_lineage(checked_postings(lines).join(posting_counts(lines), "line_id"))
     row = checked.agg(
         F.sum("n_rows").alias("rows"),
         F.sum(F.col("n_rows") - F.col("n_postings")).alias("repeated"),
@@ -125,8 +120,8 @@ def write_clean_ledger(lines: DataFrame, out_dir: str) -> dict[str, int]:
         F.count_if(F.col("reason").isNull()).alias("clean"),
     ).first()
     counts = {k: int(row[k] or 0) for k in ("rows", "repeated", "superseded", "quarantined", "clean")}
-    spark.createDataFrame([tuple(counts.values())], list(counts)).write.mode("overwrite").json(
-        os.path.join(out_dir, "counts"))
+    publish({"clean_lines": _clean_projection(checked), "quarantine": _quarantine(checked),
+             "counts": spark.createDataFrame([tuple(counts.values())], list(counts))}, out_dir)
     return counts
 
 

@@ -5,7 +5,7 @@ and idempotent, so no streaming state is needed: each micro-batch is merged
 into the stored table in ``foreachBatch``, and the result after all rows equals
 the batch merge of the whole table whatever the arrival order. The table is
 written as one version per batch id, computed from the newest earlier version,
-so a replayed batch rewrites the same version and applies every row once.
+so a replayed batch applies every row once: a complete version is left as it is.
 """
 
 from __future__ import annotations
@@ -15,25 +15,24 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.session import drop_older, list_dir, stream_source
+from fundscope.session import drop_older, stream_source
 from fundscope.sources.coverage import UPSERT_COLUMNS, merge_returns, quarantined_returns
-
-
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    return sorted(int(d[1:]) for d in list_dir(spark, folder) if d.startswith("v") and d[1:].isdigit())
+from fundscope.sources.versions import complete_versions, latest_version, new_version
 
 
 def merge_batch(spark: SparkSession, batch: DataFrame, folder: str, batch_id: int) -> str:
     """Merge one batch into the stored table; return the folder of version ``batch_id``."""
-    earlier = [v for v in _versions(spark, folder) if v < batch_id]
-    prev = os.path.join(folder, f"v{earlier[-1]:010d}") if earlier else None
+    versions = complete_versions(spark, folder)
+    if batch_id in versions:
+        return versions[batch_id]
+    prev = next((path for n, path in reversed(versions.items()) if n < batch_id), None)
     current = spark.read.parquet(os.path.join(prev, "table")) if prev else None
     bad = quarantined_returns(batch)
     if prev:
         bad = bad.unionByName(spark.read.parquet(os.path.join(prev, "quarantine")))
-    out = os.path.join(folder, f"v{batch_id:010d}")
-    merge_returns(current, batch).write.mode("overwrite").parquet(os.path.join(out, "table"))
-    bad.dropDuplicates(["return_id"]).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
+    with new_version(spark, folder, batch_id) as out:
+        merge_returns(current, batch).write.mode("overwrite").parquet(os.path.join(out, "table"))
+        bad.dropDuplicates(["return_id"]).write.mode("overwrite").parquet(os.path.join(out, "quarantine"))
     return out
 
 
@@ -57,9 +56,6 @@ def start_coverage_upsert(spark: SparkSession, source: str, folder: str, checkpo
 
 
 def latest_table(spark: SparkSession, folder: str, part: str = "table") -> DataFrame:
-    versions = _versions(spark, folder)
-    if not versions:
-        raise FileNotFoundError(f"no merged version under {folder}")
-    df = spark.read.parquet(os.path.join(folder, f"v{versions[-1]:010d}", part))
+    df = spark.read.parquet(os.path.join(latest_version(spark, folder), part))
     return df.select(*UPSERT_COLUMNS) if part == "table" else df.select(
         "return_id", "fund_id", "year_label", "submitted_at", F.col("reason"))

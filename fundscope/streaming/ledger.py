@@ -11,20 +11,19 @@ watermark is used: a late line is never dropped.
 Each micro-batch's changes are summed per (fund_id, year, category) and added
 to the totals table in ``foreachBatch``. The table is written as one version
 per batch id, computed from the newest earlier version, so a batch replayed
-after a failure rewrites the same version instead of counting twice; the state
+after a failure never counts twice: a complete version is left as it is. The state
 store rolls back with the checkpoint in the same way.
 """
 
 from __future__ import annotations
 
-import os
-
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from fundscope.functions.expr import clean_name, is_finite
 from fundscope.schema import CATEGORIES
-from fundscope.session import drop_older, list_dir, stream_source
+from fundscope.session import drop_older, stream_source
+from fundscope.sources.versions import complete_versions, new_version
 
 TOTALS_SCHEMA = "fund_id long, year int, category string, total_amount double, n_lines long"
 
@@ -62,22 +61,21 @@ def line_changes(lines: DataFrame) -> DataFrame:
         F.col("sign").alias("d_lines"))
 
 
-def _versions(spark: SparkSession, folder: str) -> list[int]:
-    return sorted(int(d[1:]) for d in list_dir(spark, folder) if d.startswith("v") and d[1:].isdigit())
-
-
 def apply_changes(spark: SparkSession, changes: DataFrame, folder: str, batch_id: int) -> str:
     """Add one batch of changes to the totals table; return the folder of version ``batch_id``."""
-    earlier = [v for v in _versions(spark, folder) if v < batch_id]
+    versions = complete_versions(spark, folder)
+    if batch_id in versions:
+        return versions[batch_id]
+    earlier = [path for n, path in versions.items() if n < batch_id]
     delta = changes.groupBy("fund_id", "year", "category").agg(
         F.sum("d_amount").alias("total_amount"), F.sum("d_lines").alias("n_lines"))
     if earlier:
-        prev = spark.read.parquet(os.path.join(folder, f"v{earlier[-1]:010d}"))
+        prev = spark.read.parquet(earlier[-1])
         delta = prev.unionByName(delta).groupBy("fund_id", "year", "category").agg(
             F.sum("total_amount").alias("total_amount"), F.sum("n_lines").alias("n_lines"))
     # A group whose lines have all left it disappears.
-    version = os.path.join(folder, f"v{batch_id:010d}")
-    delta.filter(F.col("n_lines") > 0).write.mode("overwrite").parquet(version)
+    with new_version(spark, folder, batch_id) as version:
+        delta.filter(F.col("n_lines") > 0).write.mode("overwrite").parquet(version)
     return version
 
 
@@ -103,9 +101,9 @@ def start_ledger_totals(spark: SparkSession, source: str, folder: str, checkpoin
 
 def latest_totals(spark: SparkSession, folder: str) -> DataFrame:
     """The totals table after the newest applied batch."""
-    versions = _versions(spark, folder)
+    versions = complete_versions(spark, folder)
     if not versions:
         return spark.createDataFrame([], TOTALS_SCHEMA)
-    return spark.read.parquet(os.path.join(folder, f"v{versions[-1]:010d}")).select(
+    return spark.read.parquet(list(versions.values())[-1]).select(
         "fund_id", F.col("year").cast("int"), "category", "total_amount",
         F.col("n_lines").cast("bigint"))

@@ -6,8 +6,8 @@ import contextlib
 import io
 import re
 
-from fundscope.operators import quality
-from fundscope.plans import jobs
+from fundscope.operators import models, quality
+from fundscope.plans import jobs, tables
 
 
 def _plan(df) -> str:
@@ -18,7 +18,7 @@ def _plan(df) -> str:
 
 
 def test_ledger_cleaning_is_one_shuffle_with_partial_aggregation(spark, small_dir):
-    plan = _plan(jobs.clean_expense_lines(spark, small_dir))
+    plan = _plan(tables.clean_lines(spark, small_dir))
     assert len(re.findall(r"^\(\d+\) Exchange", plan, re.M)) == 1
     assert "partial_max_by" in plan
     assert "memo" not in plan.split("ReadSchema")[1].split("\n")[0]
@@ -31,7 +31,7 @@ def test_ledger_totals_read_no_unused_text_and_do_not_sort(spark, small_dir):
 
 
 def test_scans_prune_free_text(spark, small_dir):
-    plan = _plan(jobs.fund_year_panel(spark, small_dir))
+    plan = _plan(tables.panel(spark, small_dir))
     schemas = [line for line in plan.splitlines() if line.startswith("ReadSchema")]
     assert schemas and all("memo" not in s and "notes" not in s for s in schemas)
 
@@ -48,7 +48,7 @@ def test_per_fund_fits_are_spread_by_key(spark, small_dir):
 
 
 def test_every_model_is_fitted_once(spark, small_dir):
-    plan = _plan(jobs.compare_models_holdout(spark, small_dir))
+    plan = _plan(models.leaderboard(models.holdout_predictions(tables.panel(spark, small_dir))))
     assert len(re.findall(r"^\(\d+\) FlatMapGroupsInPandas", plan, re.M)) == 1
     # The fits behind the requests are stored before the timeline reads them twice.
     assert "FlatMapGroupsInPandas" not in _plan(jobs.forecast_timeline(spark, small_dir))

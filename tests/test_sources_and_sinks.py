@@ -11,7 +11,7 @@ from pyspark.sql import functions as F
 
 from fundscope.plans import jobs
 from fundscope.schema import COVARIATE_TYPES
-from fundscope.sources import coverage, csv_io, ledger, workbook
+from fundscope.sources import coverage, csv_io, ledger, versions, workbook
 
 from reference_results import mismatches
 
@@ -80,7 +80,7 @@ def test_clean_ledger_write_is_repeatable(spark, odd_dir, scratch):
     assert first == second
     assert first["rows"] == lines.count()
     assert first["clean"] + first["quarantined"] == lines.select("line_id").distinct().count()
-    clean = spark.read.parquet(os.path.join(scratch, "a", "clean_lines"))
+    clean = spark.read.parquet(os.path.join(versions.latest_version(spark, os.path.join(scratch, "a")), "clean_lines"))
     assert clean.count() == clean.select("line_id").distinct().count() == first["clean"]
 
 
@@ -104,6 +104,19 @@ def test_coverage_upsert_never_goes_back(spark, scratch):
     assert [(r.return_id, r.population) for r in again] == [(2, 200.0)]
 
 
+def test_interrupted_merge_leaves_the_table_and_does_not_block_the_next(spark, odd_dir, scratch):
+    returns = spark.read.parquet(os.path.join(odd_dir, "coverage_returns.parquet"))
+    half = coverage.upsert_coverage_table(returns.where("return_id % 2 = 0"), scratch).count()
+    with pytest.raises(RuntimeError), versions.new_version(spark, scratch) as path:
+        returns.limit(1).write.parquet(os.path.join(path, "table"))
+        raise RuntimeError("stopped halfway")
+    assert len(os.listdir(scratch)) == 2
+    stored = spark.read.parquet(os.path.join(versions.latest_version(spark, scratch), "table"))
+    assert stored.count() == half
+    merged = coverage.upsert_coverage_table(returns, scratch)
+    assert mismatches(merged, coverage.latest_returns(returns).toPandas(), ["fund_id", "year"], rel=0, abs_=0) == []
+
+
 def test_audit_reports_store_and_read_back(spark, small_dir, scratch):
     from fundscope.operators import quality
     reports = jobs.audit_report(spark, small_dir)
