@@ -13,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.llm.columns import let
+from fundscope.llm.columns import free_name, let, running
 from fundscope.session import read_table
 
 KINDS = ("assign", "access", "hex", "random")
@@ -23,8 +23,11 @@ _ASSIGN = (r"""(?i:password|passwd|secret|token|api_?key)["']?\x20*[:=]\x20*["']
 # minimum length can be part of these two patterns, but not of the one above.
 _ACCESS = r"AKIA[A-Z0-9]{14,}"
 _HEX = r"[0-9a-f]{16,}"
-_TOKEN = r"[A-Za-z0-9+/_=-]{20,}"
+# An equals sign only pads the end; elsewhere it parts a name from its value.
+_TOKEN = r"[A-Za-z0-9+/_-]{20,}={0,2}"
 _SPANS = "array<struct<start:int,kind:int,end:int,hit:string>>"
+_RANDOM = KINDS.index("random")
+_BEYOND = (1 << 31) - 1
 
 # Encodings in the order they are tried: pattern, number of characters, and the chance that
 # two random neighbours are of the same kind (lower case, upper case, digit, other).
@@ -43,22 +46,34 @@ RANDOM_LIMIT = 16.27
 
 def matches(text: Column, pattern: str, kind: str) -> Column:
     """Leftmost non-overlapping matches as (start, kind, end, hit), in code points."""
-    parts = F.zip_with(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)),
-                       F.split(text, pattern, -1),
-                       lambda hit, gap: F.struct(hit.alias("hit"), F.length(gap).alias("gap")))
-    empty = F.array().cast(_SPANS)
 
-    def add(done: Column, part: Column) -> Column:
-        start = done.at + part.gap
-        end = start + F.length(part.hit)
-        span = F.struct(start.alias("start"), F.lit(KINDS.index(kind)).alias("kind"),
-                        end.alias("end"), part.hit.alias("hit"))
-        return F.struct(end.alias("at"), F.concat(done.spans, F.array(span)).alias("spans"))
+    def placed(hits: Column) -> Column:
+        lengths = F.zip_with(hits, F.slice(F.split(text, pattern, -1), 1, F.size(hits)),
+                             lambda hit, gap: F.length(gap) + F.length(hit))
+        return let(running(lengths, lambda before, length: before + length), lambda ends: F.transform(
+            hits, lambda hit, i: F.struct((ends[i] - F.length(hit)).alias("start"),
+                                          F.lit(KINDS.index(kind)).alias("kind"), ends[i].alias("end"),
+                                          hit.alias("hit"))))
 
-    found = F.aggregate(F.filter(parts, lambda p: p.hit.isNotNull()),
-                        F.struct(F.lit(0).alias("at"), empty.alias("spans")), add,
-                        lambda done: done.spans)
-    return F.when(text.rlike(pattern), found).otherwise(empty)
+    found = let(F.regexp_extract_all(text, F.lit(pattern), F.lit(0)), placed)
+    return F.when(text.rlike(pattern), found).otherwise(F.array().cast(_SPANS))
+
+
+def untouched(tokens: Column, known: Column) -> Column:
+    """The tokens that overlap no known span; neither list is searched once per span of the other."""
+
+    def free(spans: Column) -> Column:
+        # In order of start, a token is free if no known span before it ends beyond its start,
+        # and the next known one does not start before its end.
+        ends = running(F.transform(spans, lambda s: F.when(s.kind != _RANDOM, s.end).otherwise(0)),
+                       F.greatest)
+        starts = F.reverse(running(F.reverse(F.transform(
+            spans, lambda s: F.when(s.kind != _RANDOM, s.start).otherwise(_BEYOND))), F.least))
+        return let(ends, lambda ends: let(starts, lambda starts: F.filter(spans, lambda s, i: (
+            s.kind == _RANDOM) & (ends[i] <= s.start) & (starts[i] >= s.end))))
+
+    return F.when((F.size(tokens) > 0) & (F.size(known) > 0),
+                  let(F.sort_array(F.concat(tokens, known)), free)).otherwise(tokens)
 
 
 def _by_encoding(token: Column, place: int) -> Column:
@@ -143,8 +158,7 @@ def find_secrets(docs: DataFrame, *, text: str = "text", out: str = "secrets") -
     known = F.concat(assigned, matches(text, _ACCESS, "access"), matches(text, _HEX, "hex"))
 
     def with_random(known: Column) -> Column:
-        others = F.filter(matches(text, _TOKEN, "random"), lambda t: ~F.exists(
-            known, lambda s: (s.start < t.end) & (t.start < s.end)))
+        others = let(matches(text, _TOKEN, "random"), lambda tokens: untouched(tokens, known))
         return F.sort_array(F.concat(known, let(others, select_random)))
 
     names = F.array(*map(F.lit, KINDS))
@@ -154,7 +168,8 @@ def find_secrets(docs: DataFrame, *, text: str = "text", out: str = "secrets") -
 
 def mask_secrets(docs: DataFrame, *, text: str = "text", mask: str = "[SECRET]") -> DataFrame:
     """Replace every secret in the texts; documents without any stay as they are."""
-    found = find_secrets(docs, text=text, out="_secrets")
+    secrets = free_name(docs, "secrets")
+    found = find_secrets(docs, text=text, out=secrets)
     body = F.col(text)
 
     def cut(done: Column, span: Column) -> Column:
@@ -163,9 +178,9 @@ def mask_secrets(docs: DataFrame, *, text: str = "text", mask: str = "[SECRET]")
         return F.struct(F.greatest(done.at, end).alias("at"),
                         F.when(start >= done.at, new).otherwise(done.text).alias("text"))
 
-    masked = F.aggregate("_secrets", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
+    masked = F.aggregate(secrets, F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut,
                          lambda done: F.concat(done.text, F.substring(body, done.at + 1, F.length(body))))
-    return found.withColumn(text, F.when(F.size("_secrets") > 0, masked).otherwise(body)).select(
+    return found.withColumn(text, F.when(F.size(secrets) > 0, masked).otherwise(body)).select(
         *[F.col(f"`{c}`") for c in docs.columns])
 
 

@@ -17,6 +17,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType
 
+from fundscope.llm.columns import free_name
 from fundscope.llm.words import Words, window_hashes, word_blocks
 from fundscope.session import cut_lineage, read_table
 
@@ -24,6 +25,7 @@ WINDOW = 10
 OVERLAP = ("struct<n_words:bigint,n_hit:bigint,items:array<string>,"
            "spans:array<struct<start:bigint,end:bigint>>>")
 _BITS = 22
+_WORD = r"[^\x00-\x2F\x3A-\x40\x5B-\x60\x7B-\x7F]+"
 
 
 class WindowSet(NamedTuple):
@@ -169,18 +171,21 @@ def without_spans(texts: pa.Array, spans: pa.Array) -> pa.Array:
 
 
 def decontaminate(docs: DataFrame, items: DataFrame, *, remove: str = "documents",
-                  text: str = "text", **options) -> DataFrame:
+                  text: str = "text", item_text: str = "text", min_words: int = 1, **options) -> DataFrame:
     """Drop contaminated documents, or with ``remove="spans"`` cut the shared passages out.
 
-    Documents without any shared passage come back unchanged, with the same columns.
+    Documents without any shared passage come back unchanged, with the same columns. Items of
+    fewer than ``min_words`` words are passed over, as ordinary texts may hold them by chance.
     """
     if remove not in ("documents", "spans"):
         raise ValueError("remove must be 'documents' or 'spans'")
-    found = benchmark_overlaps(docs, items, text=text, out="_overlap", **options)
+    items = items.where(F.regexp_count(item_text, F.lit(_WORD)) >= min_words)
+    overlap = free_name(docs, "overlap")
+    found = benchmark_overlaps(docs, items, text=text, item_text=item_text, out=overlap, **options)
     if remove == "documents":
-        found = found.where(F.col("_overlap.n_hit") == 0)
+        found = found.where(F.col(overlap)["n_hit"] == 0)
     else:
-        found = found.withColumn(text, without_spans(F.col(text), F.col("_overlap.spans")))
+        found = found.withColumn(text, without_spans(F.col(text), F.col(overlap)["spans"]))
     return found.select(*[F.col(f"`{c}`") for c in docs.columns])
 
 

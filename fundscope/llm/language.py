@@ -19,6 +19,7 @@ import pyarrow as pa
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from fundscope.llm.columns import free_name
 from fundscope.llm.words import word_blocks
 from fundscope.session import read_table
 
@@ -160,12 +161,16 @@ def held_out() -> Column:
 def keep_known_language(docs: DataFrame) -> DataFrame:
     """Drop documents in no recognisable language; fill in the language where none is given.
 
-    Ambiguous documents stay: a text in two known languages is still usable text.
+    Ambiguous documents stay: a text in two known languages is still usable text. Where no
+    document names its language, there is none to recognise, and all texts with a letter stay.
     """
     model = learn_languages(docs.where(~held_out()))
-    found = identify_languages(docs, model, out="_language")
-    lang = F.coalesce(F.col("lang"), F.col("_language.lang")).alias("lang")
-    return found.where(F.col("_language.lang") != UNKNOWN).select(
+    if not model.languages:
+        return docs.where(F.col("text").rlike(r"\p{L}"))
+    language = free_name(docs, "language")
+    found = identify_languages(docs, model, out=language)
+    lang = F.coalesce(F.col("lang"), F.col(language)["lang"]).alias("lang")
+    return found.where(F.col(language)["lang"] != UNKNOWN).select(
         *[lang if c == "lang" else F.col(f"`{c}`") for c in docs.columns])
 
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from fundscope.llm.columns import free_name
 from fundscope.session import cut_lineage, read_table
 
 WEIGHTS = (5.0, 2.0, 1.0)
@@ -112,10 +113,11 @@ def mix_documents(docs: DataFrame, **options) -> DataFrame:
     left out, as nothing could tell its copies apart.
     """
     sized = docs.where("doc_id is not null").select("doc_id", "source", count_words(F.col("text")).alias("size"))
+    copy = free_name(docs, "copy")
     taken = sample_copies(sized, **options).where("copies > 0").select(
-        F.col("doc_id").alias("_id"), F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias("_copy"))
+        "doc_id", F.explode(F.sequence(F.lit(1), F.col("copies").cast("int"))).alias(copy))
     kept = [F.col(f"`{c}`") for c in docs.columns if c != "copy"]
-    return docs.join(taken, F.col("doc_id") == F.col("_id")).select(*kept, F.col("_copy").alias("copy"))
+    return docs.join(taken, "doc_id").select(*kept, F.col(copy).alias("copy"))
 
 
 def document_mix(spark: SparkSession, base: str) -> DataFrame:

@@ -231,3 +231,16 @@ def test_pipeline_keeps_clean_documents_and_acts_on_others(spark, scratch):
     assert set(left[2]) == everything - {100, 101, 102, 103}
     assert left[3] == {**left[2], 104: prose(50, 502) + " [SECRET]"}
     assert set(left[4]) <= set(left[3])
+
+
+def test_stages_keep_columns_of_any_name(spark, scratch):
+    names = ["_id", "_copy", "_secrets", "_overlap", "_language", "language", "secrets", "overlap", "bits", "row"]
+    docs = [(i, prose(80, i), "en" if i % 2 else "xx", f"s{i % 2}", *[f"{n} {i}" for n in names]) for i in range(20)]
+    docs[3] = (3, prose(50, 3) + " token = abcdef0123456789abcd", *docs[3][2:])
+    kept = spark.createDataFrame(docs, ", ".join(
+        ["doc_id long", "text string", "lang string", "source string", *[f"`{n}` string" for n in names]]))
+    kept = kept.withColumn("n_chars", F.length("text").cast("long"))
+    spark.createDataFrame([(1, prose(30, 900))], "item_id long, text string").write.parquet(f"{scratch}/benchmark.parquet")
+    for _, stage in corpus_pipeline.STAGES:
+        kept = stage(spark, kept, scratch)
+        assert all(r[n] == f"{n} {r.doc_id}" for r in kept.collect() for n in names)
