@@ -30,8 +30,8 @@ def near_duplicates(spark: SparkSession, docs: DataFrame, base: str) -> DataFram
 
 
 def decontamination(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
-    """Drop documents that hold a passage of a benchmark item."""
-    return decontaminate(docs, read_table(spark, base, "benchmark"))
+    """Drop documents that hold a passage of a benchmark item of five words or more."""
+    return decontaminate(docs, read_table(spark, base, "benchmark"), min_words=5)
 
 
 def secrets(spark: SparkSession, docs: DataFrame, base: str) -> DataFrame:
