@@ -19,33 +19,37 @@ def pinv(a: np.ndarray) -> np.ndarray:
     return np.linalg.pinv(a, rcond=RCOND)
 
 
-def rank(x: np.ndarray) -> int:
+def rank(x: np.ndarray, n: int | None = None) -> int:
+    """Numerical rank; ``n`` is the number of rows that x stands for, if not its own."""
     if x.size == 0:
         return 0
     s = np.linalg.svd(x, compute_uv=False)
-    return int((s > s.max() * max(x.shape) * np.finfo(float).eps).sum()) if s.max() > 0 else 0
+    return int((s > s.max() * max(*x.shape, n or 0) * np.finfo(float).eps).sum()) if s.max() > 0 else 0
 
 
-def ols(x: np.ndarray, y: np.ndarray) -> dict:
+def ols(x: np.ndarray, y: np.ndarray, n: int | None = None) -> dict:
     """Minimum-norm least squares of y on the columns of x (constant included by caller).
 
+    ``n`` is the number of rows that x and y stand for, if not their own: then they are
+    a few rows with the means and covariances of many (see ``operators.reduction``).
     Returns coefficients, standard errors, t and p values, 95% bounds, rank,
     residuals and the fit statistics; statistics that are undefined are None.
     """
-    n, p = x.shape
+    p, n = x.shape[1], len(x) if n is None else n
+    share = n / len(x) if len(x) else 1.0
     coef = pinv(x) @ y
     resid = y - x @ coef
-    r = rank(x)
+    r = rank(x, n)
     df = n - r
     out = {"n": n, "rank": r, "df_resid": df, "coef": coef, "resid": resid,
            "std_err": [None] * p, "t": [None] * p, "p": [None] * p,
            "ci_low": [None] * p, "ci_high": [None] * p}
-    ssr = float(resid @ resid)
+    ssr = float(resid @ resid) * share
     out["ssr"] = ssr
     if df < 1:
         return out
     sigma2 = ssr / df
-    cov = sigma2 * pinv(x.T @ x)
+    cov = sigma2 * pinv(x.T @ x) / share
     q = t_ppf(0.975, df)
     for j in range(p):
         v = cov[j, j]
@@ -64,7 +68,7 @@ def fit_stats(y: np.ndarray, fit: dict) -> dict:
     """R-squared, adjusted R-squared, F test, log-likelihood, AIC and BIC."""
     n, r, df = fit["n"], fit["rank"], fit["df_resid"]
     ssr = fit["ssr"]
-    sst = float(((y - y.mean()) ** 2).sum())
+    sst = float(((y - y.mean()) ** 2).sum()) * (n / len(y) if len(y) else 1.0)
     res = {"n": n, "rank": r, "df_model": r - 1, "df_resid": df, "r2": None, "adj_r2": None,
            "f_stat": None, "f_p": None, "llf": None, "aic": None, "bic": None, "status": None}
     if df < 1:

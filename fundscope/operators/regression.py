@@ -3,10 +3,11 @@ inference, fit statistics, residual diagnostics, standardised coefficients,
 collinearity (VIF) and feature standardisation.
 
 Designs are built natively (complete-case filter, then differences against the
-previous kept year with ``lag``). Each fit then runs per fund with
-``applyInPandas``: a fund's design has one row per year, so a group is small
-while the number of funds is unbounded. Only the columns a fit needs are
-selected before the Python boundary.
+previous kept year with ``lag``). Each fit then runs per group with
+``applyInPandas``. Groups with many rows are compacted before they meet (see
+``reduction``), so a fit never needs all rows of a group in one task; only the
+residual diagnostics, which look at single rows, do. Only the columns a fit
+needs are selected before the Python boundary.
 """
 
 from __future__ import annotations
@@ -19,9 +20,10 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundscope.functions.linear import fit_stats, ols, pinv, rank
+from fundscope.functions.linear import fit_stats, ols, pinv, rank, standardize
 from fundscope.functions.normality import residual_tests
 from fundscope.operators.panel import panel_sql
+from fundscope.operators.reduction import compact_groups, group_values
 from fundscope.session import spread
 from fundscope.schema import COVARIATES, FORECAST_DRIVERS, MODEL_FEATURES, TOTAL, VIF_REGRESSORS
 
@@ -52,14 +54,18 @@ def _per_fund(design: DataFrame, fn, schema: str, cols: Sequence[str]) -> DataFr
         fn, schema)
 
 
+def _per_group(rows: DataFrame, fn, schema: str, cols: Sequence[str]) -> DataFrame:
+    """Run a fit on each fund's rows, compacted where there are many."""
+    return spread(compact_groups(rows, ["fund_id"], cols), "fund_id").groupBy("fund_id").applyInPandas(fn, schema)
+
+
 def _xy(pdf: pd.DataFrame, target: str, regressors: Sequence[str], scale: bool = False):
-    pdf = pdf.sort_values("year")
-    y = pdf[target].to_numpy(float)
-    x = pdf[list(regressors)].to_numpy(float)
+    """Design with a constant, target, and the number of rows that they stand for."""
+    values, n = group_values(pdf, [*regressors, target])
+    x, y = values[:, :-1], values[:, -1]
     if scale:
-        sd = x.std(axis=0)
-        x = (x - x.mean(axis=0)) / np.where(sd > 0, sd, 1.0)
-    return np.column_stack([np.ones(len(y)), x]), y
+        x = standardize(x)[0]
+    return np.column_stack([np.ones(len(y)), x]), y, n
 
 
 INFERENCE_SCHEMA = ("fund_id long, term string, coef double, std_err double, t_value double, "
@@ -68,8 +74,8 @@ INFERENCE_SCHEMA = ("fund_id long, term string, coef double, std_err double, t_v
 
 def _inference(scale: bool):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        x, y = _xy(pdf, D_TARGET, D_DRIVERS, scale)
-        fit = ols(x, y)
+        x, y, n = _xy(pdf, D_TARGET, D_DRIVERS, scale)
+        fit = ols(x, y, n)
         short = fit["df_resid"] < 1
         rows = []
         for j, term in enumerate(TERMS):
@@ -81,7 +87,7 @@ def _inference(scale: bool):
                 "p_value": None if short else fit["p"][j],
                 "ci_low": None if short else fit["ci_low"][j],
                 "ci_high": None if short else fit["ci_high"][j],
-                "n": len(y), "status": "too_short" if short else None})
+                "n": n, "status": "too_short" if short else None})
         return pd.DataFrame(rows)
     return fn
 
@@ -94,7 +100,7 @@ def ols_inference(design: DataFrame, standardized: bool = False) -> DataFrame:
     ``standardized`` the regressors are first put on zero mean and unit
     population deviation per fund (a constant one divided by 1).
     """
-    return _per_fund(design, _inference(standardized), INFERENCE_SCHEMA, [D_TARGET, *D_DRIVERS])
+    return _per_group(design, _inference(standardized), INFERENCE_SCHEMA, [D_TARGET, *D_DRIVERS])
 
 
 FIT_SCHEMA = ("fund_id long, n long, rank int, df_model int, df_resid int, r2 double, "
@@ -103,15 +109,15 @@ FIT_SCHEMA = ("fund_id long, n long, rank int, df_model int, df_resid int, r2 do
 
 
 def _fit_stats_fn(pdf: pd.DataFrame) -> pd.DataFrame:
-    x, y = _xy(pdf, D_TARGET, D_DRIVERS)
-    st = fit_stats(y, ols(x, y))
+    x, y, n = _xy(pdf, D_TARGET, D_DRIVERS)
+    st = fit_stats(y, ols(x, y, n))
     if st["df_resid"] < 1:
         st.update(r2=None, adj_r2=None, f_stat=None, f_p=None, llf=None, aic=None, bic=None)
     return pd.DataFrame([{"fund_id": int(pdf["fund_id"].iloc[0]), **st}])
 
 
 def ols_fit_stats(design: DataFrame) -> DataFrame:
-    return _per_fund(design, _fit_stats_fn, FIT_SCHEMA, [D_TARGET, *D_DRIVERS])
+    return _per_group(design, _fit_stats_fn, FIT_SCHEMA, [D_TARGET, *D_DRIVERS])
 
 
 DIAG_SCHEMA = ("fund_id long, n long, durbin_watson double, skew double, kurtosis double, "
@@ -119,8 +125,9 @@ DIAG_SCHEMA = ("fund_id long, n long, durbin_watson double, skew double, kurtosi
 
 
 def _diag_fn(pdf: pd.DataFrame) -> pd.DataFrame:
-    x, y = _xy(pdf, D_TARGET, D_DRIVERS)
-    n = len(y)
+    pdf = pdf.sort_values("year")
+    n, y = len(pdf), pdf[D_TARGET].to_numpy(float)
+    x = np.column_stack([np.ones(n), pdf[D_DRIVERS].to_numpy(float)])
     row = {"fund_id": int(pdf["fund_id"].iloc[0]), "n": n, "durbin_watson": None,
            "condition_number": None}
     tests = {"skew": None, "kurtosis": None, "jb": None, "jb_p": None, "omnibus": None,
@@ -150,7 +157,7 @@ def _coef_rank_fn(pdf: pd.DataFrame) -> pd.DataFrame:
         return pd.DataFrame({"fund_id": pd.Series(dtype="int64"), "variable": pd.Series(dtype=str),
                              "coef": pd.Series(dtype=float), "abs_coef": pd.Series(dtype=float),
                              "rank": pd.Series(dtype="int32")})
-    x, y = _xy(pdf, D_TARGET, D_DRIVERS, scale=True)
+    x, y, _ = _xy(pdf, D_TARGET, D_DRIVERS, scale=True)
     coef = pinv(x) @ y
     out = pd.DataFrame({"fund_id": int(pdf["fund_id"].iloc[0]), "variable": D_DRIVERS,
                         "coef": coef[1:], "abs_coef": np.abs(coef[1:])})
@@ -162,7 +169,7 @@ def _coef_rank_fn(pdf: pd.DataFrame) -> pd.DataFrame:
 
 def standardized_coef_ranking(design: DataFrame) -> DataFrame:
     """Slopes on regressors scaled to unit population deviation, ranked by size."""
-    return _per_fund(design, _coef_rank_fn, COEF_RANK_SCHEMA, [D_TARGET, *D_DRIVERS])
+    return _per_group(design, _coef_rank_fn, COEF_RANK_SCHEMA, [D_TARGET, *D_DRIVERS])
 
 
 ALL_COV_SCHEMA = "fund_id long, n long, rank int, r2 double, adj_r2 double, status string"
@@ -170,9 +177,8 @@ ALL_D = [f"d_{c}" for c in COVARIATES]
 
 
 def _all_cov_fn(pdf: pd.DataFrame) -> pd.DataFrame:
-    x, y = _xy(pdf, D_TARGET, ALL_D)
-    n = len(y)
-    r = rank(x)
+    x, y, n = _xy(pdf, D_TARGET, ALL_D)
+    r = rank(x, n)
     fitted = x @ (pinv(x) @ y) if n else y
     ssr = float(((y - fitted) ** 2).sum())
     sst = float(((y - y.mean()) ** 2).sum()) if n else 0.0
@@ -193,7 +199,7 @@ def ols_all_covariates(panel: DataFrame) -> DataFrame:
     design is rank deficient (a pensioner total equal to its two parts).
     """
     design = differenced_design(panel, [TOTAL, *COVARIATES])
-    return _per_fund(design, _all_cov_fn, ALL_COV_SCHEMA, [D_TARGET, *ALL_D])
+    return _per_group(design, _all_cov_fn, ALL_COV_SCHEMA, [D_TARGET, *ALL_D])
 
 
 VIF_SCHEMA = "fund_id long, variable string, vif double, n long, status string"
@@ -201,19 +207,19 @@ VIF_SCHEMA = "fund_id long, variable string, vif double, n long, status string"
 
 def _vif_fn(pdf: pd.DataFrame) -> pd.DataFrame:
     fund = int(pdf["fund_id"].iloc[0])
-    x = pdf[VIF_REGRESSORS].to_numpy(float)
-    n = len(x)
+    x, n = group_values(pdf, VIF_REGRESSORS)
+    m = len(x)
     names = ["const", *VIF_REGRESSORS]
     if n < 6:
         return pd.DataFrame({"fund_id": fund, "variable": names, "vif": None, "n": n,
                              "status": "too_short"})
-    full = np.column_stack([np.ones(n), x])
+    full = np.column_stack([np.ones(m), x])
     vals = []
     xtx = full.T @ full
-    vals.append(float(n * np.linalg.inv(xtx)[0, 0]) if rank(full) == full.shape[1] else math.inf)
+    vals.append(float(m * np.linalg.inv(xtx)[0, 0]) if rank(full, n) == full.shape[1] else math.inf)
     for j in range(len(VIF_REGRESSORS)):
         target = x[:, j]
-        others = np.column_stack([np.ones(n), np.delete(x, j, axis=1)])
+        others = np.column_stack([np.ones(m), np.delete(x, j, axis=1)])
         resid = target - others @ (pinv(others) @ target)
         sst = float(((target - target.mean()) ** 2).sum())
         ssr = float(resid @ resid)
@@ -231,8 +237,7 @@ def vif_table(panel: DataFrame) -> DataFrame:
     others; exact collinearity gives +Infinity. The constant's row is
     n * inv(X'X)[0, 0].
     """
-    rows = panel.dropna(subset=VIF_REGRESSORS).select("fund_id", "year", *VIF_REGRESSORS)
-    return spread(rows, "fund_id").groupBy("fund_id").applyInPandas(_vif_fn, VIF_SCHEMA)
+    return _per_group(panel.dropna(subset=VIF_REGRESSORS), _vif_fn, VIF_SCHEMA, VIF_REGRESSORS)
 
 
 def model_rows(panel: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> DataFrame:
