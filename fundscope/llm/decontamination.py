@@ -109,7 +109,7 @@ def scan_block(words: Words, index: WindowSet, earlier: list[dict | None]) -> li
 def benchmark_overlaps(docs: DataFrame, items: DataFrame, *, text: str = "text",
                        item_id: str = "item_id", item_text: str = "text",
                        out: str = "overlap", window: int = WINDOW,
-                       max_bytes: int = 32 << 20) -> DataFrame:
+                       max_windows: int = 1 << 20) -> DataFrame:
     """Add struct column ``out``: what each document shares with the benchmark items.
 
     ``n_words`` words, ``n_hit`` of them inside an occurrence of an item's window,
@@ -118,12 +118,13 @@ def benchmark_overlaps(docs: DataFrame, items: DataFrame, *, text: str = "text",
     replaced. Null and empty texts have no words and no hits. A null or empty item never
     matches; an item without id marks words but is not listed; repeated items count once.
 
-    The hash set is sent to every task, so its size is checked: items beyond ``max_bytes``
-    of text are split into sets of about that size, each scanned in a pass of its own.
+    The hash set is held by the driver and sent to every task, so its size is checked: items
+    of more than ``max_windows`` words are split into sets of about that size, each scanned in
+    a pass of its own. A set of the default size takes about half a gigabyte.
     """
     items = items.select(F.col(item_id).alias("id"), F.col(item_text).alias("text"))
-    size = items.agg(F.sum(F.octet_length("text"))).first()[0] or 0
-    passes = max(1, math.ceil(size / max_bytes))
+    size = items.agg(F.sum(F.regexp_count("text", F.lit(_WORD)))).first()[0] or 0
+    passes = max(1, math.ceil(size / max_windows))
     sc = docs.sparkSession.sparkContext
     for k in range(passes):
         part = items.where(F.pmod(F.xxhash64("id", "text"), F.lit(passes)) == k)

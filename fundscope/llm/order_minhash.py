@@ -17,6 +17,7 @@ from fundscope.session import read_table
 # A long holds a hash in its upper bits and the place of a word in the lower 27.
 _PLACE = (1 << 27) - 1
 _SLOT_SHIFT = 58
+LONGEST_WORD = 32
 
 
 def _hash_of(x: Column) -> Column:
@@ -75,7 +76,13 @@ def fingerprint(text: Column) -> Column:
 
         return F.filter(F.transform(x, lowest_two), lambda s: s.isNotNull())
 
-    words = F.transform(F.split(F.coalesce(text, F.lit("")), r"\s+"), lambda w: F.xxhash64(w))
+    text = F.coalesce(text, F.lit(""))
+    words = F.split(text, r"\s+")
+    # Writing without spaces, and any other long stretch, counts by characters.
+    characters = F.flatten(F.transform(words, lambda w: F.when(
+        F.length(w) > LONGEST_WORD, F.split(w, "")).otherwise(F.array(w))))
+    words = F.when(text.rlike(rf"\S{{{LONGEST_WORD + 1}}}"), characters).otherwise(words)
+    words = F.transform(words, lambda w: F.xxhash64(w))
     return let(let(let(words, kmers), numbered), slots)
 
 
