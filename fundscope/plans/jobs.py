@@ -14,14 +14,14 @@ from collections.abc import Collection, Sequence
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from fundscope.operators import (books, diagnostics, drivers, forecast, growth, models, profile,
-                                 quality, regression, stored_forecasts)
+from fundscope.operators import (books, diagnostics, drivers, editions, forecast, growth, models, peers, pooled,
+                                 profile, quality, regression, stored_forecasts, unposted)
 from fundscope.plans import tables as T
 from fundscope.functions.expr import parse_integral
 from fundscope.schema import INDICATOR_COLUMNS, MODEL_FEATURES
-from fundscope.session import checkpoint_dir, cut_lineage, read_table, table_path
+from fundscope.session import checkpoint_dir, cut_lineage, read_table, spread, table_path
 from fundscope.sources import coverage, csv_io, indicators, ledger, workbook
-from fundscope.sources.versions import complete_versions, latest_version, publish
+from fundscope.sources.versions import complete_versions, latest_version, new_version, publish
 from fundscope.streaming import coverage as stream_coverage
 from fundscope.streaming import ledger as stream_ledger
 
@@ -68,6 +68,28 @@ def duplicate_periods(spark: SparkSession, base: str) -> DataFrame:
     return coverage.duplicate_periods(T.coverage_returns(spark, base))
 
 
+def estimate_unposted_expense(spark: SparkSession, base: str) -> DataFrame:
+    return unposted.estimate_unposted(T.expense_lines(spark, base))
+
+
+def write_panel_editions(spark: SparkSession, base: str, out_dir: str, before: str) -> DataFrame:
+    """Publish the panel of what had arrived ``before`` a date, then that of all rows; return the changes.
+
+    Both editions stay readable as versions of ``out_dir``.
+    """
+    lines, returns = T.expense_lines(spark, base), T.coverage_returns(spark, base)
+    cut = F.lit(before).cast("timestamp")
+    early, late = [spark.read.parquet(os.path.join(publish({"panel": edition}, out_dir), "panel")) for edition in (
+        T.panel_of(lines.where(F.col("posted_at") < cut), returns.where(F.col("submitted_at") < cut)),
+        T.panel_of(lines, returns))]
+    return editions.edition_changes(early, late)
+
+
+def publish_panel_editions(spark: SparkSession, base: str) -> DataFrame:
+    """Every figure of the yearly panel that postings and returns from July 2025 on changed."""
+    return write_panel_editions(spark, base, new_folder(spark, "panel_editions"), "2025-07-01")
+
+
 # --- growth, shares and trends ---------------------------------------------------
 
 def compound_growth(spark: SparkSession, base: str) -> DataFrame:
@@ -103,6 +125,10 @@ def country_category_shares(spark: SparkSession, base: str) -> DataFrame:
     return growth.country_category_shares(T.panel(spark, base), T.funds(spark, base))
 
 
+def benchmark_funds_against_peers(spark: SparkSession, base: str) -> DataFrame:
+    return peers.compare_with_peers(T.panel(spark, base), T.funds(spark, base))
+
+
 def dashboard_summary(spark: SparkSession, base: str) -> DataFrame:
     return growth.dashboard_summary(shared_panel(spark, base))
 
@@ -391,6 +417,36 @@ def pooled_ridge_regression(spark: SparkSession, base: str) -> DataFrame:
     return write_pooled_ridge(spark, base, new_folder(spark, "pooled_ridge")).select("term", "coef", "n")
 
 
+def write_pooled_comparison(spark: SparkSession, base: str, out_dir: str, test_years: int = 3) -> DataFrame:
+    """Train four models on all funds together, save them, and score the last years with the saved ones.
+
+    Publishes ``models``, ``predictions``, ``leaderboard`` and ``best_model``; returns the
+    leaderboard. Without a year left to train on, nothing is published and the leaderboard is empty.
+    """
+    # Fixed partitions and order, so that a rerun samples the same rows for each tree.
+    rows = cut_lineage(spread(regression.model_rows(T.panel(spark, base)), "fund_id", "year")
+                       .sortWithinPartitions("fund_id", "year"))
+    by_year = pooled.yearly_rows(rows)
+    train, test = sorted(by_year)[:-test_years], sorted(by_year)[-test_years:]
+    if not train:
+        return spark.createDataFrame([], pooled.LEADERBOARD)
+    is_test = F.col("year") >= test[0]
+    with new_version(spark, out_dir) as path:
+        pooled.save_models(rows.where(~is_test), by_year, train, os.path.join(path, "models"))
+        predictions = pooled.score_saved(os.path.join(path, "models"), rows.where(is_test))
+        predictions.write.parquet(os.path.join(path, "predictions"))
+        board = pooled.leaderboard(spark.read.parquet(os.path.join(path, "predictions")),
+                                   rows.where(~is_test).count(), pooled.cross_validation(rows, by_year))
+        board.write.parquet(os.path.join(path, "leaderboard"))
+        board = spark.read.parquet(os.path.join(path, "leaderboard"))
+        board.where("rank = 1").select("model", "rmse").write.parquet(os.path.join(path, "best_model"))
+    return board
+
+
+def pooled_model_comparison(spark: SparkSession, base: str) -> DataFrame:
+    return write_pooled_comparison(spark, base, new_folder(spark, "pooled_comparison"))
+
+
 def annual_revalidation(spark: SparkSession, base: str) -> DataFrame:
     return models.revalidate_yearly(shared_panel(spark, base))
 

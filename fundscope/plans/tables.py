@@ -35,7 +35,12 @@ def covariates(spark: SparkSession, base: str) -> DataFrame:
 
 def panel(spark: SparkSession, base: str) -> DataFrame:
     """The wide yearly panel of every fund (see build_fund_year_panel)."""
-    return build_fund_year_panel(clean_lines(spark, base), covariates(spark, base))
+    return panel_of(expense_lines(spark, base), coverage_returns(spark, base))
+
+
+def panel_of(lines: DataFrame, returns: DataFrame) -> DataFrame:
+    """The yearly panel of the given ledger lines and coverage returns."""
+    return build_fund_year_panel(clean_expense_lines(lines), latest_returns(returns))
 
 
 def funds(spark: SparkSession, base: str) -> DataFrame:
