@@ -81,12 +81,11 @@ def indicator_table(decoded: DataFrame, codes: dict[str, str] = INDICATOR_COLUMN
 def with_indicators(panel: DataFrame, funds: DataFrame, indicators: DataFrame) -> DataFrame:
     """Each panel row, all columns kept, with its fund's country and that country-year's indicators.
 
-    The indicator table has at most one row per country and year, a size set by
-    the number of countries and years rather than by the data volume, so it is
-    broadcast to the panel rows. Panel rows are never dropped or repeated.
+    The indicator table has at most one row per country and year, so panel rows are never
+    dropped or repeated. Adaptive execution broadcasts it once it has measured a small size.
     """
     rows = panel.join(funds.select("fund_id", "country_code"), "fund_id", "left")
-    return rows.join(F.broadcast(indicators), ["country_code", "year"], "left").select(
+    return rows.join(indicators, ["country_code", "year"], "left").select(
         *panel.columns, "country_code", *INDICATOR_COLUMNS.values())
 
 

@@ -65,6 +65,18 @@ def test_annual_dataset_csv_round_trip(spark, small_dir, scratch):
     assert ordered == sorted(ordered, key=lambda k: (k[0], int(k[1])))
 
 
+def test_csv_files_with_different_headers_are_matched_by_name(spark, scratch):
+    folder = os.path.join(scratch, "two headers")
+    os.mkdir(folder)
+    for name, text in {"a 1.csv": "year,x,book_path\n2020,1,p\n2019,2,p\n", "b.csv": "book_path, Year ,y,x\nq,2020,5,3\n",
+                       "c.csv": "year,x,book_path\n2021,4,r\n", "empty.csv": ""}.items():
+        with open(os.path.join(folder, name), "w") as f:
+            f.write(text)
+    rows = csv_io.load_panel_csv(spark, folder).select("year", "book_path", "x", "y").collect()
+    assert [tuple(r) for r in rows] == [
+        (2019, "p", 2.0, None), (2020, "p", 1.0, None), (2020, "q", 3.0, 5.0), (2021, "r", 4.0, None)]
+
+
 def test_csv_without_year_column_fails_clearly(spark, scratch):
     path = os.path.join(scratch, "noyear")
     spark.createDataFrame([(1.0, "a")], "x double, book_path string").write.option(
