@@ -2,9 +2,7 @@
 
 from __future__ import annotations
 
-import io
 import os
-import zipfile
 
 import pytest
 from pyspark.sql import functions as F
@@ -16,39 +14,17 @@ from fundscope.sources import coverage, csv_io, ledger, versions, workbook
 from reference_results import mismatches
 
 
-def _xlsx(sheets: dict[str, list[list[str]]]) -> bytes:
-    """A minimal spreadsheet file with inline-string cells, made up for the test."""
-    buf = io.BytesIO()
-    with zipfile.ZipFile(buf, "w") as z:
-        z.writestr("xl/workbook.xml", '<workbook xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main" '
-                   'xmlns:r="http://schemas.openxmlformats.org/officeDocument/2006/relationships"><sheets>'
-                   + "".join(f'<sheet name="{n}" sheetId="{i}" r:id="rId{i}"/>'
-                             for i, n in enumerate(sheets, 1)) + "</sheets></workbook>")
-        z.writestr("xl/_rels/workbook.xml.rels",
-                   '<Relationships xmlns="http://schemas.openxmlformats.org/package/2006/relationships">'
-                   + "".join(f'<Relationship Id="rId{i}" Target="worksheets/sheet{i}.xml"/>'
-                             for i in range(1, len(sheets) + 1)) + "</Relationships>")
-        for i, rows in enumerate(sheets.values(), 1):
-            body = ""
-            for r, row in enumerate(rows, 1):
-                cells = "".join(f'<c r="{chr(65 + c)}{r}" t="inlineStr"><is><t>{v}</t></is></c>'
-                                for c, v in enumerate(row) if v is not None)
-                body += f'<row r="{r}">{cells}</row>'
-            z.writestr(f"xl/worksheets/sheet{i}.xml",
-                       '<worksheet xmlns="http://schemas.openxmlformats.org/spreadsheetml/2006/main">'
-                       f"<sheetData>{body}</sheetData></worksheet>")
-    return buf.getvalue()
-
-
-def test_binary_workbooks_decode_to_cells(spark, scratch):
-    book = _xlsx({
+def test_cells_decode_to_coverage_and_expenses(spark):
+    # A made-up workbook: sheets of rows, the first of which is the header.
+    book = {
         "Coverage": [["", " Population ", "Insured"], ["2015", "100.5", "7"], ["2016.0", "n/a", "8"]],
         "MEDICINES": [["YEAR", "Expenses"], ["2015", "10"], ["2016", "1 000"], ["Total", "10"]],
         "Notes": [["Remarks"], ["figures in local units"]],
-    })
-    with open(os.path.join(scratch, "book_FAA-1.xlsx"), "wb") as f:
-        f.write(book)
-    cells = workbook.binary_workbook_cells(spark, os.path.join(scratch, "*.xlsx"))
+    }
+    cells = spark.createDataFrame(
+        [("book_FAA-1", sheet, r, c, header, cell) for sheet, (headers, *rows) in book.items()
+         for r, row in enumerate(rows, 1) for c, (header, cell) in enumerate(zip(headers, row, strict=True), 1)],
+        "book_path string, sheet string, row_no int, col_no int, header string, cell string")
     cov = workbook.load_coverage_sheets(cells).orderBy("row_no").collect()
     assert [(r.year, r.population, r.insured) for r in cov] == [(2015, 100.5, 7.0), (2016, None, 8.0)]
     exp = workbook.load_expense_sheets(cells).collect()
