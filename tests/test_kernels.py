@@ -155,3 +155,15 @@ def test_seasonal_smoothing_recovers_exact_pattern():
     assert np.allclose(ets_forecast_values(fit, 4), future, atol=1e-3)
     with pytest.raises(ValueError):
         ets_fit(np.array([1.0, -2, 3, 4, 5, 6]), "mul")
+
+
+def test_lasso_ends_at_the_minimum_for_nearly_collinear_features():
+    # Five years made up for this test: the last direction is 27,000 times narrower than the first.
+    x = np.array([[31399.8, 4708, 11394, 45588], [34089.1, 5010, 13556, 41447], [29611.7, 4873, 12222, 45997],
+                  [37462.4, 5065, 13418, 43029], [32558.9, 5202, 13315, 48506]])
+    y = np.array([66317.21, 81715.13, 86013.24, 68354.93, 75668.74])
+    z, _, _ = standardize(x)
+    b, w = lasso_fit(z, y, 0.05)
+    slope = z.T @ (y - b - z @ w) / len(y)
+    assert np.abs(slope).max() <= 0.05 + 1e-6
+    assert slope[w != 0] == pytest.approx(0.05 * np.sign(w[w != 0]), abs=1e-6)
