@@ -1,9 +1,10 @@
 """Forecasting per fund: ARIMA(1,1,1), additive-trend smoothing, regression with
 ARIMA(1,1,1) errors on three drivers, request answering, timelines and backtests.
 
-Every fit is per series in ``applyInPandas``: a fund's yearly totals are a
-short series, and each fit is independent, so fits spread over the cluster
-with the number of funds. Request validation, de-duplication and the joins
+A fund's yearly totals are a short series, and each fit is independent, so fits
+spread over the cluster with the number of funds. Each fund becomes one row with
+its values as arrays, and a task searches the ARIMA parameters of many such rows at
+once (smoothing is fitted per fund in ``applyInPandas``). Request validation, de-duplication and the joins
 around the fits are native DataFrame operations; one fit per fund and driver
 set is shared by all requests that name it.
 """
@@ -11,17 +12,19 @@ set is shared by all requests that name it.
 from __future__ import annotations
 
 import math
-from collections.abc import Sequence
+from collections.abc import Callable, Iterator, Sequence
+from typing import Any, NamedTuple
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
+from pyspark.sql.types import DataType
 
 from fundscope.functions.distributions import chi2_sf, f_sf, norm_sf
 from fundscope.functions.normality import moments
 from fundscope.functions.statespace import (_profile, ets_fit, ets_forecast_values, fit_arima,
-                                           fit_arima111, forecast_arima, forecast_arima111,
+                                           fit_arima111_many, forecast_arima, forecast_arima111,
                                            holt_fit, holt_forecast)
 from fundscope.session import cut_lineage, spread
 from fundscope.schema import COVARIATES, FORECAST_DRIVERS, TOTAL
@@ -34,9 +37,8 @@ ETS_MIN = 4
 REQUEST_DRIVERS = [*COVARIATES, "gdp_nominal"]
 
 
-def _frame(rows: list[dict], schema: str) -> pd.DataFrame:
-    """Rows as a frame with every column of the schema, missing values as null."""
-    names = [part.strip().split(" ")[0] for part in schema.split(",")]
+def _frame(rows: list[dict], names: Sequence[str]) -> pd.DataFrame:
+    """Rows as a frame with all the named columns, missing values as null."""
     df = pd.DataFrame(rows).reindex(columns=names).astype(object)
     return df.where(df.notna(), None)
 
@@ -50,6 +52,76 @@ def _series(pdf: pd.DataFrame, col: str = TOTAL) -> tuple[np.ndarray, np.ndarray
     return s["year"].to_numpy(int), s[col].to_numpy(float)
 
 
+# --- many series at once ----------------------------------------------------------
+
+def series_rows(rows: DataFrame, keys: Sequence[str], drivers: Sequence[str] | Column = (), time: str = "year",
+                target: str = TOTAL) -> DataFrame:
+    """One row per series: arrays ``times``, ``total`` and ``drivers``, in time order.
+
+    They hold the points at which the target and all drivers are known; a series
+    without one has empty arrays. ``drivers`` names columns, or is one array column.
+    """
+    values = drivers if isinstance(drivers, Column) else F.array(*drivers)
+    points = rows.select(*keys, F.struct(F.col(time).alias("times"), F.col(target).cast("double").alias("total"),
+                                         values.cast("array<double>").alias("drivers")).alias("_point"))
+    point = F.col("_point")
+    known = (point.times.isNotNull() & point.total.isNotNull() & ~F.isnan(point.total)
+             & F.forall(point.drivers, lambda d: d.isNotNull() & ~F.isnan(d)))
+    # Grouped by the keys that they are spread by, so that rows move only once.
+    return spread(points, *keys).groupBy(*keys).agg(
+        F.array_sort(F.collect_list(F.when(known, point))).alias("_points")).select(
+        *keys, *[F.col("_points")[part].alias(part) for part in ("times", "total", "drivers")])
+
+
+class Series(NamedTuple):
+    """A series as read from ``series_rows``; ``x`` is None without drivers."""
+
+    key: dict
+    times: np.ndarray
+    y: np.ndarray
+    x: np.ndarray | None
+
+
+def map_series(series: DataFrame, fit: Callable[[list[Series]], list], answer: Callable[[Series, Any], list[dict]],
+               schema: str) -> DataFrame:
+    """The rows that ``answer`` gives for each series and its fit; ``fit`` takes many series at once."""
+    keys = [c for c in series.columns if c not in ("times", "total", "drivers")]
+    names = DataType.fromDDL(schema).names
+
+    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for pdf in batches:
+            found = []
+            for *key, times, total, drivers in pdf[[*keys, "times", "total", "drivers"]].itertuples(index=False):
+                x = np.array(list(drivers), float)
+                found.append(Series(dict(zip(keys, key, strict=True)), np.asarray(times, int),
+                                    np.asarray(total, float), x if x.ndim == 2 and x.shape[1] else None))
+            rows = [row for s, f in zip(found, fit(found), strict=True) for row in answer(s, f)]
+            yield _frame(rows, names)
+
+    return series.mapInPandas(read, schema)
+
+
+def fit_long_enough(series: list[Series]) -> list[dict | None]:
+    """The ARIMA(1,1,1) fit of each series, None for those of fewer than 8 points."""
+    fits = iter(fit_arima111_many([(s.y, s.x) for s in series if len(s.y) >= ARIMA_MIN]))
+    return [next(fits) if len(s.y) >= ARIMA_MIN else None for s in series]
+
+
+def _fits(order: tuple[int, int, int]) -> Callable[[list[Series]], list]:
+    if tuple(order) == (1, 1, 1):
+        return fit_long_enough
+    return lambda series: [fit_arima(s.y, order) if len(s.y) >= ARIMA_MIN else None for s in series]
+
+
+def _steps_ahead(s: Series, fit: dict | None, time: str, steps: int) -> list[dict]:
+    """One row per step with the forecast of a fit, or the reason why there is none."""
+    last = int(s.times[-1]) if len(s.times) else 0
+    ahead = forecast_arima if fit and "order" in fit else forecast_arima111
+    mean = ahead(fit, steps)[0].tolist() if fit else [None] * steps
+    return [{**s.key, "step": h, time: last + h, "forecast": m, "status": None if fit else "too_short"}
+            for h, m in enumerate(mean, 1)]
+
+
 FORECAST_SCHEMA = "fund_id long, step int, year int, forecast double, status string"
 
 
@@ -60,20 +132,6 @@ def _forecast_rows(fund: int, last_year: int, values, status, steps: int) -> pd.
                          "status": status})
 
 
-def _arima_fn(steps: int, order: tuple[int, int, int]):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        years, y = _series(pdf)
-        if len(y) < ARIMA_MIN:
-            return _forecast_rows(_fund(pdf), int(years.max()) if len(years) else 0, None,
-                                  "too_short", steps)
-        if tuple(order) == (1, 1, 1):
-            mean, _ = forecast_arima111(fit_arima111(y), steps)
-        else:
-            mean, _ = forecast_arima(fit_arima(y, order), steps)
-        return _forecast_rows(_fund(pdf), int(years[-1]), mean, None, steps)
-    return fn
-
-
 def _ets_fn(steps: int, trend: str | None, seasonal: str | None, periods: int | None):
     def fn(pdf: pd.DataFrame) -> pd.DataFrame:
         years, y = _series(pdf)
@@ -98,8 +156,8 @@ def _totals(panel: DataFrame) -> DataFrame:
 def arima_forecast(panel: DataFrame, steps: int = DEFAULT_STEPS,
                    order: tuple[int, int, int] = (1, 1, 1)) -> DataFrame:
     """ARIMA(p, d, q) by exact ML (a constant only when d = 0), level forecasts for 1..steps."""
-    return spread(_totals(panel), "fund_id").groupBy("fund_id").applyInPandas(
-        _arima_fn(steps, order), FORECAST_SCHEMA)
+    return map_series(series_rows(panel, ["fund_id"]), _fits(order),
+                      lambda s, fit: _steps_ahead(s, fit, "year", steps), FORECAST_SCHEMA)
 
 
 def ets_forecast(panel: DataFrame, steps: int = DEFAULT_STEPS, trend: str | None = "add",
@@ -124,10 +182,6 @@ def _project(x: np.ndarray, steps: int) -> np.ndarray:
     return x[-1] * (1 + g) ** np.arange(1, steps + 1)[:, None]
 
 
-def _complete(pdf: pd.DataFrame, drivers: Sequence[str]) -> pd.DataFrame:
-    return pdf[["year", TOTAL, *drivers]].dropna().sort_values("year")
-
-
 def _arma_se(y: np.ndarray, x: np.ndarray, fit: dict) -> tuple[float | None, float | None]:
     """Standard errors of phi and theta from a numerical Hessian of the profile likelihood."""
     dy = np.diff(y) / fit["scale"]
@@ -164,21 +218,12 @@ SARIMAX_SCHEMA = ("fund_id long, drivers array<string>, n long, last_year int, p
                   "bic double, state array<double>, state_cov array<double>, status string")
 
 
-def _sarimax_fit_fn(drivers: Sequence[str]):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        d = _complete(pdf, drivers)
-        row = {"fund_id": _fund(pdf), "drivers": list(drivers), "n": len(d),
-               "last_year": int(d["year"].iloc[-1]) if len(d) else None}
-        if len(d) < ARIMA_MIN:
-            return _frame([{**row, "status": "too_short"}], SARIMAX_SCHEMA)
-        fit = fit_arima111(d[TOTAL].to_numpy(float), d[list(drivers)].to_numpy(float))
-        return _frame([{**row, "phi": fit["phi"], "theta": fit["theta"],
-                              "sigma2": fit["sigma2"], "beta": fit["beta"].tolist(),
-                              "llf": fit["llf"], "aic": fit["aic"], "bic": fit["bic"],
-                              "state": fit["state"].tolist(),
-                              "state_cov": fit["state_cov"].ravel().tolist(), "status": None}],
-                      SARIMAX_SCHEMA)
-    return fn
+def _model_row(s: Series, fit: dict | None, drivers: Sequence[str]) -> list[dict]:
+    row = {**s.key, "drivers": list(drivers), "n": len(s.y), "last_year": int(s.times[-1]) if len(s.y) else None}
+    if fit is None:
+        return [{**row, "status": "too_short"}]
+    return [{**row, **{k: fit[k] for k in ("phi", "theta", "sigma2", "llf", "aic", "bic")},
+             **{k: fit[k].ravel().tolist() for k in ("beta", "state", "state_cov")}, "status": None}]
 
 
 def sarimax_fit(panel: DataFrame, drivers: Sequence[str] = FORECAST_DRIVERS) -> DataFrame:
@@ -188,10 +233,8 @@ def sarimax_fit(panel: DataFrame, drivers: Sequence[str] = FORECAST_DRIVERS) ->
     out of the exact likelihood. One row per fund with the parameters, the
     filtered final state and its covariance (for forecasting later).
     """
-    cols = panel.select("fund_id", "year", F.col(TOTAL).cast("double").alias(TOTAL),
-                        *[F.col(d).cast("double").alias(d) for d in drivers])
-    return spread(cols, "fund_id").groupBy("fund_id").applyInPandas(
-        _sarimax_fit_fn(list(drivers)), SARIMAX_SCHEMA)
+    return map_series(series_rows(panel, ["fund_id"], drivers), fit_long_enough,
+                      lambda s, fit: _model_row(s, fit, drivers), SARIMAX_SCHEMA)
 
 
 DIAG_SCHEMA = ("fund_id long, term string, coef double, std_err double, z double, p_value double, "
@@ -199,46 +242,39 @@ DIAG_SCHEMA = ("fund_id long, term string, coef double, std_err double, z double
                "jb double, jb_p double, aic double, bic double, status string")
 
 
-def _sarimax_diag_fn(drivers: Sequence[str]):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        d = _complete(pdf, drivers)
-        terms = [*drivers, "ar.L1", "ma.L1", "sigma2"]
-        base = {"fund_id": _fund(pdf), "n": len(d)}
-        if len(d) < ARIMA_MIN:
-            return _frame([{**base, "term": t, "status": "too_short"} for t in terms], DIAG_SCHEMA)
-        y, x = d[TOTAL].to_numpy(float), d[list(drivers)].to_numpy(float)
-        fit = fit_arima111(y, x)
-        e = fit["std_resid"]
-        m = len(e)
-        coefs = [*fit["beta"], fit["phi"], fit["theta"], fit["sigma2"]]
-        ses = [*_beta_se(y, x, fit), *_arma_se(y, x, fit), fit["sigma2"] * math.sqrt(2.0 / m)]
-        ec = e - e.mean()
-        r1 = float(ec[1:] @ ec[:-1] / (ec @ ec)) if m > 1 and ec @ ec > 0 else 0.0
-        q = m * (m + 2) * r1 ** 2 / (m - 1)
-        h = m // 3
-        het = float((e[-h:] ** 2).sum() / (e[:h] ** 2).sum()) if h > 0 and (e[:h] ** 2).sum() > 0 else None
-        het_p = None if het is None else 2 * min(f_sf(het, h, h), 1 - f_sf(het, h, h))
-        s, k = moments(e)
-        jb = m / 6.0 * (s ** 2 + (k - 3) ** 2 / 4.0) if not math.isnan(s) else None
-        rows = []
-        for t, c, se in zip(terms, coefs, ses):
-            z = c / se if se else None
-            rows.append({**base, "term": t, "coef": float(c), "std_err": se, "z": z,
-                         "p_value": None if z is None else 2 * norm_sf(abs(z)),
-                         "ljung_box_q": q, "ljung_box_p": chi2_sf(q, 1), "het_h": het,
-                         "het_p": het_p, "jb": jb,
-                         "jb_p": None if jb is None else math.exp(-jb / 2),
-                         "aic": fit["aic"], "bic": fit["bic"], "status": None})
-        return _frame(rows, DIAG_SCHEMA)
-    return fn
+def _diagnostic_rows(s: Series, fit: dict | None, drivers: Sequence[str]) -> list[dict]:
+    terms = [*drivers, "ar.L1", "ma.L1", "sigma2"]
+    base = {**s.key, "n": len(s.y)}
+    if fit is None:
+        return [{**base, "term": t, "status": "too_short"} for t in terms]
+    e = fit["std_resid"]
+    m = len(e)
+    coefs = [*fit["beta"], fit["phi"], fit["theta"], fit["sigma2"]]
+    ses = [*_beta_se(s.y, s.x, fit), *_arma_se(s.y, s.x, fit), fit["sigma2"] * math.sqrt(2.0 / m)]
+    ec = e - e.mean()
+    r1 = float(ec[1:] @ ec[:-1] / (ec @ ec)) if m > 1 and ec @ ec > 0 else 0.0
+    q = m * (m + 2) * r1 ** 2 / (m - 1)
+    h = m // 3
+    het = float((e[-h:] ** 2).sum() / (e[:h] ** 2).sum()) if h > 0 and (e[:h] ** 2).sum() > 0 else None
+    het_p = None if het is None else 2 * min(f_sf(het, h, h), 1 - f_sf(het, h, h))
+    skew, k = moments(e)
+    jb = m / 6.0 * (skew ** 2 + (k - 3) ** 2 / 4.0) if not math.isnan(skew) else None
+    rows = []
+    for t, c, se in zip(terms, coefs, ses):
+        z = c / se if se else None
+        rows.append({**base, "term": t, "coef": float(c), "std_err": se, "z": z,
+                     "p_value": None if z is None else 2 * norm_sf(abs(z)),
+                     "ljung_box_q": q, "ljung_box_p": chi2_sf(q, 1), "het_h": het,
+                     "het_p": het_p, "jb": jb,
+                     "jb_p": None if jb is None else math.exp(-jb / 2),
+                     "aic": fit["aic"], "bic": fit["bic"], "status": None})
+    return rows
 
 
 def sarimax_diagnostics(panel: DataFrame, drivers: Sequence[str] = FORECAST_DRIVERS) -> DataFrame:
     """Coefficient z tests, Ljung-Box (lag 1), heteroskedasticity H, Jarque-Bera, AIC, BIC."""
-    cols = panel.select("fund_id", "year", F.col(TOTAL).cast("double").alias(TOTAL),
-                        *[F.col(d).cast("double").alias(d) for d in drivers])
-    return spread(cols, "fund_id").groupBy("fund_id").applyInPandas(
-        _sarimax_diag_fn(list(drivers)), DIAG_SCHEMA)
+    return map_series(series_rows(panel, ["fund_id"], drivers), fit_long_enough,
+                      lambda s, fit: _diagnostic_rows(s, fit, drivers), DIAG_SCHEMA)
 
 
 # --- forecast requests --------------------------------------------------------------
@@ -274,20 +310,12 @@ FIT_FORECAST_SCHEMA = ("fund_id long, driver_key string, step int, year int, for
                        "lower double, upper double, status string")
 
 
-def _request_fit_fn(pdf: pd.DataFrame) -> pd.DataFrame:
-    drivers = pdf["driver_key"].iloc[0].split(",")
-    d = _complete(pdf, drivers)
-    base = {"fund_id": _fund(pdf), "driver_key": pdf["driver_key"].iloc[0]}
-    if len(d) < ARIMA_MIN:
-        return _frame([{**base, "step": 0, "status": "too_few_complete_years"}], FIT_FORECAST_SCHEMA)
-    y, x = d[TOTAL].to_numpy(float), d[drivers].to_numpy(float)
-    fit = fit_arima111(y, x)
-    mean, se = forecast_arima111(fit, MAX_STEPS, _project(x, MAX_STEPS))
-    last = int(d["year"].iloc[-1])
-    return pd.DataFrame({**base, "step": np.arange(1, MAX_STEPS + 1, dtype="int32"),
-                         "year": (last + np.arange(1, MAX_STEPS + 1)).astype("int32"),
-                         "forecast": mean, "lower": mean - Z95 * se, "upper": mean + Z95 * se,
-                         "status": None})
+def _request_rows(s: Series, fit: dict | None) -> list[dict]:
+    if fit is None:
+        return [{**s.key, "step": 0, "status": "too_few_complete_years"}]
+    mean, se = forecast_arima111(fit, MAX_STEPS, _project(s.x, MAX_STEPS))
+    return [{**s.key, "step": h, "year": int(s.times[-1]) + h, "forecast": m, "lower": m - Z95 * e,
+             "upper": m + Z95 * e, "status": None} for h, m, e in zip(range(1, MAX_STEPS + 1), mean, se, strict=True)]
 
 
 def answer_requests(requests: DataFrame, rpanel: DataFrame) -> tuple[DataFrame, DataFrame]:
@@ -302,9 +330,10 @@ def answer_requests(requests: DataFrame, rpanel: DataFrame) -> tuple[DataFrame,
     pairs = ok.select("fund_id", "driver_key").distinct()
     cols = [F.col(c).cast("double").alias(c) for c in [TOTAL, *REQUEST_DRIVERS]]
     data = pairs.join(rpanel.select("fund_id", "year", *cols), "fund_id")
-    fits = spread(data, "fund_id", "driver_key").groupBy("fund_id", "driver_key").applyInPandas(
-        _request_fit_fn, FIT_FORECAST_SCHEMA)
-    fits = cut_lineage(fits)
+    by_name = F.create_map(*[part for c in REQUEST_DRIVERS for part in (F.lit(c), F.col(c))])
+    chosen = F.transform(F.split("driver_key", ","), lambda name: F.try_element_at(by_name, name))
+    fits = cut_lineage(map_series(series_rows(data, ["fund_id", "driver_key"], chosen), fit_long_enough,
+                                  _request_rows, FIT_FORECAST_SCHEMA))
     joined = ok.join(fits, ["fund_id", "driver_key"], "left")
     failed = joined.filter(F.col("status").isNotNull() | F.col("step").isNull()).select(
         "request_id", F.coalesce("status", F.lit("too_few_complete_years")).alias("reason")).distinct()
@@ -334,27 +363,19 @@ SCENARIO_SCHEMA = ("fund_id long, scenario string, step int, year int, forecast
                    "upper double, change double, status string")
 
 
-def _scenario_fn(drivers: Sequence[str], steps: int, variation: float):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        d = _complete(pdf, drivers)
-        if len(d) < ARIMA_MIN:
-            return _frame([{"fund_id": _fund(pdf), "status": "too_few_complete_years"}],
-                          SCENARIO_SCHEMA)
-        x = d[list(drivers)].to_numpy(float)
-        fit = fit_arima111(d[TOTAL].to_numpy(float), x)
-        future = _project(x, steps)
-        base, _ = forecast_arima111(fit, steps, future)
-        step = np.arange(1, steps + 1)
-        parts = []
-        for name, sign in SCENARIOS.items():
-            mean, se = forecast_arima111(fit, steps, future * (1 + sign * variation))
-            change = np.divide(mean, base, out=np.full(steps, np.nan), where=base != 0) - 1
-            parts.append(pd.DataFrame({
-                "fund_id": _fund(pdf), "scenario": name, "step": step,
-                "year": int(d["year"].iloc[-1]) + step, "forecast": mean, "lower": mean - Z95 * se,
-                "upper": mean + Z95 * se, "change": change, "status": None}))
-        return pd.concat(parts, ignore_index=True)
-    return fn
+def _scenario_rows(s: Series, fit: dict | None, steps: int, variation: float) -> list[dict]:
+    if fit is None:
+        return [{**s.key, "status": "too_few_complete_years"}]
+    future = _project(s.x, steps)
+    base, _ = forecast_arima111(fit, steps, future)
+    rows = []
+    for name, sign in SCENARIOS.items():
+        mean, se = forecast_arima111(fit, steps, future * (1 + sign * variation))
+        change = np.divide(mean, base, out=np.full(steps, np.nan), where=base != 0) - 1
+        rows += [{**s.key, "scenario": name, "step": h, "year": int(s.times[-1]) + h, "forecast": m,
+                  "lower": m - Z95 * e, "upper": m + Z95 * e, "change": c, "status": None}
+                 for h, m, e, c in zip(range(1, steps + 1), mean, se, change, strict=True)]
+    return rows
 
 
 def scenario_forecasts(panel: DataFrame, steps: int = DEFAULT_STEPS, variation: float = 0.05,
@@ -365,10 +386,8 @@ def scenario_forecasts(panel: DataFrame, steps: int = DEFAULT_STEPS, variation:
     with the base one of its step. A fund with fewer than 8 complete years has
     a single row that gives the reason in ``status``.
     """
-    cols = panel.select("fund_id", "year", F.col(TOTAL).cast("double").alias(TOTAL),
-                        *[F.col(d).cast("double").alias(d) for d in drivers])
-    return spread(cols, "fund_id").groupBy("fund_id").applyInPandas(
-        _scenario_fn(list(drivers), steps, variation), SCENARIO_SCHEMA)
+    return map_series(series_rows(panel, ["fund_id"], drivers), fit_long_enough,
+                      lambda s, fit: _scenario_rows(s, fit, steps, variation), SCENARIO_SCHEMA)
 
 
 # --- backtest ------------------------------------------------------------------------
@@ -388,37 +407,40 @@ def _metrics(a: np.ndarray, p: np.ndarray) -> tuple[float, float, float | None]:
     return mae, rmse, r2
 
 
-def _backtest_fn(test_years: int):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        years, y = _series(pdf)
-        distinct = sorted(set(years.tolist()))
-        rows = []
-        if len(distinct) <= test_years + 2:
-            for m in ("arima", "ets"):
-                rows.append({"fund_id": _fund(pdf), "model": m, "n_train": None, "n_test": None,
-                             "status": "too_short"})
-            return _frame(rows, BACKTEST_SCHEMA)
-        cutoff = distinct[-test_years]
-        tr, te = y[years < cutoff], y[years >= cutoff]
-        for m, need in (("arima", ARIMA_MIN), ("ets", ETS_MIN)):
-            row = {"fund_id": _fund(pdf), "model": m, "n_train": len(tr), "n_test": len(te)}
-            if len(tr) < need:
-                rows.append({**row, "status": "too_short"})
-                continue
-            if m == "arima":
-                pred, _ = forecast_arima111(fit_arima111(tr), len(te))
-            else:
-                pred = holt_forecast(holt_fit(tr), len(te))
-            mae, rmse, r2 = _metrics(te, pred)
-            rows.append({**row, "mae": mae, "rmse": rmse, "r2": r2, "status": None})
-        return _frame(rows, BACKTEST_SCHEMA)
-    return fn
+def _past(s: Series, test_years: int) -> Series | None:
+    """The years before the last ``test_years`` ones; None if too few are left."""
+    distinct = np.unique(s.times)
+    if len(distinct) <= test_years + 2:
+        return None
+    past = s.times < distinct[-test_years]
+    return s._replace(times=s.times[past], y=s.y[past])
+
+
+def _backtest_rows(s: Series, fit: dict | None, test_years: int) -> list[dict]:
+    past = _past(s, test_years)
+    if past is None:
+        return [{**s.key, "model": m, "status": "too_short"} for m in ("arima", "ets")]
+    test = s.y[len(past.y):]
+    rows = []
+    for m, need in (("arima", ARIMA_MIN), ("ets", ETS_MIN)):
+        row = {**s.key, "model": m, "n_train": len(past.y), "n_test": len(test)}
+        if len(past.y) < need:
+            rows.append({**row, "status": "too_short"})
+            continue
+        pred = (forecast_arima111(fit, len(test))[0] if m == "arima"
+                else holt_forecast(holt_fit(past.y), len(test)))
+        mae, rmse, r2 = _metrics(test, pred)
+        rows.append({**row, "mae": mae, "rmse": rmse, "r2": r2, "status": None})
+    return rows
 
 
 def forecast_backtest(panel: DataFrame, test_years: int = 3) -> DataFrame:
     """Hold out the last years, forecast them with ARIMA and smoothing, rank by RMSE."""
-    bt = spread(_totals(panel), "fund_id").groupBy("fund_id").applyInPandas(
-        _backtest_fn(test_years), BACKTEST_SCHEMA)
+    def fit(series: list[Series]) -> list[dict | None]:
+        return fit_long_enough([_past(s, test_years) or s._replace(y=s.y[:0]) for s in series])
+
+    bt = map_series(series_rows(panel, ["fund_id"]), fit, lambda s, found: _backtest_rows(s, found, test_years),
+                    BACKTEST_SCHEMA)
     w = Window.partitionBy("fund_id").orderBy(F.asc_nulls_last("rmse"), "model")
     return bt.withColumn("rank", F.when(F.col("rmse").isNotNull(), F.row_number().over(w))).select(
         "fund_id", "model", "n_train", "n_test", "mae", "rmse", "r2", F.col("rank").cast("int"),
@@ -428,22 +450,6 @@ def forecast_backtest(panel: DataFrame, test_years: int = 3) -> DataFrame:
 MONTHLY_SCHEMA = "fund_id long, step int, month_index int, forecast double, status string"
 
 
-def _monthly_fn(steps: int, order: tuple[int, int, int]):
-    def fn(pdf: pd.DataFrame) -> pd.DataFrame:
-        s = pdf[["month_index", "total_amount"]].dropna().sort_values("month_index")
-        y = s["total_amount"].to_numpy(float)
-        last = int(s["month_index"].max()) if len(s) else 0
-        out = {"fund_id": _fund(pdf), "step": np.arange(1, steps + 1, dtype="int32"),
-               "month_index": (last + np.arange(1, steps + 1)).astype("int32")}
-        if len(y) < ARIMA_MIN:
-            return pd.DataFrame({**out, "forecast": [None] * steps, "status": "too_short"})
-        fit = fit_arima111(y) if tuple(order) == (1, 1, 1) else fit_arima(y, order)
-        mean = (forecast_arima111(fit, steps) if tuple(order) == (1, 1, 1)
-                else forecast_arima(fit, steps))[0]
-        return pd.DataFrame({**out, "forecast": mean, "status": None})
-    return fn
-
-
 def monthly_forecast(monthly: DataFrame, steps: int = 12,
                      order: tuple[int, int, int] = (1, 1, 1)) -> DataFrame:
     """ARIMA forecasts of each fund's monthly ledger totals for the next ``steps`` months.
@@ -451,6 +457,5 @@ def monthly_forecast(monthly: DataFrame, steps: int = 12,
     Months without lines are absent from the totals and are skipped, as the
     yearly forecasts skip missing years.
     """
-    cols = monthly.select("fund_id", "month_index", F.col("total_amount").cast("double"))
-    return spread(cols, "fund_id").groupBy("fund_id").applyInPandas(
-        _monthly_fn(steps, order), MONTHLY_SCHEMA)
+    return map_series(series_rows(monthly, ["fund_id"], time="month_index", target="total_amount"), _fits(order),
+                      lambda s, fit: _steps_ahead(s, fit, "month_index", steps), MONTHLY_SCHEMA)

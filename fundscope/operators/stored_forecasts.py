@@ -15,10 +15,9 @@ import pandas as pd
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from fundscope.functions.statespace import fit_arima111, forecast_arima111
-from fundscope.operators.forecast import ARIMA_MIN, DEFAULT_STEPS, Z95
+from fundscope.functions.statespace import forecast_arima111
+from fundscope.operators.forecast import DEFAULT_STEPS, Z95, Series, fit_long_enough, map_series, series_rows
 from fundscope.schema import FORECAST_DRIVERS, TOTAL
-from fundscope.session import spread
 
 _PARAMETERS = "beta array<double>, phi double, theta double, sigma2 double"
 _STATE = ("year int, last_total double, last_drivers array<double>, growth_sum array<double>,"
@@ -54,20 +53,16 @@ def fit_models(years: DataFrame, keys: Sequence[str] = ("fund_id",)) -> DataFram
     """
     schema = f"{_key_schema(years, keys)}, {_PARAMETERS}, {_STATE}"
 
-    def fit(pdf: pd.DataFrame) -> pd.DataFrame:
-        pdf = pdf.sort_values("year")
-        if len(pdf) < ARIMA_MIN:
-            return pd.DataFrame()
-        y, x = pdf["total"].to_numpy(float), np.array(pdf["drivers"].tolist(), float)
-        found = fit_arima111(y, x)
-        change, known = _growth(x[:-1], x[1:])
-        return pd.DataFrame([{
-            **pdf.iloc[0][list(keys)], **{k: found[k] for k in ("beta", "phi", "theta", "sigma2", "state")},
-            "year": int(pdf["year"].iloc[-1]), "last_total": y[-1], "last_drivers": x[-1],
-            "growth_sum": change.sum(axis=0), "growth_years": known.sum(axis=0),
-            "state_var": found["state_cov"][1, 1]}])
-
-    return spread(years, *keys).groupBy(*keys).applyInPandas(fit, schema)
+    def row(s: Series, found: dict | None) -> list[dict]:
+        if found is None:
+            return []
+        change, known = _growth(s.x[:-1], s.x[1:])
+        return [{**s.key, **{k: found[k] for k in ("beta", "phi", "theta", "sigma2", "state")},
+                 "year": int(s.times[-1]), "last_total": s.y[-1], "last_drivers": s.x[-1],
+                 "growth_sum": change.sum(axis=0), "growth_years": known.sum(axis=0),
+                 "state_var": found["state_cov"][1, 1]}]
+
+    return map_series(series_rows(years, keys, F.col("drivers"), target="total"), fit_long_enough, row, schema)
 
 
 def latest_models(models: DataFrame, keys: Sequence[str] = ("fund_id",)) -> DataFrame:

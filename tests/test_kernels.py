@@ -167,3 +167,18 @@ def test_lasso_ends_at_the_minimum_for_nearly_collinear_features():
     slope = z.T @ (y - b - z @ w) / len(y)
     assert np.abs(slope).max() <= 0.05 + 1e-6
     assert slope[w != 0] == pytest.approx(0.05 * np.sign(w[w != 0]), abs=1e-6)
+
+
+def test_arima_fits_of_many_series_are_those_of_each_alone():
+    from fundscope.functions.statespace import fit_arima111_many
+    rng = np.random.default_rng(3)
+    for columns in (0, 2):
+        series = []
+        for n in (8, 14, 40, 11):
+            x = np.cumsum(rng.normal(1, 1, (n, columns)), axis=0)
+            series.append((np.cumsum(rng.normal(5, 2, n)) + x.sum(axis=1), x if columns else None))
+        for (y, x), fit in zip(series, fit_arima111_many(series), strict=True):
+            alone = fit_arima111(y, x)
+            assert fit["llf"] == pytest.approx(alone["llf"], abs=1e-7)
+            assert forecast_arima111(fit, 3, x[-3:] if columns else None)[0] == pytest.approx(
+                forecast_arima111(alone, 3, x[-3:] if columns else None)[0], rel=1e-4)
