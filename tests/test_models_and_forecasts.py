@@ -109,3 +109,20 @@ def test_arima_short_series_marked(spark):
                                              TOTAL: [1.0, 2, 3, 4, 5]}))
     out = forecast.arima_forecast(df).collect()
     assert len(out) == 6 and all(r.status == "too_short" and r.forecast is None for r in out)
+
+
+def _nearly_collinear(spark, features):
+    """A fund made up for these tests: its first five years have almost linearly dependent features."""
+    rows = [(31399.8, 4708., 11394., 45588., 66317.21), (34089.1, 5010., 13556., 41447., 81715.13),
+            (29611.7, 4873., 12222., 45997., 86013.24), (37462.4, 5065., 13418., 43029., 68354.93),
+            (32558.9, 5202., 13315., 48506., 75668.74), (33120.5, 5251., 13020., 47210., 79120.4),
+            (34010.2, 5302., 13760., 46120., 80311.7), (35250.9, 5390., 13910., 49015., 84002.3)]
+    return spark.createDataFrame([(1, 2011 + i, *r) for i, r in enumerate(rows)],
+                                 ["fund_id", "year", *features, "total_expense"])
+
+
+def test_cross_validation_ends_for_nearly_collinear_features(spark):
+    from fundscope.schema import MODEL_FEATURES
+    got = models.cross_validate(_nearly_collinear(spark, MODEL_FEATURES)).collect()
+    assert {(r.model, r.n_folds) for r in got} == {(m, 4) for m in models.MODELS}
+    assert all(np.isfinite(r.rmse_mean) for r in got)
