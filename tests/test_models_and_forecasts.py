@@ -126,3 +126,9 @@ def test_cross_validation_ends_for_nearly_collinear_features(spark):
     got = models.cross_validate(_nearly_collinear(spark, MODEL_FEATURES)).collect()
     assert {(r.model, r.n_folds) for r in got} == {(m, 4) for m in models.MODELS}
     assert all(np.isfinite(r.rmse_mean) for r in got)
+
+
+def test_a_best_model_is_found_for_nearly_collinear_features(spark):
+    from fundscope.schema import MODEL_FEATURES
+    board = models.leaderboard(models.holdout_predictions(_nearly_collinear(spark, MODEL_FEATURES)))
+    assert [r.fund_id for r in models.best_models(board).collect()] == [1]
