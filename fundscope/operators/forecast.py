@@ -12,7 +12,7 @@ set is shared by all requests that name it.
 from __future__ import annotations
 
 import math
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Sequence
 from typing import Any, NamedTuple
 
 import numpy as np
@@ -67,7 +67,7 @@ def series_rows(rows: DataFrame, keys: Sequence[str], drivers: Sequence[str] | C
     point = F.col("_point")
     known = (point.times.isNotNull() & point.total.isNotNull() & ~F.isnan(point.total)
              & F.forall(point.drivers, lambda d: d.isNotNull() & ~F.isnan(d)))
-    # Grouped by the keys that they are spread by, so that rows move only once.
+    # Grouped by the keys that they are spread by, so that this needs no further exchange.
     return spread(points, *keys).groupBy(*keys).agg(
         F.array_sort(F.collect_list(F.when(known, point))).alias("_points")).select(
         *keys, *[F.col("_points")[part].alias(part) for part in ("times", "total", "drivers")])
@@ -88,17 +88,17 @@ def map_series(series: DataFrame, fit: Callable[[list[Series]], list], answer: C
     keys = [c for c in series.columns if c not in ("times", "total", "drivers")]
     names = DataType.fromDDL(schema).names
 
-    def read(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for pdf in batches:
-            found = []
-            for *key, times, total, drivers in pdf[[*keys, "times", "total", "drivers"]].itertuples(index=False):
-                x = np.array(list(drivers), float)
-                found.append(Series(dict(zip(keys, key, strict=True)), np.asarray(times, int),
-                                    np.asarray(total, float), x if x.ndim == 2 and x.shape[1] else None))
-            rows = [row for s, f in zip(found, fit(found), strict=True) for row in answer(s, f)]
-            yield _frame(rows, names)
-
-    return series.mapInPandas(read, schema)
+    def read(pdf: pd.DataFrame) -> pd.DataFrame:
+        found = []
+        for *key, times, total, drivers in pdf[[*keys, "times", "total", "drivers"]].itertuples(index=False):
+            x = np.array(list(drivers), float)
+            found.append(Series(dict(zip(keys, key, strict=True)), np.asarray(times, int),
+                                np.asarray(total, float), x if x.ndim == 2 and x.shape[1] else None))
+        return _frame([row for s, f in zip(found, fit(found), strict=True) for row in answer(s, f)], names)
+
+    # Groups of at most 256 neighbouring series, however many there are.
+    grouped = series.withColumn("_group", F.shiftright(F.monotonically_increasing_id(), 8))
+    return spread(grouped, "_group").groupBy("_group").applyInPandas(read, schema)
 
 
 def fit_long_enough(series: list[Series]) -> list[dict | None]:

@@ -122,20 +122,17 @@ def _nearly_collinear(spark, features):
 
 
 def test_cross_validation_ends_for_nearly_collinear_features(spark):
-    from fundscope.schema import MODEL_FEATURES
     got = models.cross_validate(_nearly_collinear(spark, MODEL_FEATURES)).collect()
     assert {(r.model, r.n_folds) for r in got} == {(m, 4) for m in models.MODELS}
     assert all(np.isfinite(r.rmse_mean) for r in got)
 
 
 def test_a_best_model_is_found_for_nearly_collinear_features(spark):
-    from fundscope.schema import MODEL_FEATURES
     board = models.leaderboard(models.holdout_predictions(_nearly_collinear(spark, MODEL_FEATURES)))
     assert [r.fund_id for r in models.best_models(board).collect()] == [1]
 
 
 def test_other_features_may_be_nearly_collinear_too(spark):
-    from fundscope.plans.jobs import DASHBOARD_FEATURES
-    panel = _nearly_collinear(spark, DASHBOARD_FEATURES)
-    board = models.leaderboard(models.holdout_predictions(panel, DASHBOARD_FEATURES)).collect()
+    panel = _nearly_collinear(spark, jobs.DASHBOARD_FEATURES)
+    board = models.leaderboard(models.holdout_predictions(panel, jobs.DASHBOARD_FEATURES)).collect()
     assert sorted(r["rank"] for r in board) == [1, 2, 3, 4]
