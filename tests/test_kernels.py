@@ -110,6 +110,17 @@ def test_lasso_reaches_the_minimum_with_many_collinear_features():
         assert np.allclose(slope[w != 0], 0.5 * np.sign(w[w != 0]), atol=1e-6)
 
 
+def test_lasso_ends_where_a_direction_is_only_rounding_error():
+    # Three independent directions, two of them narrow, spread over four features.
+    rng = np.random.default_rng(14783)
+    base = np.cumsum(rng.normal(size=(5, 3)), axis=0) * [1, 1e-4, 1e-5]
+    z, _, _ = standardize(1e6 * (10 + base @ rng.normal(size=(3, 4))))
+    y = 1e8 * rng.normal(size=5)
+    b, w = lasso_fit(z, y)
+    exact = np.linalg.pinv(z, rcond=1e-10) @ (y - y.mean())
+    assert lasso_objective(z, y, b, w, 0.05) <= lasso_objective(z, y, y.mean(), exact, 0.05) * (1 + 1e-9)
+
+
 def test_forest_repeatable_and_reasonable():
     rng = np.random.default_rng(5)
     x = rng.normal(size=(14, 4))
