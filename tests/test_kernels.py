@@ -121,6 +121,21 @@ def test_lasso_ends_where_a_direction_is_only_rounding_error():
     assert lasso_objective(z, y, b, w, 0.05) <= lasso_objective(z, y, y.mean(), exact, 0.05) * (1 + 1e-9)
 
 
+def test_forest_grows_each_different_sample_once():
+    x, y = np.array([[0.0], [1.0]]), np.array([0.0, 1.0])
+    forest = RandomForest(400, 42).fit(x, y)
+    draws = np.random.default_rng(42).integers(0, 2, (400, 2))
+    assert len(forest.feat) == 3
+    assert np.allclose(forest.predict(x), [np.mean(draws.min(axis=1)), np.mean(draws.max(axis=1))])
+
+
+def test_forest_splits_between_neighbouring_numbers():
+    low = np.nextafter(1.0, 2.0)
+    x = np.array([[low], [np.nextafter(low, 2.0)]])
+    high, low = RandomForest(50, 42).fit(x, np.array([0.0, 1.0])).predict(x)[::-1]
+    assert high > low
+
+
 def test_forest_repeatable_and_reasonable():
     rng = np.random.default_rng(5)
     x = rng.normal(size=(14, 4))
