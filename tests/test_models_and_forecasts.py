@@ -136,3 +136,15 @@ def test_other_features_may_be_nearly_collinear_too(spark):
     panel = _nearly_collinear(spark, jobs.DASHBOARD_FEATURES)
     board = models.leaderboard(models.holdout_predictions(panel, jobs.DASHBOARD_FEATURES)).collect()
     assert sorted(r["rank"] for r in board) == [1, 2, 3, 4]
+
+
+def test_dashboard_models_end_where_features_differ_only_by_rounding(spark):
+    # Made up: five years whose features have three independent directions, two of them narrow.
+    rng = np.random.default_rng(14783)
+    base = np.cumsum(rng.normal(size=(5, 3)), axis=0) * [1, 1e-4, 1e-5]
+    x, y = 1e6 * (10 + base @ rng.normal(size=(3, 4))), 1e8 * rng.normal(size=5)
+    rows = [(1, 2011 + i, *map(float, r), float(v)) for i, (r, v) in enumerate(zip(x, y, strict=True))]
+    rows += [(1, 2016 + i, *rows[i][2:]) for i in range(3)]
+    panel = spark.createDataFrame(rows, ["fund_id", "year", *jobs.DASHBOARD_FEATURES, TOTAL])
+    board = models.leaderboard(models.holdout_predictions(panel, jobs.DASHBOARD_FEATURES)).collect()
+    assert sorted(r["rank"] for r in board) == [1, 2, 3, 4]
