@@ -28,21 +28,25 @@ class BoostedTrees(NamedTuple):
         return 1 / (1 + np.exp(-margin))
 
 
-def fit_trees(x: np.ndarray, y: np.ndarray, n_trees: int = 60, rate: float = 0.2,
+def fit_trees(x: np.ndarray, positive: np.ndarray, count: np.ndarray, n_trees: int = 60, rate: float = 0.2,
               ridge: float = 1.0) -> BoostedTrees:
-    """Fit second-order boosted trees; split points are up to 32 quantiles of each feature."""
-    cuts = [np.unique(np.quantile(column, np.linspace(0, 1, 33)[:-1])) for column in x.T]
+    """Fit second-order boosted trees; split points are up to 32 quantiles of each feature.
+
+    Each row of ``x`` stands for ``count`` examples, of which ``positive`` are true.
+    """
+    cuts = [np.unique(np.quantile(column, np.linspace(0, 1, 33)[:-1], weights=count, method="inverted_cdf"))
+            for column in x.T]
     bins = np.stack([np.searchsorted(c, column, "left") for c, column in zip(cuts, x.T, strict=True)])
-    share = np.clip(y.mean(), 1e-3, 1 - 1e-3)
+    share = np.clip(positive.sum() / count.sum(), 1e-3, 1 - 1e-3)
     start = float(np.log(share / (1 - share)))
-    margin = np.full(len(y), start)
+    margin = np.full(len(x), start)
     inner = 2 ** DEPTH - 1
     features, bounds, leaves = [], [], []
     for _ in range(n_trees):
         p = 1 / (1 + np.exp(-margin))
-        gradient, hessian = p - y, p * (1 - p)
+        gradient, hessian = count * p - positive, count * p * (1 - p)
         feature, bound = np.zeros(inner, np.int64), np.full(inner, np.inf)
-        node = np.zeros(len(y), np.int64)
+        node = np.zeros(len(x), np.int64)
         for k in range(inner):
             at = np.flatnonzero(node == k)
             best = 1e-6

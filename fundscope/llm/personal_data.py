@@ -52,8 +52,10 @@ OTHER_CUES = frozenset(
 
 
 _DOMAIN_END = re.compile(r"(?:\.|[(\[]dot[)\]] ?)[A-Za-z]{2,}\W*$")
-# A detector learns from at most so many passages of a text.
-MAX_PASSAGES = 20
+# What texts with personal data in the usual form contain; a detector learns from what surrounds it.
+_MARK = re.compile(r"@[A-Za-z0-9-]+\.|[0-9][0-9. -]{8}")
+# Lengths and counts beyond this one look alike to the detector.
+LARGEST = 64
 
 
 class Detector(NamedTuple):
@@ -166,71 +168,100 @@ def _rewritten(span: str, kind: str, rng: random.Random) -> str:
                        f"{digits[-10:-7]}.{digits[-7:-4]}.{digits[-4:]}"])
 
 
-def _examples(texts: list[str], seed: int) -> tuple[np.ndarray, np.ndarray]:
-    """Features and labels of proposed spans.
+def _examples(text: str, seed: int) -> Iterator[tuple[list[float], bool]]:
+    """Features and labels of the spans proposed in a passage.
 
     Spans that a strict rule confirms are personal data. Each also appears rewritten, and
     replaced by another number, both amid the words that surround it.
     """
-    rng = random.Random(seed)
-    x, y = [], []
-    for text in texts:
-        known = rule_spans(text)
-        for start, end, kind in proposed_spans(text):
-            overlaps = [k for a, b, k in known if a < end and start < b]
-            x.append(span_features(text, start, end, kind))
-            y.append(kind in overlaps)
-        for start, end, kind in known:
-            before, after = text[max(0, start - 60):start], text[end:end + 60]
-            cue = rng.choice(["", "", rng.choice(sorted(PERSONAL_CUES)) + " "])
-            other = rng.choice(["", "", rng.choice(sorted(OTHER_CUES)) + " "])
-            words = re.findall(r"[^\W\d_]+", before + after) or ["here"]
-            unlike = _other_marks(words, rng) if kind == "email" else _other_numbers(rng)
-            for inner, label in ((cue + _rewritten(text[start:end], kind, rng), kind), (other + unlike, None)):
-                a, changed = len(before), before + inner + after
-                for s, e, k in proposed_spans(changed):
-                    if s < a + len(inner) and e > a:
-                        x.append(span_features(changed, s, e, k))
-                        y.append(k == label)
-    return np.array(x, float), np.array(y, float)
-
-
-def fit_detector(docs: DataFrame, *, text: str = "text", max_documents: int = 2000,
-                 precision: float = 0.98, seed: int = 11) -> Detector | None:
-    """Fit the trees on at most ``max_documents`` distinct texts that hold personal data.
-
-    They are those of the lowest text hash, so the same table always gives the same
-    detector, and copies of a text neither fill the sample nor stand on both sides of it. Of
-    each text, the first ``MAX_PASSAGES`` passages around a mark are read. The threshold of a
-    kind lies below the lowest score at which the spans of a third of the texts, kept out of the
-    fit, reach ``precision``, halfway to the next one; a kind that never does, or has no
-    counterexample among them, adds no spans. Returns None if no document qualifies.
+    rng = random.Random(f"{seed} {text}")
+    known = rule_spans(text)
+    for start, end, kind in proposed_spans(text):
+        overlaps = [k for a, b, k in known if a < end and start < b]
+        yield span_features(text, start, end, kind), kind in overlaps
+    for start, end, kind in known:
+        before, after = text[max(0, start - 60):start], text[end:end + 60]
+        cue = rng.choice(["", "", rng.choice(sorted(PERSONAL_CUES)) + " "])
+        other = rng.choice(["", "", rng.choice(sorted(OTHER_CUES)) + " "])
+        words = re.findall(r"[^\W\d_]+", before + after) or ["here"]
+        unlike = _other_marks(words, rng) if kind == "email" else _other_numbers(rng)
+        for inner, label in ((cue + _rewritten(text[start:end], kind, rng), kind), (other + unlike, None)):
+            a, changed = len(before), before + inner + after
+            for s, e, k in proposed_spans(changed):
+                if s < a + len(inner) and e > a:
+                    yield span_features(changed, s, e, k), k == label
+
+
+def marked_passages(text: str) -> Iterator[str]:
+    """The stretches of a text around marks of personal data, none of which overlap."""
+    at = 0
+    while m := _MARK.search(text, at):
+        yield text[max(at, m.start() - 80):m.end() + 80]
+        at = m.end() + 80
+
+
+def span_patterns(docs: DataFrame, *, text: str = "text", seed: int = 11) -> DataFrame:
+    """(held_out, features, spans, personal): how many example spans have these features, how many are personal data.
+
+    The examples come from every passage around a mark of personal data, in all texts. Equal
+    passages count once, and those of a third of the texts are held out.
+    """
+    marked = docs.where(F.col(text).rlike(_MARK.pattern)).select(
+        (F.pmod(F.xxhash64(text), F.lit(3)) == 0).alias("held_out"), F.col(text).alias("passage"))
+
+    def passages(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(held_out, p) for held_out, whole in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+                    for p in marked_passages(whole)]
+            yield pa.RecordBatch.from_arrays([pa.array([r[0] for r in rows], pa.bool_()),
+                                              pa.array([r[1] for r in rows], pa.string())], batch.schema.names)
+
+    def examples(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            rows = [(held_out, [min(int(v), LARGEST) for v in x], y)
+                    for held_out, passage in zip(*(c.to_pylist() for c in batch.columns), strict=True)
+                    for x, y in _examples(passage, seed)]
+            yield pa.RecordBatch.from_pydict(
+                dict(zip(("held_out", "features", "personal"), zip(*rows, strict=True), strict=True)) if rows else
+                {"held_out": [], "features": [], "personal": []},
+                pa.schema([("held_out", pa.bool_()), ("features", pa.list_(pa.int32())), ("personal", pa.bool_())]))
+
+    return marked.mapInArrow(passages, marked.schema).groupBy("passage").agg(F.min("held_out").alias("held_out")).select(
+        "held_out", "passage").mapInArrow(examples, "held_out boolean, features array<int>, personal boolean").groupBy(
+        "held_out", "features").agg(F.count(F.lit(1)).alias("spans"), F.count_if("personal").alias("personal"))
+
+
+def fit_detector(docs: DataFrame, *, text: str = "text", precision: float = 0.98, seed: int = 11) -> Detector | None:
+    """Fit the trees on the example spans of all texts, counted by their features.
+
+    These counts are all that the trees need. They grow with the different shapes of spans, not
+    with the number of texts. The threshold of a kind lies below the lowest score at which the
+    held-out spans reach ``precision``, halfway to the next one; a kind that never does, or has no
+    counterexample among them, adds no spans. Returns None if there are no examples to tell apart.
     """
-    marks = r"(?:@[A-Za-z0-9-]+\.|[0-9][0-9. -]{8})"
-    parts = F.slice(F.regexp_extract_all(text, F.lit(rf"(?s)(.{{0,80}}{marks}.{{0,80}})")), 1, MAX_PASSAGES)
-    marked = docs.where(F.col(text).rlike(marks)).select(F.xxhash64(text).alias("order"), F.col(text))
-    lowest = marked.select("order").distinct().orderBy("order").limit(max_documents)
-    rows = marked.join(F.broadcast(lowest), "order").select("order", parts.alias("parts")).groupBy(
-        "order").agg(F.min("parts").alias("parts")).orderBy("order")
-    # Different texts can still have equal passages.
-    texts = list(dict.fromkeys("\n".join(r.parts) for r in rows.collect()))
-    x, y = _examples([t for i, t in enumerate(texts) if i % 3], seed)
-    x_test, y_test = _examples(texts[::3], seed + 1)
-    if not len(x) or not len(x_test) or y.min() == y.max():
+    found = span_patterns(docs, text=text, seed=seed).orderBy("held_out", "features").toArrow()
+    if not len(found):
+        return None
+    held_out, spans, personal = (found[c].to_numpy() for c in ("held_out", "spans", "personal"))
+    x = found["features"].combine_chunks().flatten().to_numpy().reshape(len(found), -1)
+    fitted = ~held_out
+    if not held_out.any() or not 0 < personal[fitted].sum() < spans[fitted].sum():
         return None
-    trees = fit_trees(x, y)
-    score = trees.probability(x_test)
+    trees = fit_trees(x[fitted], personal[fitted], spans[fitted])
+    score = trees.probability(x[held_out])
     thresholds = []
     for kind in range(len(KINDS)):
-        own = np.flatnonzero(x_test[:, 0] == kind)
-        order = own[np.argsort(-score[own], kind="stable")]
-        reached = np.cumsum(y_test[order]) / np.arange(1, len(order) + 1) >= precision
-        if not reached.any() or y_test[order].all():
+        own = x[held_out, 0] == kind
+        # Scores from the best down, and the spans and personal data that each one has.
+        values, at = np.unique(-score[own], return_inverse=True)
+        n, right = (np.bincount(at, c[held_out][own], len(values)) for c in (spans, personal))
+        reached = np.cumsum(right) / np.cumsum(n) >= precision
+        if not reached.any() or right.sum() == n.sum():
             thresholds.append(2.0)
             continue
         last = int(np.flatnonzero(reached)[-1])
-        lower = score[order[last + 1]] if last + 1 < len(order) else 0.0
-        thresholds.append(float(max(0.5, (score[order[last]] + lower) / 2)))
+        lower = -values[last + 1] if last + 1 < len(values) else 0.0
+        thresholds.append(float(max(0.5, (lower - values[last]) / 2)))
     return Detector(trees, tuple(thresholds))
 
 
