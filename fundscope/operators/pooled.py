@@ -22,10 +22,14 @@ from pyspark.sql import functions as F
 from fundscope.operators.models import FOREST_SEED, error_metrics, expanding_folds, fit_rows
 from fundscope.operators.reduction import WEIGHT, compact_groups, equivalent_rows
 from fundscope.schema import MODEL_FEATURES, TOTAL
+from fundscope.session import spread
 
 LINEAR_MODELS = ["lasso", "linear", "ridge"]
 # Each tree node costs a fixed amount of shuffled statistics; leaves of five rows keep nodes few.
 TREES, DEPTH, LEAF_ROWS = 100, 12, 5
+# Every partition shuffles statistics of all tree nodes that its rows reach. So beyond a few
+# partitions, which small tables need to keep all cores busy, each must hold many rows.
+FEW_PARTITIONS, PARTITION_ROWS = 12, 50_000
 # The forest learns totals in steps of a millionth of the largest. Sums of such whole numbers
 # are exact in any order, so a rerun grows the same trees.
 STEPS = 1 << 20
@@ -76,14 +80,17 @@ COEFFICIENTS = "model string, term string, coef double, mean double, std double,
 def fit_forest(rows: DataFrame, features: Sequence[str] = MODEL_FEATURES) -> tuple[RandomForestRegressionModel, float]:
     """A seeded forest on unscaled features, and the size of the steps (see STEPS) that it predicts.
 
-    Rows must come in the same order and partitions for the same trees.
+    Rows are dealt and sorted by their values, so a rerun in an equal session grows the same trees.
     """
-    top = rows.agg(F.max(F.abs(TOTAL))).first()[0]
+    top, n = rows.agg(F.max(F.abs(TOTAL)), F.count(F.lit(1))).first()
     step = 2.0 ** math.ceil(math.log2(top / STEPS)) if top else 1.0
+    dealt = spread(rows, "fund_id", "year", most=max(FEW_PARTITIONS, math.ceil(n / PARTITION_ROWS)))
+    dealt = dealt.sortWithinPartitions("fund_id", "year", *features, TOTAL)
     data = VectorAssembler(inputCols=list(features), outputCol=_INPUT).transform(
-        rows.withColumn("_steps", F.round(F.col(TOTAL) / step)))
+        dealt.withColumn("_steps", F.round(F.col(TOTAL) / step)))
     forest = RandomForestRegressor(featuresCol=_INPUT, labelCol="_steps", numTrees=TREES, maxDepth=DEPTH,
-                                   minInstancesPerNode=LEAF_ROWS, featureSubsetStrategy="all", seed=FOREST_SEED)
+                                   minInstancesPerNode=LEAF_ROWS, featureSubsetStrategy="all", seed=FOREST_SEED,
+                                   cacheNodeIds=True)
     return forest.fit(data), step
 
 

@@ -65,6 +65,19 @@ def test_forest_is_the_same_in_a_rerun(spark, small_dir, scratch):
     assert predicted[0].equals(predicted[1])
 
 
+def test_more_partitions_than_rows_need_change_nothing(spark, small_dir):
+    rows = model_rows(tables.panel(spark, small_dir)).checkpoint()
+    before, predicted = spark.conf.get("spark.sql.shuffle.partitions"), []
+    try:
+        for parts in (12, 40):
+            spark.conf.set("spark.sql.shuffle.partitions", parts)
+            forest, step = pooled.fit_forest(rows.repartition(parts, "fund_id", "year"))
+            predicted.append(pooled.forest_predictions(forest, step, rows).orderBy("fund_id", "year").toPandas())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", before)
+    assert predicted[0].equals(predicted[1])
+
+
 def test_too_few_years_give_an_empty_leaderboard(spark, small_dir, scratch):
     assert jobs.write_pooled_comparison(spark, small_dir, scratch, test_years=100).count() == 0
     assert os.listdir(scratch) == []
